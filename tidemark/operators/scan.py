@@ -62,12 +62,13 @@ class Running:
 
 
 def order_buckets(df: DataFrame, order_col: str, target_rows: int | None = None,
-                  min_width: int = 1) -> tuple[Column | None, int]:
+                  min_width: int = 1, min_buckets: int = 1) -> tuple[Column | None, int]:
     """Bucket expression cutting ``order_col`` into ranges of about ``target_rows`` rows.
 
     One small aggregate (min, max, count of one column) sizes the ranges.  The
     expression is non-decreasing in ``order_col``, so rows with equal order
-    values always share a bucket.  Returns ``(None, 1)`` when one bucket holds
+    values always share a bucket.  At least ``min_buckets`` ranges are cut when
+    the column spans enough values.  Returns ``(None, 1)`` when one bucket holds
     everything, in which case callers use a plain window.
     """
     if target_rows is None:
@@ -75,14 +76,15 @@ def order_buckets(df: DataFrame, order_col: str, target_rows: int | None = None,
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n or lo is None:
         return None, 1
-    wanted = math.ceil(n / max(1, target_rows))
+    wanted = max(math.ceil(n / max(1, target_rows)), min_buckets)
     if wanted <= 1:
         return None, 1
     width = max(min_width, (hi - lo) // wanted + 1)
     count = (hi - lo) // width + 1
     if count <= 1:
         return None, 1
-    return ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"), int(count)
+    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return bucket, int(count)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -105,7 +107,9 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     ``bucket_on`` is the order column used to cut buckets (default: the first).
     """
     bucket_on = bucket_on or order[0]
-    bucket, count = order_buckets(df, bucket_on) if keys is not None else (None, 1)
+    # A sequence without keys is always cut, so that no single task scans all rows.
+    min_buckets = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
+    bucket, count = order_buckets(df, bucket_on, min_buckets=min_buckets)
     w_kind = (Window.unboundedPreceding,
               -1 if frame == "before" else Window.currentRow)
 
@@ -117,8 +121,8 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     data = df.withColumn(BUCKET, bucket)
     parts = data.groupBy(*keys, BUCKET).agg(
         *[a.partial().alias(f"_p_{a.name}") for a in aggs])
-    before = (Window.partitionBy(*keys) if keys else Window.partitionBy())
-    before = before.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
     carry = parts.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(BUCKET).alias("_c_bucket"),
         *[a.merge(F.col(f"_p_{a.name}"), before).alias(f"_c_{a.name}") for a in aggs])
