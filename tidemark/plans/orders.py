@@ -111,3 +111,45 @@ def login_failures(logins: DataFrame, within: int = LOGIN_WINDOW) -> DataFrame:
 def login_fail_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, runs of two or more adjacent failed logins spanning less than 2 seconds."""
     return login_failures(read_table(spark, base_dir, "login_log"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the
+# tables; the tests compare each job with its statement.
+
+CO_MAP_SQL = """
+SELECT 'order' AS side, seq, tx_id, event_time, order_id, event_type, NULL::VARCHAR AS pay_channel
+FROM order_log
+UNION ALL
+SELECT 'receipt', seq, tx_id, event_time, NULL::BIGINT, NULL::VARCHAR, pay_channel FROM receipt_log"""
+
+_ORDER_NEXT = """
+WITH n AS (
+  SELECT *, lead(event_type) OVER w AS n_type, lead(event_time) OVER w AS n_time,
+         lead(seq) OVER w AS n_seq, lead(tx_id) OVER w AS n_tx,
+         lead(seq) OVER w IS NOT NULL AS has_next
+  FROM order_log WINDOW w AS (PARTITION BY order_id ORDER BY event_time, seq))"""
+
+PAY_MATCH_SQL = _ORDER_NEXT + """
+SELECT order_id, seq AS create_seq, n_seq AS pay_seq, event_time AS create_time,
+       n_time AS pay_time, n_tx AS tx_id
+FROM n WHERE event_type = 'create' AND n_type = 'pay' AND n_time < event_time + 900"""
+
+PAY_TIMEOUT_SQL = _ORDER_NEXT + """
+SELECT order_id, seq AS create_seq, event_time AS create_time, event_time + 900 AS timeout_time
+FROM n WHERE event_type = 'create' AND (NOT has_next OR n_time >= event_time + 900)"""
+
+LOGIN_FAIL_SQL = """
+WITH o AS (
+  SELECT user_id, seq, event_time AS ts, event_type = 'fail' AS f,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_time, seq) AS rn
+  FROM login_log),
+h AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rn) AS pos FROM o WHERE f),
+lists AS (
+  SELECT s.user_id, s.pos, list(m.seq ORDER BY m.pos) AS l_seq, list(m.ts ORDER BY m.pos) AS l_ts
+  FROM h s JOIN h m ON s.user_id = m.user_id AND m.pos >= s.pos AND m.rn - m.pos = s.rn - s.pos
+                   AND m.ts - s.ts < 2
+  GROUP BY s.user_id, s.pos)
+SELECT user_id, list_slice(l_seq, 1, k) AS seqs, l_ts[1] AS first_time, l_ts[k] AS last_time,
+       CAST(k AS INTEGER) AS n
+FROM lists, LATERAL (SELECT unnest(generate_series(2, len(l_seq))) AS k) g"""

@@ -192,3 +192,86 @@ def pattern_group(spark: SparkSession, base_dir: str) -> DataFrame:
     ok = (F.size(m) == 3) & s["A"] & F.get(m, 0)["B"] & F.get(m, 1)["A"] & F.get(m, 2)["B"]
     return g.where(ok).select("id", F.array(s["seq"], F.get(m, 1)["seq"]).alias("a_seqs"),
                               F.array(F.get(m, 0)["seq"], F.get(m, 2)["seq"]).alias("b_seqs"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the
+# tables; the tests compare each job with its statement.
+
+_ORDERED = """
+WITH o AS (
+  SELECT id, ts, vc, seq, coalesce(vc >= 290, false) AS a, coalesce(vc < 290, false) AS b,
+         row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS rn
+  FROM sensor_readings),
+n AS (
+  SELECT *, lead(seq) OVER w AS n_seq, lead(ts) OVER w AS n_ts, lead(a) OVER w AS n_a,
+         lead(b) OVER w AS n_b, lead(vc) OVER w AS n_vc,
+         lead(seq, 2) OVER w AS n2_seq, lead(a, 2) OVER w AS n2_a, lead(b, 2) OVER w AS n2_b,
+         lead(seq, 3) OVER w AS n3_seq, lead(b, 3) OVER w AS n3_b
+  FROM o WINDOW w AS (PARTITION BY id ORDER BY rn)),
+h AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY rn) AS pos FROM n WHERE a)"""
+
+SINGLE_SQL = _ORDERED + " SELECT id, [seq] AS seqs, ts AS first_ts, ts AS last_ts FROM o WHERE a"
+
+CONDITIONS_SQL = """
+SELECT id, [seq] AS seqs, ts AS first_ts, ts AS last_ts FROM sensor_readings
+WHERE (vc >= 290 AND ts >= 1772668800) OR vc < 10"""
+
+
+def runs_sql(min_len: int, max_len: int | None, within: int | None, members: str = "h",
+             segment: str = "0") -> str:
+    """Runs of consecutive member rows from every start, by brute-force self-join."""
+    bound = f"AND m.ts - s.ts < {within}" if within is not None else ""
+    top = f"AND m.pos < s.pos + {max_len}" if max_len is not None else ""
+    return f"""
+, lists AS (
+  SELECT s.id, s.pos, list(m.seq ORDER BY m.pos) AS l_seq, list(m.ts ORDER BY m.pos) AS l_ts
+  FROM {members} s JOIN {members} m ON s.id = m.id AND m.pos >= s.pos AND m.seg = s.seg {bound} {top}
+  GROUP BY s.id, s.pos)
+SELECT id, list_slice(l_seq, 1, k) AS seqs, l_ts[1] AS first_ts, l_ts[k] AS last_ts
+FROM lists, LATERAL (SELECT unnest(generate_series({min_len}, len(l_seq))) AS k) g"""
+
+
+TIMES_SQL = _ORDERED + ", hs AS (SELECT *, 0 AS seg FROM h)" + runs_sql(2, 2, None, "hs")
+TIMES_RANGE_SQL = _ORDERED + ", hs AS (SELECT *, 0 AS seg FROM h)" + runs_sql(2, 4, None, "hs")
+ONE_OR_MORE_SQL = _ORDERED + ", hs AS (SELECT *, 0 AS seg FROM h)" + runs_sql(1, None, 3, "hs")
+TIMES_OR_MORE_SQL = _ORDERED + ", hs AS (SELECT *, 0 AS seg FROM h)" + runs_sql(3, None, 3, "hs")
+UNTIL_SQL = _ORDERED + """
+, st AS (SELECT *, sum(CASE WHEN vc = 300 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY rn
+                  ROWS UNBOUNDED PRECEDING) AS seg FROM o),
+hs AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY rn) AS pos FROM st WHERE a AND vc <> 300)
+""" + runs_sql(2, None, 3, "hs")
+
+NEXT_SQL = _ORDERED + " SELECT id, seq AS a_seq, n_seq AS b_seq FROM n WHERE a AND n_b"
+WITHIN_SQL = _ORDERED + " SELECT id, seq AS a_seq, n_seq AS b_seq FROM n WHERE a AND n_b AND n_ts < ts + 3"
+NOT_NEXT_SQL = _ORDERED + """
+ SELECT id, seq AS a_seq, n_seq AS next_seq FROM n WHERE a AND n_seq IS NOT NULL AND NOT n_b"""
+CONSECUTIVE_SQL = _ORDERED + """
+ SELECT id, [seq, n_seq] AS seqs, ts AS first_ts, n_ts AS last_ts FROM n WHERE a AND n_a"""
+FOLLOWED_BY_SQL = _ORDERED + """
+, f AS (SELECT id, seq, a, first_value(CASE WHEN b THEN seq END IGNORE NULLS) OVER (
+          PARTITION BY id ORDER BY rn ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b_seq FROM o)
+SELECT id, seq AS a_seq, b_seq FROM f WHERE a AND b_seq IS NOT NULL"""
+FOLLOWED_BY_ANY_SQL = _ORDERED + """
+ SELECT x.id, x.seq AS a_seq, y.seq AS b_seq FROM o x JOIN o y
+ ON x.id = y.id AND x.a AND y.b AND y.rn > x.rn AND y.ts - x.ts < 3"""
+COMBINATIONS_SQL = _ORDERED + """
+ SELECT x.id, [x.seq, y.seq] AS seqs, x.ts AS first_ts, y.ts AS last_ts FROM o x JOIN o y
+ ON x.id = y.id AND x.a AND y.a AND y.rn > x.rn AND y.ts - x.ts < 3"""
+GREEDY_SQL = _ORDERED + """
+, g AS (SELECT *, lead(seq) OVER w AS m1, lead(seq, 2) OVER w AS m2,
+               lead(n_vc) OVER w AS m1_nvc, lead(n_seq) OVER w AS m1_nseq,
+               lead(n_vc, 2) OVER w AS m2_nvc, lead(n_seq, 2) OVER w AS m2_nseq
+        FROM h WINDOW w AS (PARTITION BY id ORDER BY pos))
+SELECT id, [seq, m1] AS loop_seqs, m1_nseq AS c_seq FROM g
+ WHERE m1 IS NOT NULL AND m1_nvc >= 280 AND m1_nvc < 290
+UNION ALL
+SELECT id, [seq, m1, m2], m2_nseq FROM g WHERE m2 IS NOT NULL AND m2_nvc >= 280"""
+OPTIONAL_SQL = _ORDERED + """
+, g AS (SELECT *, lead(seq) OVER w AS m1, lead(n_b) OVER w AS m1_nb, lead(n_seq) OVER w AS m1_nseq
+        FROM h WINDOW w AS (PARTITION BY id ORDER BY pos))
+SELECT id, [seq, m1] AS loop_seqs, m1_nseq AS b_seq FROM g WHERE m1 IS NOT NULL AND m1_nb
+UNION ALL SELECT id, []::BIGINT[], seq FROM o WHERE b"""
+GROUP_SQL = _ORDERED + """
+ SELECT id, [seq, n2_seq] AS a_seqs, [n_seq, n3_seq] AS b_seqs FROM n
+ WHERE a AND n_b AND n2_a AND n3_b"""

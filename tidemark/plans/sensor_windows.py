@@ -279,3 +279,168 @@ def sensor_late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings too late for their window, sent to a side output."""
     out = audited(spark, base_dir, DELAY, LATENESS).where(F.col("status") == lateness.TOO_LATE)
     return out.select("id", "seq", "ts", "vc", F.timestamp_seconds("_wstart").alias("window_start"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the
+# tables; the tests compare each job with its statement.
+
+WINDOW_TUMBLING_SQL = """
+SELECT id, make_timestamp(ts // 5 * 5 * 1000000) AS window_start,
+       make_timestamp((ts // 5 * 5 + 5) * 1000000) AS window_end,
+       count(*) AS n, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM sensor_readings GROUP BY id, ts // 5"""
+
+WINDOW_SLIDING_SQL = """
+WITH w AS (SELECT id, vc, ts // 2 * 2 - k * 2 AS start
+           FROM sensor_readings, (SELECT unnest([0, 1, 2]) AS k) ks)
+SELECT id, make_timestamp(start * 1000000) AS window_start,
+       make_timestamp((start + 6) * 1000000) AS window_end,
+       count(*) AS n, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM w GROUP BY id, start"""
+
+WINDOW_SESSION_SQL = """
+WITH t AS (SELECT id, ts, count(*) AS c, sum(vc) AS s FROM sensor_readings GROUP BY id, ts),
+f AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts) <= 5 THEN 0 ELSE 1 END AS brk
+      FROM t),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts) AS sid FROM f)
+SELECT id, make_timestamp(min(ts) * 1000000) AS window_start,
+       make_timestamp((max(ts) + 5) * 1000000) AS window_end,
+       CAST(sum(c) AS BIGINT) AS n, CAST(sum(s) AS BIGINT) AS vc_sum
+FROM g GROUP BY id, sid"""
+
+WINDOW_SESSION_DYNAMIC_SQL = """
+WITH r AS (
+  SELECT id, seq, epoch_us(arrival_time) AS s, epoch_us(arrival_time) + CAST(vc AS BIGINT) * 1000000 AS e
+  FROM sensor_readings WHERE vc > 0),
+c AS (SELECT DISTINCT id, s, e FROM r),
+f AS (
+  SELECT *, CASE WHEN s <= max(e) OVER (PARTITION BY id ORDER BY s, e
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS brk
+  FROM c),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY s, e) AS sid FROM f),
+b AS (SELECT id, s, e, min(s) OVER (PARTITION BY id, sid) AS ss, max(e) OVER (PARTITION BY id, sid) AS se FROM g)
+SELECT r.id, r.seq, make_timestamp(b.ss) AS session_start, make_timestamp(b.se) AS session_end
+FROM r JOIN b ON r.id = b.id AND r.s = b.s AND r.e = b.e"""
+
+WINDOW_REDUCE_SQL = """
+SELECT id, make_timestamp(ts // 5 * 5 * 1000000) AS window_start,
+       make_timestamp((ts // 5 * 5 + 5) * 1000000) AS window_end, max(vc) AS vc_max
+FROM sensor_readings GROUP BY id, ts // 5"""
+
+WINDOW_AGGREGATE_SQL = """
+SELECT id, make_timestamp(ts // 5 * 5 * 1000000) AS window_start,
+       make_timestamp((ts // 5 * 5 + 5) * 1000000) AS window_end, avg(vc) AS vc_avg
+FROM sensor_readings GROUP BY id, ts // 5"""
+
+WINDOW_PROCESS_SQL = """
+SELECT id, make_timestamp(ts // 5 * 5 * 1000000) AS window_start,
+       make_timestamp((ts // 5 * 5 + 5) * 1000000) AS window_end, count(*) AS n,
+       list(seq ORDER BY seq) AS seqs
+FROM sensor_readings GROUP BY id, ts // 5"""
+
+_NUMBERED = """
+WITH r AS (SELECT id, seq, vc, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn
+           FROM sensor_readings)"""
+
+COUNT_TUMBLING_SQL = _NUMBERED + """
+SELECT id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no, list(seq ORDER BY rn) AS seqs
+FROM r GROUP BY id, (rn - 1) // 3 HAVING count(*) = 3"""
+
+COUNT_SLIDING_SQL = """
+WITH r AS (
+  SELECT id, seq, row_number() OVER w AS rn,
+         sum(vc) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s
+  FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, seq, CAST(least(rn, 5) AS INTEGER) AS n, CAST(s AS BIGINT) AS vc_sum
+FROM r WHERE rn % 2 = 0"""
+
+COUNT_SLIDING_FULL_SQL = """
+WITH r AS (
+  SELECT id, seq, row_number() OVER w AS rn,
+         sum(vc) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS s
+  FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, seq, CAST(s AS BIGINT) AS vc_sum FROM r WHERE rn % 2 = 0 AND rn >= 4"""
+
+OVER_ROWS_SQL = """
+SELECT id, seq, CAST(sum(vc) OVER (PARTITION BY id ORDER BY ts, seq
+                    ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS vc_sum
+FROM sensor_readings"""
+
+OVER_RANGE_SQL = """
+SELECT id, seq, CAST(sum(vc) OVER (PARTITION BY id ORDER BY ts
+                    RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS vc_sum
+FROM sensor_readings"""
+
+OVER_UNBOUNDED_SQL = """
+SELECT id, seq, CAST(sum(vc) OVER (PARTITION BY id ORDER BY ts) AS BIGINT) AS vc_cum
+FROM sensor_readings"""
+
+OVER_NAMED_REFERENCE_SQL = """
+SELECT id, seq, CAST(sum(vc) OVER w AS BIGINT) AS vc_sum, count(vc) OVER w AS vc_count
+FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY ts)"""
+
+SQL_TUMBLE_REFERENCE_SQL = """
+SELECT id, make_timestamp(ts // 3 * 3 * 1000000) AS window_start,
+       make_timestamp((ts // 3 * 3 + 3) * 1000000) AS window_end, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM sensor_readings GROUP BY id, ts // 3"""
+
+SQL_HOP_REFERENCE_SQL = """
+WITH w AS (SELECT id, vc, ts // 2 * 2 - k * 2 AS start
+           FROM sensor_readings, (SELECT unnest([0, 1]) AS k) ks)
+SELECT id, make_timestamp(start * 1000000) AS window_start,
+       make_timestamp((start + 4) * 1000000) AS window_end, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM w GROUP BY id, start"""
+
+SQL_SESSION_REFERENCE_SQL = """
+WITH t AS (SELECT id, ts, count(*) AS c, sum(vc) AS s FROM sensor_readings GROUP BY id, ts),
+f AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts) <= 3 THEN 0 ELSE 1 END AS brk
+      FROM t),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts) AS sid FROM f)
+SELECT id, make_timestamp(min(ts) * 1000000) AS window_start,
+       make_timestamp((max(ts) + 3) * 1000000) AS window_end,
+       CAST(sum(s) AS BIGINT) AS vc_sum
+FROM g GROUP BY id, sid"""
+
+
+def lateness_audit_sql(delay: int, lateness_s: int) -> str:
+    """Watermark before each reading and its class; copies in arbitrary order see their twin."""
+    return f"""
+WITH a AS (
+  SELECT id, seq, ts, vc, ts // 5 * 5 AS ws, ts // 5 * 5 + 5 AS we,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay} AS wm
+  FROM sensor_readings)
+SELECT *, CASE WHEN wm IS NULL OR wm < we THEN 'on_time'
+               WHEN wm < we + {lateness_s} THEN 'late' ELSE 'too_late' END AS status
+FROM a"""
+
+
+LATENESS_AUDIT_SQL = f"""
+SELECT id, seq, ts, make_timestamp(we * 1000000) AS window_end, wm AS watermark, status
+FROM ({lateness_audit_sql(2, 2)})"""
+
+WINDOW_MONOTONIC_SQL = f"""
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp(we * 1000000) AS window_end,
+       count(*) AS n
+FROM ({lateness_audit_sql(0, 0)}) WHERE status = 'on_time' GROUP BY id, ws, we"""
+
+WINDOW_BOUNDED_SQL = f"""
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp(we * 1000000) AS window_end,
+       count(*) AS n
+FROM ({lateness_audit_sql(2, 0)}) WHERE status = 'on_time' GROUP BY id, ws, we"""
+
+LATE_FIRINGS_SQL = f"""
+WITH a AS ({lateness_audit_sql(2, 2)}),
+o AS (SELECT id, ws, we, count(*) AS n FROM a WHERE status = 'on_time' GROUP BY id, ws, we),
+l AS (SELECT id, ws, we, row_number() OVER (PARTITION BY id, ws ORDER BY seq) AS k
+      FROM a WHERE status = 'late')
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp(we * 1000000) AS window_end,
+       n, false AS late FROM o
+UNION ALL
+SELECT l.id, make_timestamp(l.ws * 1000000), make_timestamp(l.we * 1000000),
+       coalesce(o.n, 0) + l.k, true
+FROM l LEFT JOIN o ON l.id = o.id AND l.ws = o.ws"""
+
+LATE_SIDE_OUTPUT_SQL = f"""
+SELECT id, seq, ts, vc, make_timestamp(ws * 1000000) AS window_start
+FROM ({lateness_audit_sql(2, 2)}) WHERE status = 'too_late'"""

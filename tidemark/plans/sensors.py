@@ -245,3 +245,111 @@ def sensor_id_split_left_lateral(spark: SparkSession, base_dir: str) -> DataFram
         "SELECT r.id, r.seq, t.pos, t.piece FROM {r} r "
         "LEFT JOIN LATERAL split_pieces(r.id, '_') t ON true",
         r=readings(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the
+# tables; the tests compare each job with its statement.
+
+SELECT_WHERE_SQL = "SELECT id, ts, vc FROM sensor_readings WHERE id = 'st_east_000007'"
+
+SQL_VIEW_SQL = "SELECT id, ts, vc, seq FROM sensor_readings"
+
+SQL_INLINE_SQL = "SELECT id, ts, vc FROM sensor_readings WHERE vc > 100"
+
+KEYED_PROJECT_SQL = "SELECT id || 'process' AS id, ts, vc + 1000 AS vc, seq FROM sensor_readings"
+
+LEVEL_SPLIT_SQL = """
+SELECT id, seq, vc, CASE WHEN vc <= 5 THEN 'main' ELSE 'side' END AS route FROM sensor_readings"""
+
+CONTROL_ROUTING_SQL = """
+SELECT r.id, r.seq,
+       CASE WHEN c.value = '1' THEN '1' WHEN c.value = '2' THEN '2' ELSE 'default' END AS branch
+FROM sensor_readings r ASOF LEFT JOIN control_changes c ON r.seq > c.seq"""
+
+ALL_READINGS_SQL = "SELECT id, ts, vc, seq FROM sensor_readings"
+
+ROLLING_SUM_SQL = """
+SELECT id, seq, arg_min(ts, seq) OVER (PARTITION BY id) AS first_ts,
+       CAST(sum(vc) OVER (PARTITION BY id ORDER BY seq) AS BIGINT) AS vc_sum
+FROM sensor_readings"""
+
+ROLLING_MAX_SQL = """
+SELECT id, seq, arg_min(ts, seq) OVER (PARTITION BY id) AS first_ts,
+       max(vc) OVER (PARTITION BY id ORDER BY seq) AS vc_max
+FROM sensor_readings"""
+
+ROLLING_MAX_BY_SQL = """
+WITH k AS (
+  SELECT id, seq, ts, vc,
+         CASE WHEN vc IS NOT NULL
+              THEN CAST(vc AS HUGEINT) * 1000000000000000000 + (1000000000000000000 - seq) END AS key
+  FROM sensor_readings)
+SELECT id, seq,
+       CAST(1000000000000000000 - max(key) OVER w % 1000000000000000000 AS BIGINT) AS max_seq,
+       arg_max(ts, key) OVER w AS max_ts,
+       CAST(max(key) OVER w // 1000000000000000000 AS INTEGER) AS max_vc
+FROM k WINDOW w AS (PARTITION BY id ORDER BY seq)"""
+
+ROLLING_REDUCE_SQL = """
+SELECT id, seq, ts, max(vc) OVER (PARTITION BY id ORDER BY seq) AS vc_max FROM sensor_readings"""
+
+GROUP_SUM_SQL = "SELECT id, CAST(sum(vc) AS BIGINT) AS vc_sum FROM sensor_readings GROUP BY id"
+
+SUM_CHANGELOG_SQL = """
+WITH s AS (
+  SELECT id, seq, coalesce(vc, 0) AS v,
+         sum(coalesce(vc, 0)) OVER w AS s, row_number() OVER w AS n
+  FROM sensor_readings
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, seq, true AS is_add, CAST(s AS BIGINT) AS vc_sum FROM s WHERE n = 1
+UNION ALL SELECT id, seq, false, CAST(s - v AS BIGINT) FROM s WHERE n > 1 AND v <> 0
+UNION ALL SELECT id, seq, true, CAST(s AS BIGINT) FROM s WHERE n > 1 AND v <> 0"""
+
+RUNNING_AVG_SQL = """
+SELECT id, seq, avg(vc) OVER (PARTITION BY id ORDER BY seq) AS vc_avg FROM sensor_readings"""
+
+TOP3_ROLLING_SQL = """
+SELECT id, seq,
+       coalesce(list_slice(list_reverse_sort(list(vc) FILTER (WHERE vc IS NOT NULL)
+                OVER (PARTITION BY id ORDER BY seq)), 1, 3), []) AS top3
+FROM sensor_readings"""
+
+DEDUP_FIRST_SQL = """
+SELECT id, vc, arg_min(ts, seq) AS ts, min(seq) AS seq FROM sensor_readings GROUP BY id, vc"""
+
+JUMP_ALERT_SQL = """
+WITH r AS (
+  SELECT id, seq, ts, vc, lag(vc, 1, 0) OVER (PARTITION BY id ORDER BY seq) AS prev_vc
+  FROM sensor_readings WHERE vc IS NOT NULL)
+SELECT id, seq, ts, vc, prev_vc FROM r WHERE abs(vc - prev_vc) > 10"""
+
+UDAF_AVG_SQL = "SELECT id, avg(vc) AS vc_avg FROM sensor_readings GROUP BY id"
+
+TOP2_SQL = """
+SELECT id, vc, CAST(r AS VARCHAR) AS rank FROM (
+  SELECT id, vc, row_number() OVER (PARTITION BY id ORDER BY vc DESC) AS r
+  FROM sensor_readings WHERE vc IS NOT NULL) WHERE r <= 2"""
+
+EVENT_TIMER_SQL = """
+SELECT DISTINCT id, make_timestamp((ts + 5) * 1000000) AS fire_time FROM sensor_readings"""
+
+PROC_TIMER_SQL = """
+SELECT DISTINCT id,
+       make_timestamp(epoch_us(arrival_time) // 1000 * 1000 + 5000000) AS fire_time
+FROM sensor_readings"""
+
+ID_LENGTH_SQL = "SELECT id, seq, CAST(length(id) AS INTEGER) AS id_len FROM sensor_readings"
+
+_PIECES = """
+WITH p AS (
+  SELECT id, seq, CASE WHEN rtrim(id, '_') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(id, '_'), '_') END AS parts
+  FROM sensor_readings)"""
+
+ID_SPLIT_LATERAL_SQL = _PIECES + """
+SELECT id, seq, CAST(i AS INTEGER) AS pos, parts[i] AS piece
+FROM p, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS i) g"""
+
+ID_SPLIT_LEFT_LATERAL_SQL = ID_SPLIT_LATERAL_SQL + """
+UNION ALL SELECT id, seq, NULL, NULL FROM p WHERE len(parts) = 0"""

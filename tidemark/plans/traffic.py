@@ -147,3 +147,50 @@ def ad_clicks_by_province_hourly(spark: SparkSession, base_dir: str) -> DataFram
     out = window_aggregate(clicks_log(spark, base_dir), ["ad_id", "province"],
                            F.timestamp_seconds("ts"), "1 hour", {"n": F.count(F.lit(1))})
     return out.select("window_start", "window_end", "ad_id", "province", "n")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over views named like the
+# tables; the tests compare each job with its statement.
+
+PAGE_VIEWS_SQL = "SELECT 'pv' AS behavior, count(*) AS n FROM user_behavior WHERE behavior = 'pv'"
+
+PAGE_VIEWS_ROLLING_SQL = """
+SELECT seq, CAST(sum(CASE WHEN behavior = 'pv' THEN 1 ELSE 0 END) OVER (ORDER BY seq) AS BIGINT)
+       AS pv_so_far
+FROM user_behavior"""
+
+UNIQUE_VISITORS_SQL = "SELECT count(DISTINCT user_id) AS uv FROM user_behavior WHERE behavior = 'pv'"
+
+UNIQUE_VISITORS_ROLLING_SQL = """
+WITH f AS (SELECT user_id, min(seq) AS s FROM user_behavior WHERE behavior = 'pv' GROUP BY user_id),
+c AS (SELECT s, count(*) AS k FROM f GROUP BY s),
+u AS (SELECT DISTINCT seq FROM user_behavior),
+r AS (SELECT u.seq, CAST(sum(coalesce(c.k, 0)) OVER (ORDER BY u.seq) AS BIGINT) AS uv_so_far
+      FROM u LEFT JOIN c ON u.seq = c.s)
+SELECT b.seq, r.uv_so_far FROM user_behavior b JOIN r ON b.seq = r.seq"""
+
+PV_UV_HOURLY_SQL = """
+SELECT make_timestamp(ts // 3600 * 3600 * 1000000) AS window_start,
+       make_timestamp((ts // 3600 * 3600 + 3600) * 1000000) AS window_end,
+       count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM user_behavior WHERE behavior = 'pv' GROUP BY ts // 3600"""
+
+MARKETING_BY_CHANNEL_SQL = """
+SELECT channel, behavior, count(*) AS n FROM marketing_events GROUP BY channel, behavior"""
+
+MARKETING_BY_BEHAVIOR_SQL = "SELECT behavior, count(*) AS n FROM marketing_events GROUP BY behavior"
+
+MARKETING_BY_CHANNEL_MINUTE_SQL = """
+SELECT make_timestamp((ts // 1000) // 60 * 60 * 1000000) AS window_start,
+       make_timestamp(((ts // 1000) // 60 * 60 + 60) * 1000000) AS window_end,
+       channel, behavior, count(*) AS n
+FROM marketing_events GROUP BY (ts // 1000) // 60, channel, behavior"""
+
+AD_CLICKS_SQL = "SELECT ad_id, province, count(*) AS n FROM ad_click_log GROUP BY ad_id, province"
+
+AD_CLICKS_HOURLY_SQL = """
+SELECT make_timestamp(ts // 3600 * 3600 * 1000000) AS window_start,
+       make_timestamp((ts // 3600 * 3600 + 3600) * 1000000) AS window_end,
+       ad_id, province, count(*) AS n
+FROM ad_click_log GROUP BY ts // 3600, ad_id, province"""

@@ -48,14 +48,13 @@ SELECT make_timestamp(start * 1000000) AS window_start, make_timestamp((start +
 FROM w GROUP BY start, word"""
 
 WORD_COUNT_PROC_SESSION_SQL = f"""WITH {TOKENS_SQL_CTE},
-t AS (SELECT word, epoch_us(arrival_time::TIMESTAMP) AS us FROM tokens),
-f AS (SELECT word, us,
+t AS (SELECT word, epoch_us(arrival_time::TIMESTAMP) AS us, count(*) AS c FROM tokens GROUP BY word, us),
+f AS (SELECT word, us, c,
         CASE WHEN us - lag(us) OVER (PARTITION BY word ORDER BY us) <= 5000000 THEN 0 ELSE 1 END AS brk
       FROM t),
-g AS (SELECT word, us, sum(brk) OVER (PARTITION BY word ORDER BY us
-                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+g AS (SELECT word, us, c, sum(brk) OVER (PARTITION BY word ORDER BY us) AS sid FROM f)
 SELECT word, make_timestamp(min(us)) AS window_start, make_timestamp(max(us) + 5000000) AS window_end,
-       count(*) AS n
+       CAST(sum(c) AS BIGINT) AS n
 FROM g GROUP BY word, sid"""
 
 
