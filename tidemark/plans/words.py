@@ -115,3 +115,46 @@ def word_count_proc_session(spark: SparkSession, base_dir: str) -> DataFrame:
     return sess.select(
         "word", F.timestamp_micros("session_first").alias("window_start"),
         F.timestamp_micros(F.col("session_last") + 5_000_000).alias("window_end"), "n")
+
+
+def _split_line(line: str) -> list[str]:
+    """Tokens of one line under the same rules as :func:`tidemark.functions.tokens.space_tokens`."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def tokenize_per_task(batches):
+    """``mapInPandas`` body: set up once per task, tokenise every batch, tear down at the end.
+
+    The tear-down runs after the task's last batch and also when the task
+    fails.  The task's partition id is read from its context during set-up.
+    """
+    import pandas as pd
+    from pyspark import TaskContext
+
+    context = TaskContext.get()
+    state = {"partition": context.partitionId() if context else -1, "lines": 0}
+    try:
+        for pdf in batches:
+            ids, poss, words_out = [], [], []
+            for line_id, line in zip(pdf["line_id"].to_numpy(), pdf["line"].to_numpy()):
+                for pos, word in enumerate(_split_line(line), start=1):
+                    ids.append(int(line_id))
+                    poss.append(pos)
+                    words_out.append(word)
+            state["lines"] += len(pdf)
+            yield pd.DataFrame({"line_id": pd.Series(ids, dtype="int64"),
+                                "pos": pd.Series(poss, dtype="int32"),
+                                "word": pd.Series(words_out, dtype="object")})
+    finally:
+        state.clear()
+
+
+def word_tokens_task_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every line from a row function with per-task set-up and tear-down."""
+    return lines(spark, base_dir).select("line_id", "line").mapInPandas(
+        tokenize_per_task, "line_id bigint, pos int, word string")

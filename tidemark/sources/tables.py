@@ -105,4 +105,16 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    return file_stream(reader, table_path(base_dir, name))
+
+
+def file_stream(reader, path: str):
+    """Point a stream reader at ``path``: a folder of files, or one file of a folder.
+
+    File streams watch folders; a single file is read by watching its folder
+    with a filter on its name.
+    """
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
