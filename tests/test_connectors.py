@@ -195,3 +195,17 @@ def test_task_lifecycle_tokens_equal_built_in(spark, odd_dir):
     a = words.word_tokens_task_lifecycle(spark, odd_dir)
     assert bag(a) == bag(words.word_tokens(spark, odd_dir))
     assert bag(words.word_tokens_task_lifecycle(spark, odd_dir).repartition(3)) == bag(a)
+
+
+def test_rolling_streams_equal_batch(spark, odd_dir):
+    assert bag(streams.sensor_rolling_sum_stream(spark, odd_dir)) == \
+        bag(sensors.sensor_rolling_sum(spark, odd_dir))
+    assert bag(streams.word_count_rolling_stream(spark, odd_dir)) == \
+        bag(words.word_count_rolling(spark, odd_dir))
+
+
+def test_reconcile_stream_equals_batch(spark, odd_dir):
+    from tidemark.plans import orders
+
+    got = bag(streams.order_receipt_reconcile_stream(spark, odd_dir))
+    assert got == bag(orders.order_receipt_reconcile(spark, odd_dir))

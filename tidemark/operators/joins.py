@@ -71,30 +71,24 @@ def _scan_lookup(rows, controls, order, value, name):
     return scanned.where(F.col("_tag") == 0).select(*rows.columns, F.col("_last.v").alias(name))
 
 
-def reconcile(orders: DataFrame, receipts: DataFrame, key: str, order: str) -> DataFrame:
-    """Pair rows of two streams on ``key``, first come first served, with no time bound.
+def merge_sides(orders: DataFrame, receipts: DataFrame, key: str, order: str) -> DataFrame:
+    """Both streams as one: ``key, order, _side`` (0 first stream, 1 second) and one row struct per side."""
+    cols_a = orders.schema["_row"].dataType
+    cols_b = receipts.schema["_row"].dataType
+    a = orders.select(key, order, F.lit(0).alias("_side"), F.col("_row").alias("_ra"),
+                      F.lit(None).cast(cols_b).alias("_rb"))
+    b = receipts.select(key, order, F.lit(1).alias("_side"), F.lit(None).cast(cols_a).alias("_ra"),
+                        F.col("_row").alias("_rb"))
+    return a.unionByName(b)
 
-    Both inputs carry ``key``, ``order`` (arrival position) and a ``_row``
-    struct.  Streams are merged by ``(order, side)`` with the first stream
-    before the second on equal positions.  Per key at most one row of each side
-    waits; an arriving row matches the waiting row of the other side and clears
-    it, or else replaces its own side's waiting row.
 
-    In a run of same-side rows only the last can still be waiting when the
-    other side arrives.  Whether the run's first row finds a waiting partner
-    depends on the runs before it: it does after any run of two or more rows,
-    and alternates along a stretch of single-row runs.  So matches follow from
-    prefix scans over rows and over runs, with no per-key loop.  Returns
-    ``key``, ``_order_row`` and ``_receipt_row``.
+def reconcile_merged(merged: DataFrame, key: str, order: str) -> tuple[DataFrame, DataFrame]:
+    """Matches and the rows still waiting at the end, from merged arrivals.
+
+    See :func:`reconcile`.  The waiting rows keep the merged layout, so they
+    can be merged again with later arrivals: a stream carries them from one
+    micro-batch to the next.
     """
-    a = orders.select(key, order, F.lit(0).alias("_side"), F.col("_row"))
-    b = receipts.select(key, order, F.lit(1).alias("_side"), F.col("_row"))
-    cols_a = orders.schema["_row"].dataType
-    cols_b = receipts.schema["_row"].dataType
-    merged = a.select(key, order, "_side", F.col("_row").alias("_ra"),
-                      F.lit(None).cast(cols_b).alias("_rb")).unionByName(
-        b.select(key, order, "_side", F.lit(None).cast(cols_a).alias("_ra"),
-                 F.col("_row").alias("_rb")))
     pos = F.struct(F.col(order).alias("o"), F.col("_side").alias("s"))
     with_prev = keyed_running(merged, [key], [order, "_side"],
                               [Running("_prev", pos, "max")], frame="before", bucket_on=order)
@@ -112,8 +106,35 @@ def reconcile(orders: DataFrame, receipts: DataFrame, key: str, order: str) -> D
     q = F.col("_run") - 1 - F.coalesce(F.col("_big"), F.lit(0))
     waiting = F.when(F.col("_run") == 1, F.lit(False)).when(
         F.col("_big").isNull(), (q % 2) == 1).otherwise((q % 2) == 0)
-    matched = scanned.where(waiting)
+    scanned = scanned.withColumn("_waiting", waiting)
     mine, theirs = F.col("_first"), F.col("_pl.x")
     order_row = F.when(F.col("_side") == 0, mine["ra"]).otherwise(theirs["ra"])
     receipt_row = F.when(F.col("_side") == 1, mine["rb"]).otherwise(theirs["rb"])
-    return matched.select(key, order_row.alias("_order_row"), receipt_row.alias("_receipt_row"))
+    matches = scanned.where(F.col("_waiting")).select(
+        key, order_row.alias("_order_row"), receipt_row.alias("_receipt_row"))
+    last_run = scanned.groupBy(key).agg(F.max(F.struct(
+        F.col("_run").alias("r"), F.col("_waiting").alias("w"), F.col("_len").alias("n"),
+        F.col("_side").alias("s"), F.col("_last").alias("x"))).alias("_end"))
+    left = last_run.where(~(F.col("_end.w") & (F.col("_end.n") == 1))).select(
+        key, F.col("_end.x.o").alias(order), F.col("_end.s").alias("_side"),
+        F.col("_end.x.ra").alias("_ra"), F.col("_end.x.rb").alias("_rb"))
+    return matches, left
+
+
+def reconcile(orders: DataFrame, receipts: DataFrame, key: str, order: str) -> DataFrame:
+    """Pair rows of two streams on ``key``, first come first served, with no time bound.
+
+    Both inputs carry ``key``, ``order`` (arrival position) and a ``_row``
+    struct.  Streams are merged by ``(order, side)`` with the first stream
+    before the second on equal positions.  Per key at most one row of each side
+    waits; an arriving row matches the waiting row of the other side and clears
+    it, or else replaces its own side's waiting row.
+
+    In a run of same-side rows only the last can still be waiting when the
+    other side arrives.  Whether the run's first row finds a waiting partner
+    depends on the runs before it: it does after any run of two or more rows,
+    and alternates along a stretch of single-row runs.  So matches follow from
+    prefix scans over rows and over runs, with no per-key loop.  Returns
+    ``key``, ``_order_row`` and ``_receipt_row``.
+    """
+    return reconcile_merged(merge_sides(orders, receipts, key, order), key, order)[0]

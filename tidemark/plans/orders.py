@@ -22,16 +22,27 @@ def receipts_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "receipt_log")
 
 
-def reconcile_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Match order events and receipts on transaction id, whichever arrives first.
+def payment_rows(orders: DataFrame) -> DataFrame:
+    """Order events that carry a transaction id, as ``tx_id, seq, _row``.
 
-    Rows with a null or empty transaction id are dropped first; that removes
-    every ``create`` row, which would otherwise all share one key.
+    Rows with a null or empty transaction id are dropped; that removes every
+    ``create`` row, which would otherwise all share one key.
     """
-    o = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
+    return orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
         "tx_id", "seq", F.struct("order_id", "seq", "event_time").alias("_row"))
-    r = receipts.select("tx_id", "seq", F.struct("pay_channel", "seq", "event_time").alias("_row"))
-    m = reconcile(o, r, "tx_id", "seq")
+
+
+def receipt_rows(receipts: DataFrame) -> DataFrame:
+    return receipts.select("tx_id", "seq", F.struct("pay_channel", "seq", "event_time").alias("_row"))
+
+
+def reconcile_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Match order events and receipts on transaction id, whichever arrives first."""
+    return matched_columns(reconcile(payment_rows(orders), receipt_rows(receipts), "tx_id", "seq"))
+
+
+def matched_columns(m: DataFrame) -> DataFrame:
+    """Matches as ``tx_id, order_id, order_seq, receipt_seq, pay_channel, pay_time, receipt_time``."""
     return m.select("tx_id", F.col("_order_row.order_id").alias("order_id"),
                     F.col("_order_row.seq").alias("order_seq"),
                     F.col("_receipt_row.seq").alias("receipt_seq"),

@@ -106,3 +106,177 @@ def sensor_topic_window_sums(spark: SparkSession, base_dir: str) -> DataFrame:
                   new_checkpoint(parsed, "sensor-csv-quarantine"))
     table = upsert_stream(window_sums(topics.good(parsed)), ["id", "window_start"], "topic-window-sums")
     return table.read(spark).select("id", "window_start", "window_end", "vc_sum", "n")
+
+
+# ---------------------------------------------------------------- per-row updates from a stream
+
+def _replayed(spark: SparkSession, base_dir: str, name: str, seq: str, end_seq: int | None) -> DataFrame:
+    from tidemark.sources import replay
+
+    configure(spark)
+    replay.register(spark)
+    reader = spark.readStream.format(replay.NAME).option("path", table_path(base_dir, name)) \
+        .option("seq", seq).schema(SCHEMAS[name])
+    if end_seq is not None:
+        reader = reader.option("endSeq", end_seq)
+    return reader.load()
+
+
+def _halfway(spark: SparkSession, base_dir: str, name: str, seq: str) -> int:
+    from tidemark.sources.tables import read_table
+
+    lo, hi = read_table(spark, base_dir, name).agg(F.min(seq), F.max(seq)).first()
+    return (lo + hi) // 2 if lo is not None else 0
+
+
+def _two_runs(spark, base_dir, build, name: str) -> str:
+    """Run a per-batch job on the first half of a log, stop, and resume it on the rest.
+
+    ``build(end_seq)`` returns the stream writer of one run; both runs share
+    one checkpoint, so the second resumes after the first one's last batch.
+    """
+    from tidemark.streaming.runner import run_available
+
+    checkpoint = scratch_path(spark, f"{name}-checkpoint")
+    for end in (_halfway(spark, base_dir, *build.log), None):
+        run_available(build(end), checkpoint)
+    return checkpoint
+
+
+def rolling_sum_step(out: str, state_path: str):
+    """``foreachBatch`` body: running level sums of one batch, continued from the state before it."""
+    from tidemark.operators.scan import Running, keyed_running
+    from tidemark.streaming.carried import BatchState, batch_output
+
+    state = BatchState(state_path)
+    schema = "id string, _first struct<o:bigint,t:bigint>, _total bigint"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select("id", "ts", "vc", "seq").persist()
+        first = F.struct(F.col("seq").alias("o"), F.col("ts").alias("t"))
+        cur = keyed_running(batch, ["id"], ["seq"], [Running("_f", first, "min"),
+                                                      Running("_s", F.col("vc").cast("long"), "sum")],
+                            frame="range")
+        totals = batch.groupBy("id").agg(F.min(first).alias("_first"),
+                                         F.sum(F.col("vc").cast("long")).alias("_total"))
+        prev = state.before(spark, batch_id, schema)
+        if prev is None:
+            rows = cur.select("id", "seq", F.col("_f.t").alias("first_ts"), F.col("_s").alias("vc_sum"))
+            new_state = totals
+        else:
+            j = cur.join(prev, "id", "left")
+            carried = Running("vc_sum", F.lit(None), "sum").combine(F.col("_total"), F.col("_s"))
+            rows = j.select("id", "seq", F.least("_first", "_f")["t"].alias("first_ts"),
+                            carried.alias("vc_sum"))
+            new_state = prev.unionByName(totals).groupBy("id").agg(
+                F.min("_first").alias("_first"), F.sum("_total").alias("_total"))
+        rows.write.mode("overwrite").parquet(batch_output(out, batch_id))
+        state.write(new_state, batch_id)
+        batch.unpersist()
+
+    return step
+
+
+def sensor_rolling_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running level sums from readings streamed in arrival order, one update per reading.
+
+    The stream is stopped halfway through the log and resumed from its
+    checkpoint; the running sums continue from the carried state.
+    """
+    out = scratch_path(spark, "rolling-sum-out")
+    step = rolling_sum_step(out, scratch_path(spark, "rolling-sum-state"))
+
+    def build(end_seq):
+        return each_batch(_replayed(spark, base_dir, "sensor_readings", "seq", end_seq), step, "append")
+
+    build.log = ("sensor_readings", "seq")
+    _two_runs(spark, base_dir, build, "rolling-sum")
+    return spark.read.parquet(out).select("id", "seq", "first_ts", "vc_sum")
+
+
+def rolling_word_count_step(out: str, state_path: str):
+    """``foreachBatch`` body: word counts so far per token of one batch of lines."""
+    from tidemark.functions.tokens import tokenize
+    from tidemark.operators.scan import Running, keyed_running
+    from tidemark.streaming.carried import BatchState, batch_output
+
+    state = BatchState(state_path)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        toks = tokenize(batch, "line", ["line_id"]).persist()
+        cur = keyed_running(toks, ["word"], ["line_id", "pos"], [Running("_n", F.lit(1), "count")],
+                            frame="rows", bucket_on="line_id")
+        totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_total"))
+        prev = state.before(spark, batch_id, "word string, _total bigint")
+        if prev is None:
+            rows, new_state = cur.select("line_id", "pos", "word", F.col("_n").alias("n")), totals
+        else:
+            rows = cur.join(prev, "word", "left").select(
+                "line_id", "pos", "word", (F.coalesce("_total", F.lit(0)) + F.col("_n")).alias("n"))
+            new_state = prev.unionByName(totals).groupBy("word").agg(F.sum("_total").alias("_total"))
+        rows.write.mode("overwrite").parquet(batch_output(out, batch_id))
+        state.write(new_state, batch_id)
+        toks.unpersist()
+
+    return step
+
+
+def word_count_rolling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts so far at every token, from lines streamed in order and resumed halfway."""
+    out = scratch_path(spark, "rolling-words-out")
+    step = rolling_word_count_step(out, scratch_path(spark, "rolling-words-state"))
+
+    def build(end_seq):
+        return each_batch(_replayed(spark, base_dir, "text_lines", "line_id", end_seq), step, "append")
+
+    build.log = ("text_lines", "line_id")
+    _two_runs(spark, base_dir, build, "rolling-words")
+    return spark.read.parquet(out).select("line_id", "pos", "word", "n")
+
+
+# ---------------------------------------------------------------- reconciliation from streams
+
+WAITING_SCHEMA = ("tx_id string, seq bigint, _side int, "
+                  "_ra struct<order_id:bigint,seq:bigint,event_time:bigint>, "
+                  "_rb struct<pay_channel:string,seq:bigint,event_time:bigint>")
+
+
+def reconcile_step(out: str, state_path: str):
+    """``foreachBatch`` body: matches of one batch, with the rows left waiting by the batch before."""
+    from tidemark.operators.joins import reconcile_merged
+    from tidemark.plans.orders import matched_columns
+    from tidemark.streaming.carried import BatchState, batch_output
+
+    state = BatchState(state_path)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = state.before(spark, batch_id, WAITING_SCHEMA)
+        merged = batch if prev is None else prev.unionByName(batch)
+        merged = merged.persist()
+        matches, waiting = reconcile_merged(merged, "tx_id", "seq")
+        matched_columns(matches).write.mode("overwrite").parquet(batch_output(out, batch_id))
+        state.write(waiting, batch_id)
+        merged.unpersist()
+
+    return step
+
+
+def order_receipt_reconcile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconciliation reading both logs as streams; waiting rows are state across a restart."""
+    from tidemark.operators.joins import merge_sides
+    from tidemark.plans.orders import payment_rows, receipt_rows
+
+    out = scratch_path(spark, "reconcile-out")
+    step = reconcile_step(out, scratch_path(spark, "reconcile-state"))
+
+    def build(end_seq):
+        o = payment_rows(_replayed(spark, base_dir, "order_log", "seq", end_seq))
+        r = receipt_rows(_replayed(spark, base_dir, "receipt_log", "seq", end_seq))
+        return each_batch(merge_sides(o, r, "tx_id", "seq"), step, "append")
+
+    build.log = ("order_log", "seq")
+    _two_runs(spark, base_dir, build, "reconcile")
+    return spark.read.parquet(out).drop("_batch")
