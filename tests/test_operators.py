@@ -215,17 +215,17 @@ QUERIES_WITH_SQL = [
 @pytest.mark.parametrize("job,sql", QUERIES_WITH_SQL, ids=[q[0].__name__ for q in QUERIES_WITH_SQL])
 def test_split_sequences_give_the_same_answer(spark, odd_dir, job, sql):
     """With tiny buckets, every hot key's sequence is cut in many pieces; results must not change."""
-    spark.conf.set("tidemark.scan.rowsPerBucket", "400")
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "400")
     try:
         assert_same(job(spark, odd_dir), odd_dir, sql, duck(odd_dir))
     finally:
-        spark.conf.unset("tidemark.scan.rowsPerBucket")
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
 
 
 def test_split_reconcile_and_patterns(spark, odd_dir):
     from tidemark.plans import patterns
 
-    spark.conf.set("tidemark.scan.rowsPerBucket", "400")
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "400")
     try:
         o, r = orders.orders_log(spark, odd_dir), orders.receipts_log(spark, odd_dir)
         got = Counter(tuple(x) for x in orders.reconcile_payments(o, r).collect())
@@ -233,4 +233,4 @@ def test_split_reconcile_and_patterns(spark, odd_dir):
         assert_same(patterns.pattern_followed_by(spark, odd_dir), odd_dir, patterns.FOLLOWED_BY_SQL)
         assert_same(patterns.pattern_greedy(spark, odd_dir), odd_dir, patterns.GREEDY_SQL)
     finally:
-        spark.conf.unset("tidemark.scan.rowsPerBucket")
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")

@@ -101,8 +101,11 @@ def reconcile_merged(merged: DataFrame, key: str, order: str) -> tuple[DataFrame
         F.first("_side").alias("_side"))
     big = F.when(F.col("_len") >= 2, F.col("_run"))
     prev_last = F.struct(F.col("_run").alias("r"), F.col("_last").alias("x"))
+    # A run's first arrival position rises with the run number and cuts the buckets.
+    per_run = per_run.withColumn("_o1", F.col("_first.o"))
     scanned = keyed_running(per_run, [key], ["_run"], [
-        Running("_big", big, "max"), Running("_pl", prev_last, "max")], frame="before")
+        Running("_big", big, "max"), Running("_pl", prev_last, "max")], frame="before",
+        bucket_on="_o1")
     q = F.col("_run") - 1 - F.coalesce(F.col("_big"), F.lit(0))
     waiting = F.when(F.col("_run") == 1, F.lit(False)).when(
         F.col("_big").isNull(), (q % 2) == 1).otherwise((q % 2) == 0)

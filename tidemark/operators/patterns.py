@@ -119,8 +119,7 @@ def loops(seq: Sequence, name: str, min_len: int, max_len: int | None = None,
     return _runs_from_lists(lists, key, min_len, max_len)
 
 
-def pairs_within(seq: Sequence, first: str, second: str, within: int,
-                 same_set: bool = False) -> DataFrame:
+def pairs_within(seq: Sequence, first: str, second: str, within: int) -> DataFrame:
     """Every row meeting ``first`` with every later row meeting ``second`` less than ``within`` later.
 
     Returns ``id``, ``a_seq``, ``b_seq``, ``a_ts``, ``b_ts``.  "Later" is along
@@ -143,9 +142,12 @@ def first_following(seq: Sequence, first: str, second: str) -> DataFrame:
     so several ``first`` rows can share one; rows with none give nothing.
     """
     key, order = seq.key, seq.order
-    rev = seq.df.select(key, order, first, second, (-F.col("rn")).alias("_neg"))
+    # Reversed row order; the negated time is non-decreasing along it, so it can
+    # cut the buckets without computing the row numbers twice.
+    rev = seq.df.select(key, order, first, second, (-F.col("rn")).alias("_neg"),
+                        (-F.col(seq.time)).alias("_neg_t"))
     nearest = F.when(F.col(second), F.struct(F.col("_neg").alias("neg"), F.col(order).alias("s")))
     scanned = keyed_running(rev, [key], ["_neg"], [Running("_b", nearest, "max")],
-                            frame="before", bucket_on="_neg")
+                            frame="before", bucket_on="_neg_t")
     return scanned.where(F.col(first) & F.col("_b").isNotNull()).select(
         F.col(key).alias("id"), F.col(order).alias("a_seq"), F.col("_b.s").alias("b_seq"))

@@ -131,7 +131,9 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     cond = data[BUCKET] == carry["_c_bucket"]
     for k in keys:
         cond = cond & data[k].eqNullSafe(carry[f"_c_{k}"])
-    joined = data.join(carry, cond, "inner")
+    # Every (key, bucket) has its carry row; a left join lets the optimizer drop
+    # the join when only input columns are read, e.g. for the next scan's bucket bounds.
+    joined = data.join(carry, cond, "left")
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     w = w.rangeBetween(*w_kind) if frame == "range" else w.rowsBetween(*w_kind)
     out = joined.select(

@@ -86,7 +86,8 @@ def pattern_until(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of two or more high readings within 3 seconds that stop at a level of exactly 300."""
     seq = sensor_sequence(spark, base_dir, {"STOP": F.col("vc") == STOP_LEVEL})
     stops = keyed_running(seq.df, ["id"], ["rn"],
-                          [Running("_stops", F.col("STOP").cast("int"), "sum")], frame="rows")
+                          [Running("_stops", F.col("STOP").cast("int"), "sum")], frame="rows",
+                          bucket_on="ts")
     marked = Sequence(stops.withColumn("M", F.col("A") & ~F.col("STOP")), "id", "ts", "seq")
     return loops(marked, "M", 2, None, within=BOUND, segment=F.col("_stops"))
 

@@ -280,3 +280,8 @@ def order_receipt_reconcile_stream(spark: SparkSession, base_dir: str) -> DataFr
     build.log = ("order_log", "seq")
     _two_runs(spark, base_dir, build, "reconcile")
     return spark.read.parquet(out).drop("_batch")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+COUNT_RESTART_SQL = "SELECT id, count(*) AS n FROM sensor_readings GROUP BY id"

@@ -35,20 +35,20 @@ SELECT line_id, pos, word,
 FROM tokens"""
 
 WORD_COUNT_PROC_TUMBLING_SQL = f"""WITH {TOKENS_SQL_CTE},
-t AS (SELECT word, epoch_us(arrival_time::TIMESTAMP) // 3000000 * 3 AS s FROM tokens)
+t AS (SELECT word, epoch_us(arrival_time) // 3000000 * 3 AS s FROM tokens)
 SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 3) * 1000000) AS window_end,
        word, count(*) AS n
 FROM t GROUP BY s, word"""
 
 WORD_COUNT_PROC_SLIDING_SQL = f"""WITH {TOKENS_SQL_CTE},
-t AS (SELECT word, epoch_us(arrival_time::TIMESTAMP) // 2000000 * 2 AS s FROM tokens),
+t AS (SELECT word, epoch_us(arrival_time) // 2000000 * 2 AS s FROM tokens),
 w AS (SELECT word, s - k * 2 AS start FROM t, (SELECT unnest([0, 1, 2]) AS k) ks)
 SELECT make_timestamp(start * 1000000) AS window_start, make_timestamp((start + 6) * 1000000) AS window_end,
        word, count(*) AS n
 FROM w GROUP BY start, word"""
 
 WORD_COUNT_PROC_SESSION_SQL = f"""WITH {TOKENS_SQL_CTE},
-t AS (SELECT word, epoch_us(arrival_time::TIMESTAMP) AS us, count(*) AS c FROM tokens GROUP BY word, us),
+t AS (SELECT word, epoch_us(arrival_time) AS us, count(*) AS c FROM tokens GROUP BY word, us),
 f AS (SELECT word, us, c,
         CASE WHEN us - lag(us) OVER (PARTITION BY word ORDER BY us) <= 5000000 THEN 0 ELSE 1 END AS brk
       FROM t),

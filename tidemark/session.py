@@ -24,7 +24,7 @@ RUNTIME_OPTIONS = {
 }
 
 # Target number of rows handled by one ordered bucket in the skew-safe scans.
-ROWS_PER_BUCKET_KEY = "tidemark.scan.rowsPerBucket"
+ROWS_PER_BUCKET_KEY = "spark.tidemark.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
