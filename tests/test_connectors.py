@@ -209,3 +209,48 @@ def test_reconcile_stream_equals_batch(spark, odd_dir):
 
     got = bag(streams.order_receipt_reconcile_stream(spark, odd_dir))
     assert got == bag(orders.order_receipt_reconcile(spark, odd_dir))
+
+
+def test_view_query_runs_on_a_stream(spark, odd_dir, tmp_path):
+    from tidemark.plans.streams import stream_log
+    from tidemark.sources.tables import table_path
+    from tidemark.streaming.runner import run_available, to_files
+
+    stream = stream_log(spark, table_path(odd_dir, "sensor_readings"), "sensor_readings")
+    out = str(tmp_path / "view")
+    run_available(to_files(sensors.query_view(stream), out), str(tmp_path / "ck"))
+    assert bag(spark.read.parquet(out)) == bag(sensors.sensor_sql_view(spark, odd_dir))
+
+
+def test_csv_table_query_runs_on_a_stream(spark, odd_dir, tmp_path):
+    from tidemark.sinks import files
+
+    path = str(tmp_path / "csv")
+    files.write_delimited(sensors.readings(spark, odd_dir).select("id", "ts", "vc"), path)
+    got = bag(connectors.csv_table_sum_stream(spark, path))
+    assert got == bag(connectors.sensor_csv_table_sum(spark, odd_dir))
+
+
+def test_jdbc_stream_flushes_each_batch(spark, smoke_dir, tmp_path):
+    from tidemark.plans.streams import stream_log
+    from tidemark.sinks import jdbc
+    from tidemark.sources.tables import table_path
+    from tidemark.streaming.runner import each_batch, run_available
+
+    url = "jdbc:derby:memory:stream_append;create=true"
+    stream = stream_log(spark, table_path(smoke_dir, "sensor_readings"), "sensor_readings") \
+        .select("id", F.col("ts").cast("string").alias("ts"), "vc")
+    flush = jdbc.append_each_batch(url, "readings", 200, "id VARCHAR(512), ts VARCHAR(24)",
+                                   connectors.DERBY_DRIVER)
+    run_available(each_batch(stream, flush, "append"), str(tmp_path / "ck"))
+    got = bag(jdbc.read(spark, url, "readings", connectors.DERBY_DRIVER))
+    want = Counter((r["id"], str(r["ts"]), r["vc"]) for r in sensors.readings(spark, smoke_dir).collect())
+    assert got == want
+
+
+def test_level_split_outputs_are_separate(spark, odd_dir, tmp_path):
+    routed = sensors.level_routes(sensors.readings(spark, odd_dir))
+    paths = sensors.write_routes(routed, str(tmp_path))
+    main, side = spark.read.parquet(paths["main"]), spark.read.parquet(paths["side"])
+    assert main.where("route <> 'main'").count() == 0 and side.where("route <> 'side'").count() == 0
+    assert main.count() + side.count() == sensors.readings(spark, odd_dir).count()

@@ -52,9 +52,22 @@ def level_routes(df: DataFrame, limit: int = 5) -> DataFrame:
     return df.select("id", "seq", "vc", route.alias("route"))
 
 
+def write_routes(routed: DataFrame, folder: str) -> dict[str, str]:
+    """Write the main and the side output as two separate tables under ``folder``."""
+    import os
+
+    paths = {route: os.path.join(folder, route) for route in ("main", "side")}
+    for route, path in paths.items():
+        routed.where(F.col("route") == route).write.mode("overwrite").parquet(path)
+    return paths
+
+
 def sensor_level_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every reading tagged with exactly one of two outputs by water level."""
-    return level_routes(readings(spark, base_dir))
+    """Every reading routed to exactly one of two outputs by water level, written separately."""
+    from tidemark.session import scratch_path
+
+    paths = write_routes(level_routes(readings(spark, base_dir)), scratch_path(spark, "level-split"))
+    return spark.read.parquet(paths["main"]).unionByName(spark.read.parquet(paths["side"]))
 
 
 def control_branches(rows: DataFrame, controls: DataFrame) -> DataFrame:
@@ -190,9 +203,14 @@ def sensor_top2_table_agg(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- alerts and timers
 
+def rising_alert_outputs(df: DataFrame, delay_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Main output: every reading unchanged.  Side output: the alert timers that fired."""
+    return df, alerts.rising_alerts(df, "id", "seq", "vc", "arrival_time", delay_seconds)
+
+
 def sensor_rising_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side output of the rising-level alert: timers that fired 5 s after a rise."""
-    return alerts.rising_alerts(readings(spark, base_dir), "id", "seq", "vc", "arrival_time", 5)
+    return rising_alert_outputs(readings(spark, base_dir))[1]
 
 
 def sensor_event_timer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,10 +225,18 @@ def sensor_proc_timer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL and functions
 
+VIEW_QUERY = "SELECT id, ts, vc, seq FROM sensor_readings"
+
+
+def query_view(df: DataFrame) -> DataFrame:
+    """Register ``df`` (a table or a stream) as ``sensor_readings`` and run the view query on it."""
+    df.createOrReplaceTempView("sensor_readings")
+    return df.sparkSession.sql(VIEW_QUERY)
+
+
 def sensor_sql_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings registered as a named view and selected in SQL."""
-    readings(spark, base_dir).createOrReplaceTempView("sensor_readings")
-    return spark.sql("SELECT id, ts, vc, seq FROM sensor_readings")
+    return query_view(readings(spark, base_dir))
 
 
 def sensor_sql_inline(spark: SparkSession, base_dir: str) -> DataFrame:

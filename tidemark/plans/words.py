@@ -74,8 +74,12 @@ def count_words(lines_df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of occurrences of each distinct word over all lines."""
-    return count_words(lines(spark, base_dir))
+    """Number of occurrences of each distinct word over all lines, written to a table."""
+    from tidemark.session import scratch_path
+
+    path = scratch_path(spark, "word-counts")
+    count_words(lines(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def rolling_word_counts(tokens: DataFrame) -> DataFrame:
