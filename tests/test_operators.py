@@ -234,3 +234,38 @@ def test_split_reconcile_and_patterns(spark, odd_dir):
         assert_same(patterns.pattern_greedy(spark, odd_dir), odd_dir, patterns.GREEDY_SQL)
     finally:
         spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+
+
+def test_parse_fields_ignores_extra_fields_and_fails_on_bad_ones(spark):
+    from tidemark.functions.parse import parse_fields
+
+    df = spark.createDataFrame([("s1,1,10,extra",)], "line string")
+    got = df.select(parse_fields(F.col("line"), ",", [("id", "string"), ("ts", "bigint"),
+                                                       ("vc", "int")]).alias("r")).first()["r"]
+    assert tuple(got) == ("s1", 1, 10)
+    bad = spark.createDataFrame([("s1,x,10",)], "line string")
+    with pytest.raises(Exception):
+        bad.select(parse_fields(F.col("line"), ",", [("id", "string"), ("ts", "bigint")])).collect()
+
+
+def test_text_stream_word_count(spark, tmp_path):
+    from tidemark.plans.words import count_words
+    from tidemark.sources.files import stream_lines
+    from tidemark.streaming.runner import each_batch, run_available
+    from tidemark.sinks.upsert import UpsertTable
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("a b a\n\nb  c \n")
+    table = UpsertTable(str(tmp_path / "out"), ["word"])
+    counts = count_words(stream_lines(spark, str(folder)), "value")
+    run_available(each_batch(counts, table.write_batch, "update"), str(tmp_path / "ck"))
+    got = {r["word"]: r["n"] for r in table.read(spark).collect()}
+    assert got == {"a": 2, "b": 2, "": 2, "c": 1}
+
+
+def test_bag_union_keeps_duplicates(spark):
+    from tidemark.operators.joins import bag_union
+
+    a = spark.createDataFrame([(1,), (1,)], "x int")
+    assert bag_union([a, a, a]).count() == 6

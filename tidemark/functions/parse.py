@@ -61,3 +61,15 @@ def json_reading(value: Column) -> Column:
     return F.struct(F.when(ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
                     F.when(ok, ts).alias("ts"), F.when(ok, vc).alias("vc"),
                     F.when(ok, F.lit(OK)).otherwise(F.lit(BAD)).alias("status"))
+
+
+def parse_fields(line: Column, sep: str, fields: list[tuple[str, str]]) -> Column:
+    """Struct of typed fields cut from a delimited line, one cast per position.
+
+    Casts follow ANSI rules, so a field that is not a valid value of its type
+    fails the query instead of becoming null; fields beyond the declared ones
+    are ignored.  Use :func:`csv_reading` to quarantine bad values instead.
+    """
+    parts = F.split(line, sep, -1)
+    return F.struct(*[F.element_at(parts, i + 1).cast(t).alias(name)
+                      for i, (name, t) in enumerate(fields)])

@@ -71,6 +71,14 @@ def _scan_lookup(rows, controls, order, value, name):
     return scanned.where(F.col("_tag") == 0).select(*rows.columns, F.col("_last.v").alias(name))
 
 
+def bag_union(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of any number of inputs by column name; duplicates are kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def merge_sides(orders: DataFrame, receipts: DataFrame, key: str, order: str) -> DataFrame:
     """Both streams as one: ``key, order, _side`` (0 first stream, 1 second) and one row struct per side."""
     cols_a = orders.schema["_row"].dataType

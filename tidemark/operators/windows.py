@@ -27,6 +27,11 @@ def millis_to_second_time(col: str | Column) -> Column:
     return F.timestamp_seconds(F.floor(c / 1000).cast("long"))
 
 
+def with_processing_time(df: DataFrame, name: str = "pt") -> DataFrame:
+    """Add the wall-clock time of processing; it is fixed for one query or micro-batch."""
+    return df.withColumn(name, F.current_timestamp())
+
+
 def window_aggregate(df: DataFrame, keys: list[str], time: Column, size: str,
                      aggs: dict[str, Column], slide: str | None = None) -> DataFrame:
     """Aggregate per key and tumbling (or sliding, if ``slide``) window.
