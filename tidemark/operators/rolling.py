@@ -12,8 +12,6 @@ other in arbitrary order (the output multiset does not depend on it).
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,8 +106,13 @@ def dedup_first(df: DataFrame, keys: list[str], order: str, cols: list[str]) ->
         *keys, *[F.col(f"_f.{c}").alias(c) for c in cols], F.col("_f._o").alias(order))
 
 
-def _top_values(values, n):
-    return heapq.nlargest(n, values)
+def _insert_descending(best: list[int], x: int, n: int) -> None:
+    """Insert ``x`` into the descending list ``best`` and keep its ``n`` largest values."""
+    k = len(best)
+    while k > 0 and best[k - 1] < x:
+        k -= 1
+    best.insert(k, x)
+    del best[n:]
 
 
 def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
@@ -146,18 +149,18 @@ def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
 
         pdf = pdf.sort_values(order, kind="stable")
         carried = pdf["_carry"].iloc[0]
-        best = list(carried) if carried is not None else []
+        best = sorted((int(x) for x in carried), reverse=True)[:n] if carried is not None else []
+        orders = pdf[order].tolist()
+        values = pdf[value].astype("float64").tolist()
         out = []
-        orders = pdf[order].to_numpy()
-        values = pdf[value].to_numpy()
-        i, total = 0, len(pdf)
+        i, total = 0, len(orders)
         while i < total:
             j = i
             while j < total and orders[j] == orders[i]:
+                x = values[j]
+                if x == x and (len(best) < n or x > best[-1]):
+                    _insert_descending(best, int(x), n)
                 j += 1
-            fresh = [int(x) for x in values[i:j] if not pd.isna(x)]
-            if fresh:
-                best = _top_values(best + fresh, n)
             out.extend([list(best)] * (j - i))
             i = j
         return pd.DataFrame({key: pdf[key].to_numpy(), order: orders, name: out})
