@@ -254,3 +254,15 @@ def test_level_split_outputs_are_separate(spark, odd_dir, tmp_path):
     main, side = spark.read.parquet(paths["main"]), spark.read.parquet(paths["side"])
     assert main.where("route <> 'main'").count() == 0 and side.where("route <> 'side'").count() == 0
     assert main.count() + side.count() == sensors.readings(spark, odd_dir).count()
+
+
+def test_topic_consumer_resumes_after_last_message(spark, odd_dir, tmp_path):
+    from tidemark.sources import topics as topic_source
+    from tidemark.streaming.runner import run_available, to_files
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "group")
+    dump = connectors.bus_dump(odd_dir)
+    for _ in range(2):
+        stream = topic_source.subscribe(spark, "sensor-csv", dump_path=dump)
+        run_available(to_files(stream, out), ck)
+    assert spark.read.parquet(out).count() == len(topic_rows(spark, odd_dir, "sensor-csv"))

@@ -31,6 +31,19 @@ def declare_table(spark: SparkSession, name: str, ddl_schema: str, path: str,
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({ddl_schema}) USING csv OPTIONS ({options})")
 
 
+def create_file_table(spark: SparkSession, name: str, ddl_schema: str, path: str,
+                      sep: str = ",") -> None:
+    """Create table ``name`` over delimited files at ``path`` with an explicit schema.
+
+    Rows inserted into the table are written as files with the same options,
+    so text comes back exactly as written.  Re-creating the table keeps the
+    files, as the table is external to the catalog.
+    """
+    options = ", ".join(f"'{k}' '{v}'" for k, v in {**EXACT_TEXT, "sep": sep}.items())
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl_schema}) USING csv OPTIONS ({options}) LOCATION '{path}'")
+
+
 def stream_table(spark: SparkSession, ddl_schema: str, path: str, sep: str = ",",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same delimited files read as a stream with the declared schema."""

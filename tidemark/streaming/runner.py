@@ -38,6 +38,20 @@ def run_available(writer: DataStreamWriter, checkpoint: str,
     return query
 
 
+def run_available_into(writer: DataStreamWriter, table: str, checkpoint: str,
+                       timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+    """Like :func:`run_available`, appending to the catalog table ``table``."""
+    query = (writer.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).toTable(table))
+    finished = query.awaitTermination(timeout_s)
+    if not finished:
+        query.stop()
+        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None],
                mode: str = "update") -> DataStreamWriter:
     """A writer that hands every micro-batch and its id to ``fn``."""
