@@ -266,3 +266,18 @@ def test_topic_consumer_resumes_after_last_message(spark, odd_dir, tmp_path):
         stream = topic_source.subscribe(spark, "sensor-csv", dump_path=dump)
         run_available(to_files(stream, out), ck)
     assert spark.read.parquet(out).count() == len(topic_rows(spark, odd_dir, "sensor-csv"))
+
+
+def test_topic_window_sums_restart_counts_nothing_twice(spark, odd_dir, tmp_path):
+    from tidemark.plans.streams import upsert_stream, window_sums
+    from tidemark.sinks.upsert import UpsertTable
+    from tidemark.sources import topics as topic_source
+
+    table = UpsertTable(str(tmp_path / "sums"), ["id", "window_start"])
+    ck = str(tmp_path / "ck")
+    for _ in range(2):
+        parsed = topic_source.parsed(topic_source.subscribe(
+            spark, "sensor-csv", dump_path=connectors.bus_dump(odd_dir)), "csv")
+        upsert_stream(window_sums(topic_source.good(parsed)), ["id", "window_start"], "sums", ck, table)
+    good = connectors.bus_parse_csv(spark, odd_dir).where("status = 'ok'")
+    assert bag(table.read(spark)) == bag(window_sums(good))
