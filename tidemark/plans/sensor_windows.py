@@ -99,20 +99,33 @@ def sensor_window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("w.end").alias("window_end"), result))
 
 
-def window_members(pdf: pd.DataFrame) -> pd.DataFrame:
-    """User window function: the window's key, bounds, size and sorted member positions."""
-    seqs = sorted(int(s) for s in pdf["seq"])
-    first = pdf.iloc[0]
-    return pd.DataFrame({"id": [first["id"]], "window_start": [first["window_start"]],
-                         "window_end": [first["window_end"]], "n": [len(seqs)],
-                         "seqs": [seqs]})
+def window_members(windows: pd.DataFrame) -> pd.DataFrame:
+    """User window function, vectorised over whole windows.
+
+    Each input row is one (sensor, window): its key, bounds and the ``seq`` of
+    every member reading.  Returns the key, bounds, member count and the member
+    positions in ascending order.
+    """
+    seqs = [sorted(int(s) for s in members) for members in windows["members"]]
+    return pd.DataFrame({"id": windows["id"], "window_start": windows["window_start"],
+                         "window_end": windows["window_end"],
+                         "n": [len(m) for m in seqs], "seqs": seqs})
 
 
 def process_windows(df: DataFrame, size: str, fn, schema: str) -> DataFrame:
-    """Hand all rows of each (sensor, window) with its bounds to ``fn`` (a pandas function)."""
+    """Hand all rows of each (sensor, window), with key and bounds, to ``fn``.
+
+    Members are gathered per window on the JVM side (a partial aggregate before
+    the shuffle), so ``fn`` is called once per Arrow batch of whole windows
+    rather than once per window.  ``fn`` maps a pandas frame of ``id,
+    window_start, window_end, members`` to rows of ``schema``.
+    """
     w = F.window(_event_time(), size)
-    rows = df.select("id", "seq", w.start.alias("window_start"), w.end.alias("window_end"))
-    return rows.groupBy("id", "window_start", "window_end").applyInPandas(fn, schema)
+    gathered = (df.groupBy("id", w.alias("w"))
+                .agg(F.collect_list("seq").alias("members"))
+                .select("id", F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"), "members"))
+    return gathered.mapInPandas(lambda batches: (fn(b) for b in batches), schema)
 
 
 def sensor_window_process(spark: SparkSession, base_dir: str) -> DataFrame:
