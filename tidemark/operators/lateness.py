@@ -72,18 +72,24 @@ def firings(audited: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     A window with on-time rows fires once with their count (``late`` false).
     Every late row then fires its window again, in arrival order, with the
     on-time count plus the late rows so far (``late`` true).  Too-late rows
-    never count.  Late rows of one window arrive within the allowed lateness,
-    so numbering them per window stays a small sort.
+    never count.  The k-th late firing of a window carries ``on-time + k``
+    whatever the arrival order, so one hash aggregate per window (on-time and
+    late counts, partially aggregated before the shuffle) yields every firing;
+    ``order_col`` is not needed for the counts.
     """
-    from pyspark.sql import Window
-
-    on_time = on_time_counts(audited, keys)
-    late = audited.where(F.col("status") == LATE)
-    w = Window.partitionBy(*keys, "_wstart").orderBy(order_col)
-    late = late.select(*keys, "_wstart", "_wend", F.row_number().over(w).alias("_k"))
-    late = late.join(on_time.withColumnRenamed("n", "_on"), [*keys, "_wstart", "_wend"], "left")
-    late_rows = late.select(*keys, "_wstart", "_wend",
-                            (F.coalesce(F.col("_on"), F.lit(0)) + F.col("_k")).alias("n"),
-                            F.lit(True).alias("late"))
-    return on_time.select(*keys, "_wstart", "_wend", "n", F.lit(False).alias("late")) \
-        .unionByName(late_rows)
+    status = F.col("status")
+    per_window = (audited.where(status.isin(ON_TIME, LATE))
+                  .groupBy(*keys, "_wstart", "_wend")
+                  .agg(F.count_if(status == ON_TIME).alias("_on"),
+                       F.count_if(status == LATE).alias("_late")))
+    fire_type = "array<struct<n:bigint,late:boolean>>"
+    none = F.array().cast(fire_type)
+    on_time = F.when(F.col("_on") > 0, F.array(F.struct(
+        F.col("_on").alias("n"), F.lit(False).alias("late")))).otherwise(none)
+    late = F.when(F.col("_late") > 0, F.transform(
+        F.sequence(F.lit(1).cast("long"), F.col("_late")),
+        lambda k: F.struct((F.col("_on") + k).alias("n"), F.lit(True).alias("late")))
+    ).otherwise(none)
+    return (per_window.select(*keys, "_wstart", "_wend",
+                              F.explode(F.concat(on_time, late)).alias("_f"))
+            .select(*keys, "_wstart", "_wend", "_f.n", "_f.late"))

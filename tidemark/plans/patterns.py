@@ -165,11 +165,15 @@ def pattern_greedy(spark: SparkSession, base_dir: str) -> DataFrame:
     s, m = F.col(SELF), F.col(NEXT)
     two_ok = (F.size(m) >= 1) & F.get(m, 0)["nx"]["C"] & ~F.get(m, 0)["nx"]["A"]
     three_ok = (F.size(m) >= 2) & F.get(m, 1)["nx"]["C"]
-    two = g.where(two_ok).select("id", F.array(s["seq"], F.get(m, 0)["seq"]).alias("loop_seqs"),
-                                 F.get(m, 0)["nx"]["seq"].alias("c_seq"))
-    three = g.where(three_ok).select("id", F.array(s["seq"], F.get(m, 0)["seq"], F.get(m, 1)["seq"]).alias("loop_seqs"),
-                                     F.get(m, 1)["nx"]["seq"].alias("c_seq"))
-    return two.unionByName(three)
+    # Both loop lengths come from the same gathered rows: one pass, no union.
+    two = F.when(two_ok, F.struct(F.array(s["seq"], F.get(m, 0)["seq"]).alias("loop_seqs"),
+                                  F.get(m, 0)["nx"]["seq"].alias("c_seq")))
+    three = F.when(three_ok, F.struct(
+        F.array(s["seq"], F.get(m, 0)["seq"], F.get(m, 1)["seq"]).alias("loop_seqs"),
+        F.get(m, 1)["nx"]["seq"].alias("c_seq")))
+    found = F.filter(F.array(two, three), lambda x: x.isNotNull())
+    return (g.where(two_ok | three_ok).select("id", F.explode(found).alias("_m"))
+            .select("id", "_m.loop_seqs", "_m.c_seq"))
 
 
 def pattern_optional(spark: SparkSession, base_dir: str) -> DataFrame:
