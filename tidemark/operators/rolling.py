@@ -122,8 +122,9 @@ def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
     Values are carried per ``(key, bucket)`` of the arrival order: each bucket
     keeps its own ``n`` largest values (a window-limited sort that Spark cuts
     before the shuffle), the buckets before it are merged into a carried list,
-    and one pandas function per ``(key, bucket)`` finishes the running list in
-    order.  No task holds more than one bucket of one key.
+    and one pandas function per ``(key, bucket)``, cogrouped with its carried
+    list, finishes the running list in order.  No task holds more than one
+    bucket of one key.
     """
     bucket, _ = order_buckets(df, order)
     data = df.select(key, order, value).withColumn(
@@ -138,22 +139,31 @@ def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
     carry = present.select(key, BUCKET, F.slice(F.sort_array(F.flatten(
         F.collect_list(F.coalesce("_top", F.array().cast("array<int>"))).over(before)), False),
         1, n).alias("_carry"))
-    joined = data.join(carry, [key, BUCKET], "inner")
+    carried = carry.select(F.col(key).alias("_ck"), F.col(BUCKET).alias("_cb"),
+                           *[F.get(F.col("_carry"), i).alias(f"_c{i}") for i in range(n)])
 
     key_type = df.schema[key].dataType.simpleString()
     order_type = df.schema[order].dataType.simpleString()
-    schema = f"{key} {key_type}, {order} {order_type}, {name} array<int>"
+    slots = [f"_t{i}" for i in range(n)]
+    schema = f"{key} {key_type}, {order} {order_type}, " + ", ".join(f"{t} int" for t in slots)
 
-    def finish(pdf):
+    def finish(pdf, carried_pdf):
+        import numpy as np
         import pandas as pd
 
         pdf = pdf.sort_values(order, kind="stable")
-        carried = pdf["_carry"].iloc[0]
-        best = sorted((int(x) for x in carried), reverse=True)[:n] if carried is not None else []
-        orders = pdf[order].tolist()
-        values = pdf[value].astype("float64").tolist()
-        out = []
-        i, total = 0, len(orders)
+        best = []
+        if len(carried_pdf):
+            first = carried_pdf.iloc[0]
+            best = sorted((int(first[f"_c{i}"]) for i in range(n) if pd.notna(first[f"_c{i}"])),
+                          reverse=True)
+        orders = pdf[order].to_numpy()
+        values = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        total = len(orders)
+        # Slot i of a row holds its i-th largest value so far, once ``filled`` exceeds i.
+        out = np.zeros((total, n), dtype="int64")
+        filled = np.zeros(total, dtype="int64")
+        i = 0
         while i < total:
             j = i
             while j < total and orders[j] == orders[i]:
@@ -161,9 +171,17 @@ def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
                 if x == x and (len(best) < n or x > best[-1]):
                     _insert_descending(best, int(x), n)
                 j += 1
-            out.extend([list(best)] * (j - i))
+            out[i:j, :len(best)] = best
+            filled[i:j] = len(best)
             i = j
-        return pd.DataFrame({key: pdf[key].to_numpy(), order: orders, name: out})
-
-    return joined.groupBy(key, BUCKET).applyInPandas(finish, schema)
-
+        cols = {key: pdf[key].to_numpy(), order: orders}
+        for t in range(n):
+            cols[slots[t]] = pd.arrays.IntegerArray(out[:, t].astype("int32"), filled <= t)
+        return pd.DataFrame(cols)
+
+    # A cogroup shuffles both sides on (key, bucket), so the pandas stage is
+    # spread by the size of the rows, never by the small carried table.
+    done = data.groupBy(key, BUCKET).cogroup(carried.groupBy("_ck", "_cb")) \
+        .applyInPandas(finish, schema)
+    top = F.filter(F.array(*[F.col(t) for t in slots]), lambda x: x.isNotNull())
+    return done.select(key, order, top.alias(name))
