@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck, norm
 from tidemark.operators import alerts, frames, joins, lateness, patterns as pat, rolling
+from tidemark.operators.scan import Running, keyed_running
 from tidemark.plans import orders, sensor_windows, sensors
 
 READING = "id string, ts bigint, vc int, seq bigint"
@@ -269,3 +271,30 @@ def test_bag_union_keeps_duplicates(spark):
 
     a = spark.createDataFrame([(1,), (1,)], "x int")
     assert bag_union([a, a, a]).count() == 6
+
+
+def test_only_hot_keys_are_cut_into_buckets(spark):
+    from tidemark.operators.scan import BUCKET, keyed_buckets
+
+    hot = [("hot", i, i % 7) for i in range(1000)]
+    cold = [(f"k{k}", i, i) for k in range(50) for i in range(5)]
+    odd = [(None, 3, 1), (None, 3, 2)]  # a null key and a repeated position
+    df = spark.createDataFrame(hot + cold + odd, "id string, seq long, vc int")
+    bucketed, cut = keyed_buckets(df, ["id"], "seq", target_rows=100)
+    assert cut == 1
+    per_key = {r["id"]: (r["lo"], r["hi"], r["n"]) for r in bucketed.groupBy("id").agg(
+        F.min(BUCKET).alias("lo"), F.max(BUCKET).alias("hi"),
+        F.countDistinct(BUCKET).alias("n")).collect()}
+    assert all(v == (0, 0, 1) for k, v in per_key.items() if k != "hot")
+    assert per_key["hot"][2] >= 10
+    ordered = [r[BUCKET] for r in bucketed.where("id = 'hot'").orderBy("seq").collect()]
+    assert ordered == sorted(ordered)
+
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "100")
+    try:
+        got = keyed_running(df, ["id"], ["seq"], [Running("s", F.col("vc"), "sum")])
+        w = Window.partitionBy("id").orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
+        want = df.withColumn("s", F.sum("vc").over(w))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    finally:
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")

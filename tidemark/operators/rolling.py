@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import BUCKET, Running, keyed_running, order_buckets
+from tidemark.operators.scan import BUCKET, Running, keyed_buckets, keyed_running
 
 
 def rolling_sum(df: DataFrame, key: str, order: str, value: str, time: str) -> DataFrame:
@@ -126,9 +126,7 @@ def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
     list, finishes the running list in order.  No task holds more than one
     bucket of one key.
     """
-    bucket, _ = order_buckets(df, order)
-    data = df.select(key, order, value).withColumn(
-        BUCKET, bucket if bucket is not None else F.lit(0).cast("long"))
+    data, _ = keyed_buckets(df.select(key, order, value), [key], order)
     w = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
     tops = (data.where(F.col(value).isNotNull())
             .select(key, BUCKET, value, F.row_number().over(w).alias("_r"))

@@ -87,6 +87,54 @@ def order_buckets(df: DataFrame, order_col: str, target_rows: int | None = None,
     return bucket, int(count)
 
 
+def keyed_buckets(df: DataFrame, keys: list[str], order_col: str,
+                  target_rows: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``BUCKET``: ordered ranges of ``order_col`` that cut only hot keys.
+
+    One grouped aggregate (min, max and count per key, partially aggregated
+    before the shuffle) finds the keys holding more than ``target_rows`` rows.
+    There are at most ``rows / target_rows`` of them, so their table has a
+    proven size bound; only those keys are cut, into ranges sized by their own
+    span, and every other key keeps bucket 0.  The bucket is non-decreasing in
+    ``order_col`` within a key, so equal order values share a bucket.
+
+    Returns ``(rows with BUCKET, cut)``: ``cut`` counts the hot keys (or,
+    without keys, the ranges of the whole sequence, see
+    :func:`order_buckets`); it is 0 when nothing is cut and one bucket per key
+    is used.
+    """
+    if not keys:
+        bucket, count = order_buckets(df, order_col,
+                                      min_buckets=df.sparkSession.sparkContext.defaultParallelism,
+                                      target_rows=target_rows)
+        if bucket is None:
+            return df.withColumn(BUCKET, F.lit(0).cast("long")), 0
+        return df.withColumn(BUCKET, bucket), count
+    if target_rows is None:
+        target_rows = rows_per_bucket(df.sparkSession)
+    target_rows = max(1, target_rows)
+    stats = df.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"),
+                                  F.count(order_col).alias("_n"))
+    pieces = F.ceil(F.col("_n") / F.lit(target_rows))
+    hot = (stats.where(F.col("_n") > target_rows)
+           .select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_lo",
+                   ((F.col("_hi") - F.col("_lo")) / pieces).cast("long").alias("_w")))
+    hot_count = hot.count()
+    if hot_count == 0:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")), 0
+    if hot_count <= MAX_BROADCAST_BUCKETS:
+        hot = F.broadcast(hot)
+    cond = None
+    for k in keys:
+        part = df[k].eqNullSafe(hot[f"_h_{k}"])
+        cond = part if cond is None else cond & part
+    width = F.col("_w") + F.lit(1)
+    bucket = F.coalesce(F.floor((F.col(order_col) - F.col("_lo")) / width).cast("long"),
+                        F.lit(0).cast("long"))
+    out = df.join(hot, cond, "left").select(*[df[c] for c in df.columns], bucket.alias(BUCKET))
+    return out, hot_count
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = None
     for c in cols:
@@ -107,18 +155,16 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     ``bucket_on`` is the order column used to cut buckets (default: the first).
     """
     bucket_on = bucket_on or order[0]
-    # A sequence without keys is always cut, so that no single task scans all rows.
-    min_buckets = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
-    bucket, count = order_buckets(df, bucket_on, min_buckets=min_buckets)
     w_kind = (Window.unboundedPreceding,
               -1 if frame == "before" else Window.currentRow)
-
-    if bucket is None:
+    # A sequence without keys is always cut, so that no single task scans all
+    # rows; with keys, only keys too large for one task are cut.
+    data, cut = keyed_buckets(df, keys, bucket_on)
+    if not cut:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         w = w.rangeBetween(*w_kind) if frame == "range" else w.rowsBetween(*w_kind)
         return df.select("*", *[a.partial(w).alias(a.name) for a in aggs])
 
-    data = df.withColumn(BUCKET, bucket)
     parts = data.groupBy(*keys, BUCKET).agg(
         *[a.partial().alias(f"_p_{a.name}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
@@ -126,7 +172,8 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     carry = parts.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(BUCKET).alias("_c_bucket"),
         *[a.merge(F.col(f"_p_{a.name}"), before).alias(f"_c_{a.name}") for a in aggs])
-    if not keys and count <= MAX_BROADCAST_BUCKETS:
+    if not keys and cut <= MAX_BROADCAST_BUCKETS:
+        # One row per range of the whole sequence, counted above.
         carry = F.broadcast(carry)
     cond = data[BUCKET] == carry["_c_bucket"]
     for k in keys:
