@@ -41,11 +41,16 @@ def rising_alerts(df: DataFrame, key: str, order: str, value: str, time: str,
     rows = keyed_running(rows, [key], [order],
                          [Running("_run", (~F.col("_rise")).cast("int"), "sum")], frame="rows")
 
-    rises = rows.where(F.col("_rise")).groupBy(key, "_run").agg(F.array_sort(F.collect_list(
-        F.struct(F.col(order).alias("o"), F.col("_us").alias("us")))).alias("_times"))
-    stops = rows.where(~F.col("_rise")).select(
-        key, (F.col("_run") - 1).alias("_run"), F.col("_us").alias("_stop"))
-    runs = rises.join(stops, [key, "_run"], "left")
+    # A run's rises share ``_run``; the flat or falling reading that ends run r
+    # carries r + 1, so it is grouped with r.  One aggregate gathers each run
+    # and its stop in a single pass over the scanned rows.
+    rise_now = F.col("_rise")
+    group = F.when(rise_now, F.col("_run")).otherwise(F.col("_run") - 1)
+    runs = (rows.groupBy(key, group.alias("_run"))
+            .agg(F.array_sort(F.collect_list(F.when(rise_now, F.struct(
+                     F.col(order).alias("o"), F.col("_us").alias("us"))))).alias("_times"),
+                 F.min(F.when(~rise_now, F.col("_us"))).alias("_stop"))
+            .where(F.size("_times") > 0))
 
     zero = F.struct(F.lit(None).cast("long").alias("deadline"), F.lit(None).cast("long").alias("arm"),
                     F.array().cast("array<struct<arm:bigint,fire:bigint>>").alias("out"))
