@@ -185,6 +185,38 @@ def test_stream_forms_equal_batch(spark, odd_dir):
     assert bag(streams.sensor_group_sum_stream(spark, odd_dir)) == bag(sensors.sensor_group_sum(spark, odd_dir))
 
 
+def test_traffic_and_window_streams_equal_batch(spark, odd_dir):
+    from tidemark.plans import sensor_windows, traffic
+
+    assert bag(streams.marketing_by_channel_stream(spark, odd_dir)) == \
+        bag(traffic.marketing_by_channel(spark, odd_dir))
+    assert bag(streams.ad_clicks_by_province_stream(spark, odd_dir)) == \
+        bag(traffic.ad_clicks_by_province(spark, odd_dir))
+    assert bag(streams.sensor_window_tumbling_stream(spark, odd_dir)) == \
+        bag(sensor_windows.sensor_window_tumbling(spark, odd_dir))
+
+
+def test_tumbling_stream_watermark_drops_passed_windows(spark, tmp_path):
+    from tidemark.sinks.upsert import UpsertTable
+
+    folder = tmp_path / "readings"
+    schema = "id string, ts long, vc int, seq long, arrival_time timestamp"
+    # Two files arrive in order; the second holds a reading 20 s behind the first file's times.
+    spark.createDataFrame([("s1", 100, 5, 1, None), ("s1", 101, 7, 2, None)], schema) \
+        .write.parquet(str(folder / "a"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .parquet(str(folder / "*"))
+    table = UpsertTable(str(tmp_path / "table"), ["id", "window_start"])
+    streams.upsert_stream(streams.tumbling_stream_counts(stream, delay="2 seconds"),
+                          ["id", "window_start"], "tumbling-wm", str(tmp_path / "ck"), table)
+    spark.createDataFrame([("s1", 80, 100, 3, None), ("s1", 102, 1, 4, None)], schema) \
+        .write.parquet(str(folder / "b"))
+    streams.upsert_stream(streams.tumbling_stream_counts(stream, delay="2 seconds"),
+                          ["id", "window_start"], "tumbling-wm", str(tmp_path / "ck"), table)
+    got = {(r["n"], r["vc_sum"]) for r in table.read(spark).collect()}
+    assert got == {(3, 13)}
+
+
 def test_topic_window_sums_equal_batch(spark, odd_dir):
     got = bag(streams.sensor_topic_window_sums(spark, odd_dir))
     good = connectors.bus_parse_csv(spark, odd_dir).where("status = 'ok'")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.connectors import CSV_TOPIC, bus_dump
 from tidemark.plans.sensors import group_sum, readings
+from tidemark.plans.traffic import count_by
 from tidemark.plans.words import count_words
 from tidemark.session import configure, scratch_path
 from tidemark.sinks.upsert import UpsertTable
@@ -83,6 +84,51 @@ def sensor_group_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_stream(group_sum(stream), ["id"], "sensor-sum").read(spark)
 
 
+# ---------------------------------------------------------------- traffic counts and windows
+
+def marketing_by_channel_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketing events per channel and behaviour, kept current by a stream in update mode.
+
+    The same ``count_by`` as the bounded job; its final table equals it.
+    """
+    events = stream_log(spark, table_path(base_dir, "marketing_events"), "marketing_events")
+    keys = ["channel", "behavior"]
+    return upsert_stream(count_by(events, keys), keys, "marketing-by-channel").read(spark)
+
+
+def ad_clicks_by_province_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per ad and province, kept current by a stream in update mode."""
+    clicks = stream_log(spark, table_path(base_dir, "ad_click_log"), "ad_click_log")
+    keys = ["ad_id", "province"]
+    return upsert_stream(count_by(clicks, keys), keys, "ad-clicks-by-province").read(spark)
+
+
+def tumbling_stream_counts(readings_df: DataFrame, delay: str | None = None,
+                           size: str = "5 seconds") -> DataFrame:
+    """Readings and level sum per sensor and event-time window, for update mode.
+
+    Without ``delay`` every reading counts, however late, and the state keeps
+    every window.  With ``delay`` a watermark of that lag lets Spark drop the
+    state of windows it has passed; readings for those windows are dropped.
+    """
+    events = readings_df.withColumn("event_time", F.timestamp_seconds("ts"))
+    if delay:
+        events = events.withWatermark("event_time", delay)
+    w = F.window("event_time", size)
+    return (events.groupBy("id", w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
+            .select("id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "n", "vc_sum"))
+
+
+def sensor_window_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """sensor_window_tumbling from readings read as a stream; every reading counts."""
+    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
+    table = upsert_stream(tumbling_stream_counts(stream), ["id", "window_start"],
+                          "sensor-window-tumbling")
+    return table.read(spark).select("id", "window_start", "window_end", "n", "vc_sum")
+
+
 # ---------------------------------------------------------------- topic window sums
 
 def window_sums(readings_df: DataFrame) -> DataFrame:
