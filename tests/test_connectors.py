@@ -194,6 +194,13 @@ def test_traffic_and_window_streams_equal_batch(spark, odd_dir):
         bag(traffic.ad_clicks_by_province(spark, odd_dir))
     assert bag(streams.sensor_window_tumbling_stream(spark, odd_dir)) == \
         bag(sensor_windows.sensor_window_tumbling(spark, odd_dir))
+    assert bag(streams.sensor_window_sliding_stream(spark, odd_dir)) == \
+        bag(sensor_windows.sensor_window_sliding(spark, odd_dir))
+    assert bag(streams.marketing_by_behavior_stream(spark, odd_dir)) == \
+        bag(traffic.marketing_by_behavior(spark, odd_dir))
+    assert bag(streams.page_views_stream(spark, odd_dir)) == bag(traffic.page_views(spark, odd_dir))
+    assert bag(streams.unique_visitors_stream(spark, odd_dir)) == \
+        bag(traffic.unique_visitors(spark, odd_dir))
 
 
 def test_tumbling_stream_watermark_drops_passed_windows(spark, tmp_path):

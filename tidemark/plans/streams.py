@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.connectors import CSV_TOPIC, bus_dump
 from tidemark.plans.sensors import group_sum, readings
-from tidemark.plans.traffic import count_by
+from tidemark.plans.traffic import count_by, is_page_view, page_view_total
 from tidemark.plans.words import count_words
 from tidemark.session import configure, scratch_path
 from tidemark.sinks.upsert import UpsertTable
@@ -103,10 +103,42 @@ def ad_clicks_by_province_stream(spark: SparkSession, base_dir: str) -> DataFram
     return upsert_stream(count_by(clicks, keys), keys, "ad-clicks-by-province").read(spark)
 
 
+def marketing_by_behavior_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketing events per behaviour over all channels, kept current by a stream."""
+    events = stream_log(spark, table_path(base_dir, "marketing_events"), "marketing_events")
+    return upsert_stream(count_by(events, ["behavior"]), ["behavior"],
+                         "marketing-by-behavior").read(spark)
+
+
+def page_views_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total page views kept current by a stream; partial counts are merged per batch."""
+    rows = stream_log(spark, table_path(base_dir, "user_behavior"), "user_behavior")
+    return upsert_stream(page_view_total(rows), ["behavior"], "page-views").read(spark)
+
+
+def unique_visitor_stream_total(rows: DataFrame) -> DataFrame:
+    """Exact distinct page-viewing users of a stream.
+
+    Streams cannot count distinct values directly, so each user's first page
+    view is kept by the streaming de-duplication (its state holds one entry per
+    user) and those rows are counted.
+    """
+    viewers = rows.where(is_page_view()).select("user_id").dropDuplicates(["user_id"])
+    return viewers.agg(F.count("user_id").alias("uv"))
+
+
+def unique_visitors_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact number of distinct page-viewing users, kept current by a stream."""
+    rows = stream_log(spark, table_path(base_dir, "user_behavior"), "user_behavior")
+    return upsert_stream(unique_visitor_stream_total(rows), [], "unique-visitors").read(spark)
+
+
 def tumbling_stream_counts(readings_df: DataFrame, delay: str | None = None,
-                           size: str = "5 seconds") -> DataFrame:
+                           size: str = "5 seconds", slide: str | None = None) -> DataFrame:
     """Readings and level sum per sensor and event-time window, for update mode.
 
+    Windows are tumbling, or sliding every ``slide`` when it is given.
+
     Without ``delay`` every reading counts, however late, and the state keeps
     every window.  With ``delay`` a watermark of that lag lets Spark drop the
     state of windows it has passed; readings for those windows are dropped.
@@ -114,7 +146,7 @@ def tumbling_stream_counts(readings_df: DataFrame, delay: str | None = None,
     events = readings_df.withColumn("event_time", F.timestamp_seconds("ts"))
     if delay:
         events = events.withWatermark("event_time", delay)
-    w = F.window("event_time", size)
+    w = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     return (events.groupBy("id", w.alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
             .select("id", F.col("w.start").alias("window_start"),
@@ -129,6 +161,14 @@ def sensor_window_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFra
     return table.read(spark).select("id", "window_start", "window_end", "n", "vc_sum")
 
 
+def sensor_window_sliding_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """sensor_window_sliding (6-second windows every 2 seconds) from readings read as a stream."""
+    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
+    table = upsert_stream(tumbling_stream_counts(stream, size="6 seconds", slide="2 seconds"),
+                          ["id", "window_start"], "sensor-window-sliding")
+    return table.read(spark).select("id", "window_start", "window_end", "n", "vc_sum")
+
+
 # ---------------------------------------------------------------- topic window sums
 
 def window_sums(readings_df: DataFrame) -> DataFrame:
