@@ -201,6 +201,8 @@ def test_traffic_and_window_streams_equal_batch(spark, odd_dir):
     assert bag(streams.page_views_stream(spark, odd_dir)) == bag(traffic.page_views(spark, odd_dir))
     assert bag(streams.unique_visitors_stream(spark, odd_dir)) == \
         bag(traffic.unique_visitors(spark, odd_dir))
+    assert bag(streams.sensor_event_timer_stream(spark, odd_dir)) == \
+        bag(sensors.sensor_event_timer(spark, odd_dir))
 
 
 def test_tumbling_stream_watermark_drops_passed_windows(spark, tmp_path):

@@ -169,6 +169,22 @@ def sensor_window_sliding_stream(spark: SparkSession, base_dir: str) -> DataFram
     return table.read(spark).select("id", "window_start", "window_end", "n", "vc_sum")
 
 
+def sensor_event_timer_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """sensor_event_timer from readings read as a stream.
+
+    Each registered timer ``(id, ts + 5 s)`` fires once: the streaming
+    de-duplication keeps the first registration of each and the append-mode
+    file sink commits every firing exactly once.
+    """
+    from tidemark.operators.alerts import event_timers
+
+    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
+    fired = event_timers(stream, "id", "ts", 5)
+    out = scratch_path(spark, "sensor-event-timer")
+    run_available(to_files(fired, out), new_checkpoint(fired, "sensor-event-timer"))
+    return spark.read.schema(fired.schema).parquet(out)
+
+
 # ---------------------------------------------------------------- topic window sums
 
 def window_sums(readings_df: DataFrame) -> DataFrame:
