@@ -203,6 +203,10 @@ def test_traffic_and_window_streams_equal_batch(spark, odd_dir):
         bag(traffic.unique_visitors(spark, odd_dir))
     assert bag(streams.sensor_event_timer_stream(spark, odd_dir)) == \
         bag(sensors.sensor_event_timer(spark, odd_dir))
+    assert bag(streams.sensor_select_where_stream(spark, odd_dir)) == \
+        bag(sensors.sensor_select_where(spark, odd_dir))
+    assert bag(streams.sensor_level_split_stream(spark, odd_dir)) == \
+        bag(sensors.sensor_level_split(spark, odd_dir))
 
 
 def test_tumbling_stream_watermark_drops_passed_windows(spark, tmp_path):

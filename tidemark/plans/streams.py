@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.connectors import CSV_TOPIC, bus_dump
-from tidemark.plans.sensors import group_sum, readings
+from tidemark.plans.sensors import group_sum, level_routes, readings, select_sensor
 from tidemark.plans.traffic import count_by, is_page_view, page_view_total
 from tidemark.plans.words import count_words
 from tidemark.session import configure, scratch_path
@@ -185,6 +185,31 @@ def sensor_event_timer_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(fired.schema).parquet(out)
 
 
+# ---------------------------------------------------------------- projections and routing
+
+def _append_to_files(spark: SparkSession, rows: DataFrame, name: str,
+                     partition_by: list[str] | None = None) -> DataFrame:
+    out = scratch_path(spark, name)
+    run_available(to_files(rows, out, partition_by=partition_by), new_checkpoint(rows, name))
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+def sensor_select_where_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One sensor's readings by equality filter and projection, as an append stream."""
+    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
+    return _append_to_files(spark, select_sensor(stream), "sensor-select-where")
+
+
+def sensor_level_split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every streamed reading routed to the main or the side output by level.
+
+    One pass writes both outputs as sub-folders ``route=main`` and
+    ``route=side`` of one append-mode file sink.
+    """
+    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
+    return _append_to_files(spark, level_routes(stream), "sensor-level-split", ["route"])
+
+
 # ---------------------------------------------------------------- topic window sums
 
 def window_sums(readings_df: DataFrame) -> DataFrame:

@@ -59,10 +59,16 @@ def each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None],
     return stream.writeStream.outputMode(mode).foreachBatch(fn)
 
 
-def to_files(stream: DataFrame, path: str, fmt: str = "parquet", **options) -> DataStreamWriter:
-    """Append-mode file sink; its commit log makes the written files exactly-once."""
+def to_files(stream: DataFrame, path: str, fmt: str = "parquet",
+             partition_by: list[str] | None = None, **options) -> DataStreamWriter:
+    """Append-mode file sink; its commit log makes the written files exactly-once.
+
+    ``partition_by`` writes one sub-folder per value of those columns.
+    """
     configure(stream.sparkSession)
     w = stream.writeStream.outputMode("append").format(fmt).option("path", path)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     for k, v in options.items():
         w = w.option(k, v)
     return w
