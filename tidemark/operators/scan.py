@@ -28,7 +28,8 @@ from tidemark.session import rows_per_bucket
 
 BUCKET = "_bucket"
 
-# Largest number of buckets whose carried prefixes are broadcast to every task.
+# Largest table broadcast to every task: the carried prefixes of a sequence
+# without keys (one row per range), or the hot keys and their bucket widths.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
 
