@@ -61,12 +61,15 @@ def as_bag(found) -> Counter:
 def test_encoding_and_decoding_equal_the_library(docs, rows, name, part_chars):
     path = tokens.tokenizer_file(name)
     library = Tokenizer.from_file(path)
-    found = bpe.encode(docs, path, part_chars=part_chars).withColumn("text", bpe.decode_column(F.col("ids"), path))
+    found = bpe.encode(docs, path, part_chars=part_chars, decoded=True).withColumn(
+        "again", bpe.decode_column(F.col("ids"), path))
     expected = []
     for row in rows:
         ids = library.encode(row[1] or "", add_special_tokens=False).ids
         expected.append((row[0], ids, library.decode(ids, skip_special_tokens=False)))
-    assert as_bag((r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in found.collect()) == as_bag(expected)
+    found = found.collect()
+    assert all(r.text == r.again for r in found)
+    assert as_bag((r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in found) == as_bag(expected)
 
 
 @pytest.mark.parametrize("alphabet", ["a", "ab", "thean", "é中a", "!?x"])

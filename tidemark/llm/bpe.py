@@ -140,19 +140,42 @@ def join_parts(parts: list[tuple[int, bytes]], path: str) -> bytes:
     return b"".join(out)
 
 
+@lru_cache(maxsize=4)
+def token_names(path: str) -> np.ndarray:
+    tokenizer = tokens.load(path)
+    return np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], dtype=object)
+
+
+def decode_text(ids: bytes, path: str) -> str:
+    """Text of little-endian unsigned 32-bit ids, special tokens included."""
+    row = np.frombuffer(ids, "<u4")
+    if tokens.load(path).decoder is None:  # the library then puts a space between the tokens
+        return " ".join(token_names(path)[row])
+    return tokens.load(path).decode(row.tolist(), skip_special_tokens=False)
+
+
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-           part_chars: int = 32_768) -> DataFrame:
+           part_chars: int = 32_768, decoded: bool = False) -> DataFrame:
     """Rows ``doc_id``, ``ids`` (little-endian unsigned 32-bit) of every whole text.
 
+    ``decoded`` adds ``text``, decoded from the ids in the same pass.
+
     Ids are those of the tokenizers library without added special tokens.  Null
     text counts as empty and gives no ids; repeated rows give repeated results.
     Texts above ``part_chars`` characters are encoded in parts by several tasks,
     once for all copies of a text.
     """
-    @F.pandas_udf("binary")
-    def whole(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for text in column:
-            yield text.map(tokens.encoder(tokenizer_path).encode)
+    def with_text(ids: list[bytes]) -> pd.DataFrame:
+        found = pd.DataFrame({"ids": pd.Series(ids, dtype=object)})
+        if decoded:
+            found["text"] = pd.Series([decode_text(i, tokenizer_path) for i in ids], dtype=object)
+        return found
+
+    result = "struct<ids binary, text string>" if decoded else "struct<ids binary>"
+
+    @F.pandas_udf(result)
+    def whole(text: pd.Series) -> pd.DataFrame:
+        return with_text([tokens.encoder(tokenizer_path).encode(t) for t in text])
 
     @F.pandas_udf("array<struct<part int, kind int, body string>>")
     def parts(column: pd.Series) -> pd.Series:
@@ -163,35 +186,26 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     def one_part(kind: pd.Series, body: pd.Series) -> pd.Series:
         return pd.Series([encode_part(k, b, tokenizer_path) for k, b in zip(kind, body)], dtype=object)
 
-    @F.pandas_udf("binary")
-    def joined(column: pd.Series) -> pd.Series:
-        return column.map(lambda row: join_parts([(p["kind"], p["ids"]) for p in row], tokenizer_path))
+    @F.pandas_udf(result)
+    def joined(column: pd.Series) -> pd.DataFrame:
+        return with_text([join_parts([(p["kind"], p["ids"]) for p in row], tokenizer_path) for row in column])
 
     rows = texts(docs, id_col, text_col)
-    short = rows.where(F.length("text") <= part_chars).select("doc_id", whole("text").alias("ids"))
+    short = rows.where(F.length("text") <= part_chars).select("doc_id", whole("text").alias("r"))
     long = rows.where(F.length("text") > part_chars).withColumn("text_key", F.sha2("text", 256))
     cut_up = (long.select("text_key", F.explode(parts("text")).alias("p")).select("text_key", "p.*")
               .dropDuplicates(["text_key", "part"])
               .select("text_key", "part", "kind", one_part("kind", "body").alias("ids")))
     by_text = (cut_up.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("part", "kind", "ids"))).alias("p"))
-               .select("text_key", joined("p").alias("ids")))
-    return short.unionByName(long.select("doc_id", "text_key").join(by_text, "text_key").select("doc_id", "ids"))
+               .select("text_key", joined("p").alias("r")))
+    both = short.unionByName(long.select("doc_id", "text_key").join(by_text, "text_key").select("doc_id", "r"))
+    return both.select("doc_id", "r.*")
 
 
 def decode_column(ids: F.Column, tokenizer_path: str) -> F.Column:
     """Text of an ``ids`` column as the tokenizers library decodes it, special tokens included."""
     @F.pandas_udf("string")
-    def decoded(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = tokens.load(tokenizer_path)
-        size = tokenizer.get_vocab_size()
-        # Without a decoder the library puts a space between the tokens.
-        names = np.array([tokenizer.id_to_token(i) for i in range(size)], dtype=object)
-        for batch in column:
-            rows = [np.frombuffer(ids, "<u4") for ids in batch]
-            if tokenizer.decoder is None:
-                yield pd.Series([" ".join(names[row]) for row in rows], dtype=object)
-            else:
-                yield pd.Series(tokenizer.decode_batch([row.tolist() for row in rows], skip_special_tokens=False),
-                                dtype=object)
+    def decoded(column: pd.Series) -> pd.Series:
+        return pd.Series([decode_text(i, tokenizer_path) for i in column], dtype=object)
 
     return decoded(ids)

@@ -18,11 +18,10 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    path = tokenizer_file("word_bpe_49k.json")
-    encoded = bpe.encode(table(spark, base_dir, "documents"), path)
+    encoded = bpe.encode(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), decoded=True)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode_column(F.col("ids"), path), 256).alias("decoded_sha256"))
+                          F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
