@@ -15,7 +15,7 @@ from tidemark.plans import connectors, sensors, streams, words
 from tidemark.sinks import keyvalue
 from tidemark.sources.tables import read_table
 
-INT = re.compile(r"^[+-]?[0-9]+$")
+INT = re.compile(r"[+-]?[0-9]+")
 
 
 def bag(df, cols=None):
@@ -29,7 +29,7 @@ def topic_rows(spark, base, topic):
 
 def py_csv(value):
     parts = value.split(",")
-    if len(parts) >= 3 and parts[0] != "" and INT.match(parts[1]) and INT.match(parts[2]):
+    if len(parts) >= 3 and parts[0] != "" and INT.fullmatch(parts[1]) and INT.fullmatch(parts[2]):
         ts, vc = int(parts[1]), int(parts[2])
         if -2**63 <= ts < 2**63 and -2**31 <= vc < 2**31:
             return parts[0], ts, vc, "ok"
@@ -51,6 +51,41 @@ def py_json(value):
     return i, t, v, "ok"
 
 
+def test_text_after_a_value_is_not_ignored(spark):
+    from tidemark.functions.parse import csv_reading, json_reading
+    from tidemark.functions.tokens import space_tokens
+
+    one = '{"id": "a", "ts": 1, "vc": 2}'
+    # Made-up message values with line ends and text after the object.
+    values = ["a,1,5", "a,1,5\r", "a,1\n,5", "a,1,5\n"]
+    objects = [one, f" {one} ", one + " garbage", one + one, one + ",1", one + "]", one + "}"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(csv_reading(F.col("v"))["status"]).collect()] == ["ok", "bad", "bad", "bad"]
+    df = spark.createDataFrame([(v,) for v in objects], "v string")
+    assert [r[0] for r in df.select(json_reading(F.col("v"))["status"]).collect()] == ["ok"] * 2 + ["bad"] * 5
+    df = spark.createDataFrame([("a \r",), ("a \n",), ("a  ",)], "v string")
+    assert [r[0] for r in df.select(space_tokens(F.col("v"))).collect()] == [["a", "\r"], ["a", "\n"], ["a"]]
+
+
+def test_delimited_table_returns_every_text(spark, tmp_path):
+    from tidemark.sinks import files
+
+    # Made-up ids with every character that the format uses itself.
+    ids = ["", None, "a\nb", "\r", "\\", "\\n", "\\\n", r"\N", 'q"u,o"', " x ", '""', "\\\\r"]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id string, n int")
+    files.write_delimited(rows, str(tmp_path / "t"))
+    files.declare_table(spark, "exact_texts", "id string, n int", str(tmp_path / "t"))
+    assert [r["id"] for r in spark.table("exact_texts").orderBy("n").collect()] == ids
+
+
+@pytest.mark.parametrize("job", [connectors.sensor_latest_kv_upsert, connectors.sensor_document_upsert,
+                                 connectors.sensor_custom_sink])
+def test_user_sinks_write_to_a_shared_folder_named_by_uri(spark, smoke_dir, tmp_path, job, monkeypatch):
+    want = bag(job(spark, smoke_dir))
+    monkeypatch.setattr("tidemark.session.shared_dir", lambda _: f"file://{tmp_path}/shared")
+    assert bag(job(spark, smoke_dir)) == want and os.listdir(tmp_path / "shared")
+
+
 @pytest.mark.parametrize("topic,fmt,parse", [("sensor-csv", "csv", py_csv), ("sensor-json", "json", py_json)])
 def test_topic_parsing_matches_python(spark, odd_dir, topic, fmt, parse):
     job = connectors.bus_parse_csv if fmt == "csv" else connectors.bus_parse_json
@@ -285,7 +320,7 @@ def test_jdbc_stream_flushes_each_batch(spark, smoke_dir, tmp_path):
     url = "jdbc:derby:memory:stream_append;create=true"
     stream = stream_log(spark, table_path(smoke_dir, "sensor_readings"), "sensor_readings") \
         .select("id", F.col("ts").cast("string").alias("ts"), "vc")
-    flush = jdbc.append_each_batch(url, "readings", 200, "id VARCHAR(512), ts VARCHAR(24)",
+    flush = jdbc.append_each_batch(url, "readings", 200, "ts VARCHAR(24)",
                                    connectors.DERBY_DRIVER)
     run_available(each_batch(stream, flush, "append"), str(tmp_path / "ck"))
     got = bag(jdbc.read(spark, url, "readings", connectors.DERBY_DRIVER))

@@ -298,3 +298,40 @@ def test_only_hot_keys_are_cut_into_buckets(spark):
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     finally:
         spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+
+
+def test_one_stray_value_does_not_fill_one_bucket(spark):
+    from tidemark.operators.scan import BUCKET, sequence_ranges
+
+    df = spark.range(1_000_000, 1_020_000).selectExpr("'k' AS id", "id AS ts").unionByName(
+        spark.createDataFrame([("k", 0)], "id string, ts long"))
+    for keys in (["id"], []):
+        rows = sequence_ranges(df, keys, "ts", target_rows=1000).bucketed(df, "ts")
+        assert max(r["count"] for r in rows.groupBy(BUCKET).count().collect()) <= 3000
+
+
+def test_late_outputs_cover_the_input(spark, odd_dir):
+    checked = sensor_windows.audited(spark, odd_dir, 2, 2).cache()
+    fired, missed = sensor_windows.late_outputs(checked)
+    last = fired.groupBy("id", "window_start").agg(F.max("n").alias("n")).agg(F.sum("n")).first()[0]
+    assert last + missed.count() == sensors.readings(spark, odd_dir).count()
+
+
+def test_window_function_sees_whole_readings(spark):
+    import pandas as pd
+
+    def medians(w):
+        return pd.DataFrame({"id": w["id"], "mid": [float(pd.Series(v).median()) for v in w["vc"]]})
+
+    df = spark.createDataFrame([("s", 1, 9, 1), ("s", 2, 1, 2), ("s", 3, 4, 3), ("s", 7, 6, 4)], READING)
+    got = sensor_windows.process_windows(df, "5 seconds", medians, "id string, mid double")
+    assert rows(got, "mid") == [(4.0,), (6.0,)]
+
+
+def test_lookup_keeps_the_type_on_both_paths(spark):
+    left = spark.createDataFrame([("s", i) for i in range(3)], "id string, seq bigint")
+    right = spark.createDataFrame([(0, 1.5)], "seq bigint, value double")
+    for limit in (0, 10):
+        out = joins.latest_control(left, right, "seq", "value", "v", max_broadcast=limit)
+        assert out.schema["v"].dataType.simpleString() == "double"
+        assert [r["v"] for r in out.orderBy("seq").collect()] == [None, 1.5, 1.5]

@@ -47,3 +47,23 @@ def test_global_running_count_is_split_in_buckets(spark, smoke_dir):
 def test_no_python_in_built_in_operators(spark, smoke_dir, job):
     p = plan(job(spark, smoke_dir))
     assert not any(node in p for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job", [sensors.sensor_rolling_sum, sensor_windows.sensor_window_session,
+                                 patterns.pattern_until])
+def test_cut_sequences_are_not_read_again_and_again(spark, smoke_dir, job):
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "100")
+    try:
+        lines = plan(job(spark, smoke_dir)).splitlines()
+        # The small table of hot keys, which has their cuts, does not count.
+        assert sum("FileScan" in line and "_cuts" not in line for line in lines) <= 3
+    finally:
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+
+
+def test_one_step_pattern_starts_no_job_while_it_is_built(spark, smoke_dir):
+    spark.sparkContext.setJobGroup("one-step-pattern", "")
+    patterns.pattern_single(spark, smoke_dir)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-step-pattern")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs

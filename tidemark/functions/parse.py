@@ -14,7 +14,7 @@ OK = "ok"
 BAD = "bad"
 
 # Base-10 integer: optional sign, digits only, no spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _integer(text: Column, type_name: str) -> Column:
@@ -50,12 +50,15 @@ def json_reading(value: Column) -> Column:
     as strings, decimals and strings given as numbers are all rejected.
     """
     v = F.try_parse_json(value)
+    # The parser stops after the first value; anything behind it breaks one of these two.
+    alone = (F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull())
     kind = F.schema_of_variant(v)
     id_v, ts_v, vc_v = (F.try_variant_get(v, f"$.{k}", "variant") for k in ("id", "ts", "vc"))
     id_kind, ts_kind, vc_kind = (F.schema_of_variant(x) for x in (id_v, ts_v, vc_v))
     ts = F.try_variant_get(v, "$.ts", "bigint")
     vc = F.try_variant_get(v, "$.vc", "int")
-    ok = (kind.startswith("OBJECT") & (id_kind == "STRING") & (ts_kind == "BIGINT")
+    ok = (alone & kind.startswith("OBJECT") & (id_kind == "STRING") & (ts_kind == "BIGINT")
           & ts.isNotNull() & ((vc_kind == "VOID") | ((vc_kind == "BIGINT") & vc.isNotNull())))
     ok = F.coalesce(ok, F.lit(False))
     return F.struct(F.when(ok, F.try_variant_get(v, "$.id", "string")).alias("id"),

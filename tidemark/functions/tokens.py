@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def space_tokens(line: Column) -> Column:
     """Array of the line's space-separated tokens."""
-    body = F.regexp_replace(line, " +$", "")
+    body = F.regexp_replace(line, r" +\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(body == "", F.array().cast("array<string>"))
             .otherwise(F.split(body, " ", -1)))

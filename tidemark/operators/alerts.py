@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Running, keyed_running
+from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
 
 
 def rising_alerts(df: DataFrame, key: str, order: str, value: str, time: str,
@@ -35,11 +35,12 @@ def rising_alerts(df: DataFrame, key: str, order: str, value: str, time: str,
     rows = df.where(F.col(value).isNotNull()).select(
         key, order, value, F.unix_micros(F.col(time)).alias("_us"))
     prev = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
-    rows = keyed_running(rows, [key], [order], [Running("_prev", prev, "max")], frame="before")
+    ranges = sequence_ranges(rows, [key], order)
+    rows = keyed_running(rows, [key], [order], [Running("_prev", prev, "max")], frame="before", ranges=ranges)
     rise = F.col("_prev").isNull() | (F.col(value) > F.col("_prev.v"))
-    rows = rows.withColumn("_rise", rise)
-    rows = keyed_running(rows, [key], [order],
-                         [Running("_run", (~F.col("_rise")).cast("int"), "sum")], frame="rows")
+    rows = settled(rows.withColumn("_rise", rise), ranges)
+    rows = keyed_running(rows, [key], [order], [Running("_run", (~F.col("_rise")).cast("int"), "sum")],
+                         frame="rows", ranges=ranges)
 
     # A run's rises share ``_run``; the flat or falling reading that ends run r
     # carries r + 1, so it is grouped with r.  One aggregate gathers each run

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Running, keyed_running
+from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
 
 # Largest control table that is broadcast to every task; beyond it the lookup
 # runs as a distributed prefix scan over the merged streams.
@@ -58,9 +58,10 @@ def _broadcast_lookup(rows, controls, order, value, name, n_controls):
 
 
 def _scan_lookup(rows, controls, order, value, name):
-    tagged_rows = rows.select("*", F.lit(0).alias("_tag"), F.lit(None).cast("struct<o:bigint,v:string>").alias("_c"))
+    kind = controls.schema[value].dataType.simpleString()
+    tagged_rows = rows.select("*", F.lit(0).alias("_tag"), F.lit(None).cast(f"struct<o:bigint,v:{kind}>").alias("_c"))
     ctl = controls.select(F.col(order), F.struct(F.col(order).cast("long").alias("o"),
-                                                 F.col(value).cast("string").alias("v")).alias("_c"))
+                                                 F.col(value).alias("v")).alias("_c"))
     for c in rows.columns:
         if c != order:
             ctl = ctl.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
@@ -98,11 +99,13 @@ def reconcile_merged(merged: DataFrame, key: str, order: str) -> tuple[DataFrame
     micro-batch to the next.
     """
     pos = F.struct(F.col(order).alias("o"), F.col("_side").alias("s"))
-    with_prev = keyed_running(merged, [key], [order, "_side"],
-                              [Running("_prev", pos, "max")], frame="before", bucket_on=order)
+    ranges = sequence_ranges(merged, [key], order)
+    with_prev = settled(keyed_running(merged, [key], [order, "_side"], [Running("_prev", pos, "max")],
+                                      frame="before", bucket_on=order, ranges=ranges), ranges)
     change = (F.col("_prev").isNull() | (F.col("_prev.s") != F.col("_side"))).cast("int")
     runs = keyed_running(with_prev.withColumn("_chg", change), [key], [order, "_side"],
-                         [Running("_run", F.col("_chg"), "sum")], frame="rows", bucket_on=order)
+                         [Running("_run", F.col("_chg"), "sum")], frame="rows", bucket_on=order,
+                         ranges=ranges)
     item = F.struct(F.col(order).alias("o"), F.col("_ra").alias("ra"), F.col("_rb").alias("rb"))
     per_run = runs.groupBy(key, "_run").agg(
         F.count(F.lit(1)).alias("_len"), F.min(item).alias("_first"), F.max(item).alias("_last"),
@@ -110,14 +113,14 @@ def reconcile_merged(merged: DataFrame, key: str, order: str) -> tuple[DataFrame
     big = F.when(F.col("_len") >= 2, F.col("_run"))
     prev_last = F.struct(F.col("_run").alias("r"), F.col("_last").alias("x"))
     # A run's first arrival position rises with the run number and cuts the buckets.
-    per_run = per_run.withColumn("_o1", F.col("_first.o"))
+    per_run = settled(per_run.withColumn("_o1", F.col("_first.o")), ranges)
     scanned = keyed_running(per_run, [key], ["_run"], [
         Running("_big", big, "max"), Running("_pl", prev_last, "max")], frame="before",
-        bucket_on="_o1")
+        bucket_on="_o1", ranges=ranges)
     q = F.col("_run") - 1 - F.coalesce(F.col("_big"), F.lit(0))
     waiting = F.when(F.col("_run") == 1, F.lit(False)).when(
         F.col("_big").isNull(), (q % 2) == 1).otherwise((q % 2) == 0)
-    scanned = scanned.withColumn("_waiting", waiting)
+    scanned = settled(scanned.withColumn("_waiting", waiting), ranges)
     mine, theirs = F.col("_first"), F.col("_pl.x")
     order_row = F.when(F.col("_side") == 0, mine["ra"]).otherwise(theirs["ra"])
     receipt_row = F.when(F.col("_side") == 1, mine["rb"]).otherwise(theirs["rb"])

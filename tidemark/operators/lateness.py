@@ -10,9 +10,8 @@ arrived earlier, minus a fixed delay; it is shared by all keys.  A row is
 
 The largest earlier time is a global prefix maximum along the arrival order.
 It is computed with the bucketed scan of :mod:`tidemark.operators.scan`, so no
-task ever orders all rows.  Exact copies (rows equal in every column, sharing
-their arrival position) are collapsed first and expanded again at the end; the
-second and later copies see their twin as an earlier row.
+task ever orders all rows.  Of exact copies, which share their arrival position,
+the second and later ones see their twin as an earlier row.
 """
 
 from __future__ import annotations
@@ -30,15 +29,8 @@ TOO_LATE = "too_late"
 def with_watermark_before(df: DataFrame, time_col: str, order_col: str, delay: int,
                           name: str = "watermark") -> DataFrame:
     """Add ``name``: largest ``time_col`` of earlier rows by ``order_col``, minus ``delay``."""
-    cols = df.columns
-    reps = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    scanned = keyed_running(reps, [], [order_col],
-                            [Running("_m", F.col(time_col), "max")], frame="before")
-    expanded = scanned.select(*cols, "_m",
-                              F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    seen = F.when(F.col("_copy") == 1, F.col("_m")).otherwise(
-        F.greatest(F.col("_m"), F.col(time_col)))
-    return expanded.select(*cols, (seen - F.lit(delay)).alias(name))
+    scanned = keyed_running(df, [], [order_col], [Running("_m", F.col(time_col), "max")], frame="before")
+    return scanned.select(*df.columns, (F.col("_m") - F.lit(delay)).alias(name))
 
 
 def classify(df: DataFrame, time_col: str, size: int, lateness: int,
@@ -60,6 +52,11 @@ def lateness_audit(df: DataFrame, time_col: str, order_col: str, size: int, dela
                     time_col, size, lateness)
 
 
+def late_outputs(audited: DataFrame, keys: list[str], order_col: str) -> tuple[DataFrame, DataFrame]:
+    """Main and side output of one audit: window firings, and the rows too late for their window."""
+    return firings(audited, keys, order_col), audited.where(F.col("status") == TOO_LATE)
+
+
 def on_time_counts(audited: DataFrame, keys: list[str]) -> DataFrame:
     """Rows counted when each window fires at the watermark: ``keys``, window bounds, ``n``."""
     return (audited.where(F.col("status") == ON_TIME)

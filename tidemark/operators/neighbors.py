@@ -19,16 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import positions
+from tidemark.operators.scan import Ranges, positions
 
 SELF = "_self"
 NEXT = "_next"
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",
-                bucket_on: str | None = None) -> DataFrame:
+                bucket_on: str | None = None, ranges: Ranges | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... per key along ``order`` (exact ties in arbitrary order)."""
-    return positions(df, keys, order, name=name, bucket_on=bucket_on)
+    return positions(df, keys, order, name=name, bucket_on=bucket_on, ranges=ranges)
 
 
 def gather_following(df: DataFrame, keys: list[str], pos: str, depth: int,

@@ -24,12 +24,13 @@ None of them sorts a whole key in one task: see
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.neighbors import NEXT, SELF, band_pairs, gather_following, number_rows
-from tidemark.operators.scan import Running, keyed_running
+from tidemark.operators.scan import Ranges, Running, keyed_running, sequence_ranges, settled
 
 
 def flag(cond: Column) -> Column:
@@ -37,32 +38,47 @@ def flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Sequence:
-    """Rows of each key numbered along ``(time, order)``, with condition flags."""
+    """Rows of each key along ``(time, order)``, with condition flags.
 
-    df: DataFrame
+    Patterns that need no row numbers read ``rows``; ``df`` has the same rows
+    numbered as ``rn``, which takes a scan unless ``numbered`` says that they are.
+    """
+
+    rows: DataFrame
     key: str
     time: str
     order: str
+    numbered: bool = True
+
+    @cached_property
+    def ranges(self) -> Ranges:
+        return sequence_ranges(self.rows, [self.key], self.time)
+
+    @cached_property
+    def df(self) -> DataFrame:
+        return self.rows if self.numbered else self._numbered(self.rows, "rn")
+
+    def _numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        return settled(number_rows(rows, [self.key], [self.time, self.order], name, bucket_on=self.time,
+                                   ranges=self.ranges), self.ranges)
 
     @staticmethod
     def of(df: DataFrame, key: str, time: str, order: str, conds: dict[str, Column],
            keep: list[str] | None = None) -> "Sequence":
         cols = [key, time, order, *(keep or [])]
         flagged = df.select(*dict.fromkeys(cols), *[flag(c).alias(n) for n, c in conds.items()])
-        numbered = number_rows(flagged, [key], [time, order], "rn", bucket_on=time)
-        return Sequence(numbered, key, time, order)
+        return Sequence(flagged, key, time, order, numbered=False)
 
     def members(self, name: str, pos: str = "pos") -> DataFrame:
         """Rows meeting flag ``name``, numbered 1, 2, ... per key as ``pos``."""
-        rows = self.df.where(F.col(name))
-        return number_rows(rows, [self.key], [self.time, self.order], pos, bucket_on=self.time)
+        return self._numbered(self.rows.where(F.col(name)), pos)
 
 
 def single(seq: Sequence, name: str) -> DataFrame:
     """One-step pattern: ``id, seqs, first_ts, last_ts`` for every row meeting ``name``."""
-    return seq.df.where(F.col(name)).select(
+    return seq.rows.where(F.col(name)).select(
         F.col(seq.key).alias("id"), F.array(F.col(seq.order)).alias("seqs"),
         F.col(seq.time).alias("first_ts"), F.col(seq.time).alias("last_ts"))
 

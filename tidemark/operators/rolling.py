@@ -12,10 +12,10 @@ other in arbitrary order (the output multiset does not depend on it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import BUCKET, Running, keyed_buckets, keyed_running
+from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
 
 
 def rolling_sum(df: DataFrame, key: str, order: str, value: str, time: str) -> DataFrame:
@@ -106,80 +106,24 @@ def dedup_first(df: DataFrame, keys: list[str], order: str, cols: list[str]) ->
         *keys, *[F.col(f"_f.{c}").alias(c) for c in cols], F.col("_f._o").alias(order))
 
 
-def _insert_descending(best: list[int], x: int, n: int) -> None:
-    """Insert ``x`` into the descending list ``best`` and keep its ``n`` largest values."""
-    k = len(best)
-    while k > 0 and best[k - 1] < x:
-        k -= 1
-    best.insert(k, x)
-    del best[n:]
-
-
 def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
                   name: str = "top") -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, largest first.
 
-    Values are carried per ``(key, bucket)`` of the arrival order: each bucket
-    keeps its own ``n`` largest values (a window-limited sort that Spark cuts
-    before the shuffle), the buckets before it are merged into a carried list,
-    and one pandas function per ``(key, bucket)``, cogrouped with its carried
-    list, finishes the running list in order.  No task holds more than one
-    bucket of one key.
+    The largest value is a running maximum.  Each row then hands on the smaller of
+    its value and the maximum before it, and the running maximum of what is handed
+    on is the next largest value.
     """
-    data, _ = keyed_buckets(df.select(key, order, value), [key], order)
-    w = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
-    tops = (data.where(F.col(value).isNotNull())
-            .select(key, BUCKET, value, F.row_number().over(w).alias("_r"))
-            .where(F.col("_r") <= n)
-            .groupBy(key, BUCKET).agg(F.collect_list(value).alias("_top")))
-    present = data.select(key, BUCKET).distinct().join(tops, [key, BUCKET], "left")
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = present.select(key, BUCKET, F.slice(F.sort_array(F.flatten(
-        F.collect_list(F.coalesce("_top", F.array().cast("array<int>"))).over(before)), False),
-        1, n).alias("_carry"))
-    carried = carry.select(F.col(key).alias("_ck"), F.col(BUCKET).alias("_cb"),
-                           *[F.get(F.col("_carry"), i).alias(f"_c{i}") for i in range(n)])
-
-    key_type = df.schema[key].dataType.simpleString()
-    order_type = df.schema[order].dataType.simpleString()
+    ranges = sequence_ranges(df, [key], order)
+    rows = df.select(key, order, F.col(value).alias("_v"))
     slots = [f"_t{i}" for i in range(n)]
-    schema = f"{key} {key_type}, {order} {order_type}, " + ", ".join(f"{t} int" for t in slots)
-
-    def finish(pdf, carried_pdf):
-        import numpy as np
-        import pandas as pd
-
-        pdf = pdf.sort_values(order, kind="stable")
-        best = []
-        if len(carried_pdf):
-            first = carried_pdf.iloc[0]
-            best = sorted((int(first[f"_c{i}"]) for i in range(n) if pd.notna(first[f"_c{i}"])),
-                          reverse=True)
-        orders = pdf[order].to_numpy()
-        values = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
-        total = len(orders)
-        # Slot i of a row holds its i-th largest value so far, once ``filled`` exceeds i.
-        out = np.zeros((total, n), dtype="int64")
-        filled = np.zeros(total, dtype="int64")
-        i = 0
-        while i < total:
-            j = i
-            while j < total and orders[j] == orders[i]:
-                x = values[j]
-                if x == x and (len(best) < n or x > best[-1]):
-                    _insert_descending(best, int(x), n)
-                j += 1
-            out[i:j, :len(best)] = best
-            filled[i:j] = len(best)
-            i = j
-        cols = {key: pdf[key].to_numpy(), order: orders}
-        for t in range(n):
-            cols[slots[t]] = pd.arrays.IntegerArray(out[:, t].astype("int32"), filled <= t)
-        return pd.DataFrame(cols)
-
-    # A cogroup shuffles both sides on (key, bucket), so the pandas stage is
-    # spread by the size of the rows, never by the small carried table.
-    done = data.groupBy(key, BUCKET).cogroup(carried.groupBy("_ck", "_cb")) \
-        .applyInPandas(finish, schema)
-    top = F.filter(F.array(*[F.col(t) for t in slots]), lambda x: x.isNotNull())
-    return done.select(key, order, top.alias(name))
+    for i, slot in enumerate(slots):
+        v, before = F.col("_v"), F.col("_before")
+        rows = keyed_running(rows, [key], [order], [Running(slot, v, "max")], frame="range", ranges=ranges)
+        if i < n - 1:
+            rows = keyed_running(settled(rows, ranges), [key], [order], [Running("_before", v, "max")],
+                                 frame="before", ranges=ranges)
+            handed_on = F.when(v.isNotNull() & before.isNotNull(), F.least(v, before))
+            rows = settled(rows.withColumn("_v", handed_on).drop("_before"), ranges)
+    top = F.filter(F.array(*slots), lambda x: x.isNotNull())
+    return rows.select(key, order, top.alias(name))

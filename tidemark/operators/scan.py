@@ -2,18 +2,22 @@
 
 A window ``partitionBy(key).orderBy(order)`` sends every row of one key to one
 task, so a key holding a third of all rows would stall the job.  The operators
-here split each key's sequence into ordered buckets (ranges of the order
-column) and compute a running aggregate in three steps:
+here cut the sequence of each such hot key into ordered buckets (ranges of the
+order column) and compute a running aggregate in three steps:
 
-1. aggregate every (key, bucket) once (partial aggregation before the shuffle);
+1. aggregate every (hot key, bucket) once (partial aggregation before the shuffle);
 2. take the exclusive prefix of those partials over the key's earlier buckets,
-   a table with one row per (key, bucket) that is tiny next to the input;
+   a table with one row per (hot key, bucket) that is tiny next to the input;
 3. finish inside each (key, bucket) with an ordinary running window and
    combine it with the carried prefix.
 
 The largest task then holds one bucket of one key, whatever the skew.  Only
 associative aggregates (sum, count, max, min, and max/min of structs, which
 give max_by/min_by with explicit tie-breaks) qualify.
+
+Buckets follow the quantiles of the order column, so a few stray values far
+from the rest do not push all rows into one bucket.  Several scans along the
+same order share one :class:`Ranges`, found once.
 """
 
 from __future__ import annotations
@@ -24,13 +28,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import rows_per_bucket
+from tidemark.session import rows_per_bucket, stored
 
 BUCKET = "_bucket"
 
-# Largest table broadcast to every task: the carried prefixes of a sequence
-# without keys (one row per range), or the hot keys and their bucket widths.
-MAX_BROADCAST_BUCKETS = 1_000_000
+# Equal shares of a sequence between two quantiles; each is cut further by width.
+SEGMENTS = 16
+
+# Largest table of carried prefixes (one row per bucket) that is broadcast.
+MAX_BROADCAST_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,91 +68,97 @@ class Running:
         return F.least(carried, current)
 
 
-def order_buckets(df: DataFrame, order_col: str, target_rows: int | None = None,
-                  min_width: int = 1, min_buckets: int = 1) -> tuple[Column | None, int]:
-    """Bucket expression cutting ``order_col`` into ranges of about ``target_rows`` rows.
+def _bucket(order: Column, cuts: Column, pieces: Column) -> Column:
+    """Bucket number from 1, non-decreasing in ``order``: its segment, then ``pieces`` equal widths."""
+    segment = F.lit(0)
+    for i in range(1, SEGMENTS):
+        segment = segment + (order >= F.get(cuts, F.lit(i))).cast("int")
+    low, high = F.get(cuts, segment), F.get(cuts, segment + 1)
+    share = (order - low).cast("double") / (high - low + 1).cast("double")
+    piece = F.greatest(F.lit(0), F.least(pieces - 1, F.floor(share * pieces)))
+    return F.coalesce(segment * pieces + piece, F.lit(0)).cast("long") + 1
 
-    One small aggregate (min, max, count of one column) sizes the ranges.  The
-    expression is non-decreasing in ``order_col``, so rows with equal order
-    values always share a bucket.  At least ``min_buckets`` ranges are cut when
-    the column spans enough values.  Returns ``(None, 1)`` when one bucket holds
-    everything, in which case callers use a plain window.
-    """
-    if target_rows is None:
-        target_rows = rows_per_bucket(df.sparkSession)
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if not n or lo is None:
-        return None, 1
-    wanted = max(math.ceil(n / max(1, target_rows)), min_buckets)
-    if wanted <= 1:
-        return None, 1
-    width = max(min_width, (hi - lo) // wanted + 1)
-    count = (hi - lo) // width + 1
-    if count <= 1:
-        return None, 1
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    return bucket, int(count)
 
+@dataclass(frozen=True)
+class Ranges:
+    """Where the sequences of ``keys`` are cut along one order.
 
-def keyed_buckets(df: DataFrame, keys: list[str], order_col: str,
-                  target_rows: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``BUCKET``: ordered ranges of ``order_col`` that cut only hot keys.
-
-    One grouped aggregate (min, max and count per key, partially aggregated
-    before the shuffle) finds the keys holding more than ``target_rows`` rows.
-    There are at most ``rows / target_rows`` of them, so their table has a
-    proven size bound; only those keys are cut, into ranges sized by their own
-    span, and every other key keeps bucket 0.  The bucket is non-decreasing in
-    ``order_col`` within a key, so equal order values share a bucket.
-
-    Returns ``(rows with BUCKET, cut)``: ``cut`` counts the hot keys (or,
-    without keys, the ranges of the whole sequence, see
-    :func:`order_buckets`); it is 0 when nothing is cut and one bucket per key
-    is used.
+    ``buckets`` bounds the number of buckets and is 0 if nothing is cut.  With
+    keys, ``hot`` has one row per key that is cut; without, ``cuts`` and
+    ``pieces`` hold for the whole sequence.
     """
+
+    keys: list[str]
+    buckets: int
+    hot_keys: int = 0
+    hot: DataFrame | None = None
+    cuts: tuple[int, ...] = ()
+    pieces: int = 1
+
+    def bucketed(self, df: DataFrame, on: str) -> DataFrame:
+        """``df`` with ``BUCKET``: 0 for keys that are not cut, else ranges of ``on`` from 1."""
+        if not self.buckets:
+            return df.withColumn(BUCKET, F.lit(0).cast("long"))
+        if self.hot is None:
+            cuts = F.array(*[F.lit(c).cast("long") for c in self.cuts])
+            return df.withColumn(BUCKET, _bucket(F.col(on), cuts, F.lit(self.pieces)))
+        hot = F.broadcast(self.hot) if self.hot_keys <= MAX_BROADCAST_BUCKETS else self.hot
+        cond = F.lit(True)
+        for k in self.keys:
+            cond = cond & df[k].eqNullSafe(hot[f"_h_{k}"])
+        bucket = F.when(F.col("_pieces").isNotNull(), _bucket(df[on], F.col("_cuts"), F.col("_pieces")))
+        return df.join(hot, cond, "left").select(
+            *[df[c] for c in df.columns], F.coalesce(bucket, F.lit(0).cast("long")).alias(BUCKET))
+
+
+def sequence_ranges(df: DataFrame, keys: list[str], on: str, target_rows: int | None = None) -> Ranges:
+    """Find the keys with more than ``target_rows`` rows and where to cut them along ``on``.
+
+    One grouped count (combined before the shuffle) finds the hot keys: at most
+    rows / ``target_rows`` of them.  Only if there are any, a second pass takes
+    the quantiles of their order values; that small table is stored, so later
+    scans never search for hot keys again.  A sequence without keys is always cut.
+    """
+    spark = df.sparkSession
+    target = max(1, target_rows or rows_per_bucket(spark))
+    quantiles = F.percentile_approx(on, [i / SEGMENTS for i in range(SEGMENTS + 1)], 10_000)
     if not keys:
-        bucket, count = order_buckets(df, order_col,
-                                      min_buckets=df.sparkSession.sparkContext.defaultParallelism,
-                                      target_rows=target_rows)
-        if bucket is None:
-            return df.withColumn(BUCKET, F.lit(0).cast("long")), 0
-        return df.withColumn(BUCKET, bucket), count
-    if target_rows is None:
-        target_rows = rows_per_bucket(df.sparkSession)
-    target_rows = max(1, target_rows)
-    stats = df.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"),
-                                  F.count(order_col).alias("_n"))
-    pieces = F.ceil(F.col("_n") / F.lit(target_rows))
-    hot = (stats.where(F.col("_n") > target_rows)
-           .select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_lo",
-                   ((F.col("_hi") - F.col("_lo")) / pieces).cast("long").alias("_w")))
-    hot_count = hot.count()
-    if hot_count == 0:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), 0
-    if hot_count <= MAX_BROADCAST_BUCKETS:
-        hot = F.broadcast(hot)
-    cond = None
+        n, cuts = df.agg(F.count(on), quantiles).first()
+        if not n:
+            return Ranges(keys, 0)
+        pieces = math.ceil(max(n / target, spark.sparkContext.defaultParallelism) / SEGMENTS)
+        return Ranges(keys, SEGMENTS * pieces, cuts=tuple(cuts), pieces=pieces)
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target)
+           .select(*[F.col(k).alias(f"_h_{k}") for k in keys],
+                   F.ceil(F.col("_n") / F.lit(target * SEGMENTS)).cast("int").alias("_pieces")))
+    hot_keys = hot.count()
+    if not hot_keys:
+        return Ranges(keys, 0)
+    cond = F.lit(True)
     for k in keys:
-        part = df[k].eqNullSafe(hot[f"_h_{k}"])
-        cond = part if cond is None else cond & part
-    width = F.col("_w") + F.lit(1)
-    bucket = F.coalesce(F.floor((F.col(order_col) - F.col("_lo")) / width).cast("long"),
-                        F.lit(0).cast("long"))
-    out = df.join(hot, cond, "left").select(*[df[c] for c in df.columns], bucket.alias(BUCKET))
-    return out, hot_count
+        cond = cond & df[k].eqNullSafe(hot[f"_h_{k}"])
+    names = [f"_h_{k}" for k in keys]
+    small = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_BUCKETS else hot
+    hot = stored(df.select(*keys, on).join(small, cond).groupBy(*names, "_pieces").agg(quantiles.alias("_cuts")),
+                 "hot-keys")
+    return Ranges(keys, SEGMENTS * hot.agg(F.sum("_pieces")).first()[0], hot_keys, hot)
+
+
+def keyed_buckets(df: DataFrame, keys: list[str], order_col: str,
+                  target_rows: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with ``BUCKET`` (see :class:`Ranges`), and how many keys are cut."""
+    ranges = sequence_ranges(df, keys, order_col, target_rows)
+    return ranges.bucketed(df, order_col), ranges.hot_keys
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+def settled(df: DataFrame, ranges: Ranges) -> DataFrame:
+    """``df`` for the next scan along the same keys: stored if keys are cut, so it is computed once."""
+    return stored(df, "scan") if ranges.hot_keys else df
 
 
 def keyed_running(df: DataFrame, keys: list[str], order: list[str],
                   aggs: list[Running], frame: str = "range",
-                  bucket_on: str | None = None) -> DataFrame:
+                  bucket_on: str | None = None, ranges: Ranges | None = None) -> DataFrame:
     """Add running aggregates per key along ``order``.
 
     ``frame="range"`` gives every row the aggregate over all rows of its key
@@ -154,44 +166,41 @@ def keyed_running(df: DataFrame, keys: list[str], order: list[str],
     ``frame="rows"`` counts rows one by one, ties in arbitrary order;
     ``frame="before"`` covers only the rows strictly before it, one by one.
     ``bucket_on`` is the order column used to cut buckets (default: the first).
+    ``ranges`` are those of an earlier scan of the same keys along that column;
+    they also hold for any part of its rows.
     """
     bucket_on = bucket_on or order[0]
+    ranges = ranges or sequence_ranges(df, keys, bucket_on)
     w_kind = (Window.unboundedPreceding,
               -1 if frame == "before" else Window.currentRow)
-    # A sequence without keys is always cut, so that no single task scans all
-    # rows; with keys, only keys too large for one task are cut.
-    data, cut = keyed_buckets(df, keys, bucket_on)
-    if not cut:
+    if not ranges.buckets:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         w = w.rangeBetween(*w_kind) if frame == "range" else w.rowsBetween(*w_kind)
         return df.select("*", *[a.partial(w).alias(a.name) for a in aggs])
 
-    parts = data.groupBy(*keys, BUCKET).agg(
+    data = ranges.bucketed(df, bucket_on)
+    parts = data.where(F.col(BUCKET) > 0).groupBy(*keys, BUCKET).agg(
         *[a.partial().alias(f"_p_{a.name}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     carry = parts.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(BUCKET).alias("_c_bucket"),
         *[a.merge(F.col(f"_p_{a.name}"), before).alias(f"_c_{a.name}") for a in aggs])
-    if not keys and cut <= MAX_BROADCAST_BUCKETS:
-        # One row per range of the whole sequence, counted above.
+    if ranges.buckets <= MAX_BROADCAST_BUCKETS:
         carry = F.broadcast(carry)
     cond = data[BUCKET] == carry["_c_bucket"]
     for k in keys:
         cond = cond & data[k].eqNullSafe(carry[f"_c_{k}"])
-    # Every (key, bucket) has its carry row; a left join lets the optimizer drop
-    # the join when only input columns are read, e.g. for the next scan's bucket bounds.
     joined = data.join(carry, cond, "left")
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     w = w.rangeBetween(*w_kind) if frame == "range" else w.rowsBetween(*w_kind)
-    out = joined.select(
+    return joined.select(
         *[data[c] for c in df.columns],
         *[a.combine(F.col(f"_c_{a.name}"), a.partial(w)).alias(a.name) for a in aggs])
-    return out
 
 
 def positions(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",
-              bucket_on: str | None = None) -> DataFrame:
+              bucket_on: str | None = None, ranges: Ranges | None = None) -> DataFrame:
     """Number each key's rows 1, 2, ... along ``order`` (ties in arbitrary order), skew-safe."""
     return keyed_running(df, keys, order, [Running(name, F.lit(1), "count")],
-                         frame="rows", bucket_on=bucket_on)
+                         frame="rows", bucket_on=bucket_on, ranges=ranges)

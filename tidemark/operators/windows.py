@@ -27,11 +27,6 @@ def millis_to_second_time(col: str | Column) -> Column:
     return F.timestamp_seconds(F.floor(c / 1000).cast("long"))
 
 
-def with_processing_time(df: DataFrame, name: str = "pt") -> DataFrame:
-    """Add the wall-clock time of processing; it is fixed for one query or micro-batch."""
-    return df.withColumn(name, F.current_timestamp())
-
-
 def window_aggregate(df: DataFrame, keys: list[str], time: Column, size: str,
                      aggs: dict[str, Column], slide: str | None = None) -> DataFrame:
     """Aggregate per key and tumbling (or sliding, if ``slide``) window.
@@ -46,29 +41,6 @@ def window_aggregate(df: DataFrame, keys: list[str], time: Column, size: str,
                     F.col("w.end").alias("window_end"), *aggs.keys()))
 
 
-def session_sums(df: DataFrame, keys: list[str], time_seconds: str, gap_seconds: int,
-                 value: str | None) -> DataFrame:
-    """Sessions per key ended by more than ``gap_seconds`` without a row.
-
-    Rows exactly one gap apart stay together.  Bounds are ``[first, last + gap)``.
-    Returns ``keys``, ``window_start``, ``window_end``, ``n`` and, if ``value`` is
-    given, ``vc_sum`` (null when every value is null).
-    """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if value:
-        aggs.append(F.sum(value).alias("_s"))
-    per_time = df.groupBy(*keys, time_seconds).agg(*aggs)
-    sess = F.session_window(F.timestamp_seconds(time_seconds), f"{gap_seconds} seconds")
-    final = [F.sum("_n").alias("n")]
-    if value:
-        final.append(F.sum("_s").alias("vc_sum"))
-    out = per_time.groupBy(*keys, sess.alias("s")).agg(*final)
-    cols = [*keys, F.col("s.start").alias("window_start"), F.col("s.end").alias("window_end"), "n"]
-    if value:
-        cols.append("vc_sum")
-    return out.select(*cols)
-
-
 def session_starts(df: DataFrame, keys: list[str], start: str, end: str,
                    name: str = "session_start") -> DataFrame:
     """Tag each row with the start of its session, skew-safe.
@@ -79,15 +51,16 @@ def session_starts(df: DataFrame, keys: list[str], start: str, end: str,
     :mod:`tidemark.operators.scan`) replace a per-key sort, so one key's rows
     never need to fit in one task.
     """
-    from tidemark.operators.scan import Running, keyed_running
+    from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
 
-    with_prev = keyed_running(df, keys, [start, end],
-                              [Running("_prev_end", F.col(end), "max")], frame="before")
+    ranges = sequence_ranges(df, keys, start)
+    with_prev = keyed_running(df, keys, [start, end], [Running("_prev_end", F.col(end), "max")],
+                              frame="before", ranges=ranges)
     flagged = with_prev.withColumn(
         "_open", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")),
                         F.col(start)))
-    tagged = keyed_running(flagged, keys, [start, end],
-                           [Running(name, F.col("_open"), "max")], frame="rows")
+    tagged = keyed_running(settled(flagged, ranges), keys, [start, end],
+                           [Running(name, F.col("_open"), "max")], frame="rows", ranges=ranges)
     return tagged.drop("_prev_end", "_open")
 
 

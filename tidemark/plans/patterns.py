@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.patterns import (NEXT, SELF, Sequence, first_following, loops,
                                          next_rows, pairs_within, single)
-from tidemark.operators.scan import Running, keyed_running
+from tidemark.operators.scan import Running, keyed_running, settled
 from tidemark.plans.sensors import readings
 
 HIGH = 290
@@ -87,7 +87,8 @@ def pattern_until(spark: SparkSession, base_dir: str) -> DataFrame:
     seq = sensor_sequence(spark, base_dir, {"STOP": F.col("vc") == STOP_LEVEL})
     stops = keyed_running(seq.df, ["id"], ["rn"],
                           [Running("_stops", F.col("STOP").cast("int"), "sum")], frame="rows",
-                          bucket_on="ts")
+                          bucket_on="ts", ranges=seq.ranges)
+    stops = settled(stops, seq.ranges)
     marked = Sequence(stops.withColumn("M", F.col("A") & ~F.col("STOP")), "id", "ts", "seq")
     return loops(marked, "M", 2, None, within=BOUND, segment=F.col("_stops"))
 
@@ -185,7 +186,7 @@ def pattern_optional(spark: SparkSession, base_dir: str) -> DataFrame:
     s, m = F.col(SELF), F.col(NEXT)
     pair = g.where((F.size(m) >= 1) & F.get(m, 0)["nx"]["B"]).select(
         "id", F.array(s["seq"], F.get(m, 0)["seq"]).alias("loop_seqs"), F.get(m, 0)["nx"]["seq"].alias("b_seq"))
-    lone = sensor_sequence(spark, base_dir).df.where(F.col("B")).select(
+    lone = sensor_sequence(spark, base_dir).rows.where(F.col("B")).select(
         "id", F.array().cast("array<bigint>").alias("loop_seqs"), F.col("seq").alias("b_seq"))
     return pair.unionByName(lone)
 

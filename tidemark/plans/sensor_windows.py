@@ -102,29 +102,31 @@ def sensor_window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_members(windows: pd.DataFrame) -> pd.DataFrame:
     """User window function, vectorised over whole windows.
 
-    Each input row is one (sensor, window): its key, bounds and the ``seq`` of
-    every member reading.  Returns the key, bounds, member count and the member
-    positions in ascending order.
+    Each input row is one (sensor, window) with all its readings (see
+    :func:`process_windows`).  Returns the key, bounds, reading count and the
+    readings' positions in ascending order.
     """
-    seqs = [sorted(int(s) for s in members) for members in windows["members"]]
     return pd.DataFrame({"id": windows["id"], "window_start": windows["window_start"],
                          "window_end": windows["window_end"],
-                         "n": [len(m) for m in seqs], "seqs": seqs})
+                         "n": windows["seq"].map(len), "seqs": windows["seq"]})
 
 
-def process_windows(df: DataFrame, size: str, fn, schema: str) -> DataFrame:
+def process_windows(df: DataFrame, size: str, fn, schema: str,
+                    columns: tuple[str, ...] = ("seq", "ts", "vc")) -> DataFrame:
     """Hand all rows of each (sensor, window), with key and bounds, to ``fn``.
 
     Members are gathered per window on the JVM side (a partial aggregate before
     the shuffle), so ``fn`` is called once per Arrow batch of whole windows
     rather than once per window.  ``fn`` maps a pandas frame of ``id,
-    window_start, window_end, members`` to rows of ``schema``.
+    window_start, window_end`` and one array for each of ``columns`` to rows of
+    ``schema``.  The arrays hold the readings' values in the order of the first.
     """
     w = F.window(_event_time(), size)
     gathered = (df.groupBy("id", w.alias("w"))
-                .agg(F.collect_list("seq").alias("members"))
+                .agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("m"))
                 .select("id", F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"), "members"))
+                        F.col("w.end").alias("window_end"),
+                        *[F.col(f"m.{c}").alias(c) for c in columns]))
     return gathered.mapInPandas(lambda batches: (fn(b) for b in batches), schema)
 
 
@@ -281,17 +283,25 @@ def sensor_window_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
     return _on_time_windows(spark, base_dir, DELAY)
 
 
+def late_outputs(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Window firings and the readings too late for them, both from one :func:`audited` table.
+
+    Store the table first (:func:`tidemark.session.stored`) to read it twice.
+    """
+    fired, missed = lateness.late_outputs(checked, ["id"], "seq")
+    start = F.timestamp_seconds("_wstart").alias("window_start")
+    return (fired.select("id", start, F.timestamp_seconds("_wend").alias("window_end"), "n", "late"),
+            missed.select("id", "seq", "ts", "vc", start))
+
+
 def sensor_late_firings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window firings at the watermark and again for every accepted late reading."""
-    fired = lateness.firings(audited(spark, base_dir, DELAY, LATENESS), ["id"], "seq")
-    return fired.select("id", F.timestamp_seconds("_wstart").alias("window_start"),
-                        F.timestamp_seconds("_wend").alias("window_end"), "n", "late")
+    return late_outputs(audited(spark, base_dir, DELAY, LATENESS))[0]
 
 
 def sensor_late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings too late for their window, sent to a side output."""
-    out = audited(spark, base_dir, DELAY, LATENESS).where(F.col("status") == lateness.TOO_LATE)
-    return out.select("id", "seq", "ts", "vc", F.timestamp_seconds("_wstart").alias("window_start"))
+    return late_outputs(audited(spark, base_dir, DELAY, LATENESS))[1]
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -12,12 +12,13 @@ storage, and :func:`read_index` applies them the way the engine would.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sinks.storage import open_folder
+
 
 def bulk_lines(doc_id: str, version: int, source: str, index: str) -> str:
     action = {"index": {"_index": index, "_id": doc_id, "version": version,
@@ -25,7 +26,7 @@ def bulk_lines(doc_id: str, version: int, source: str, index: str) -> str:
     return json.dumps(action) + "\n" + source + "\n"
 
 
-def index_documents(docs: DataFrame, index: str, client_factory, flush_size: int = 1) -> None:
+def index_documents(docs: DataFrame, index: str, client_factory, flush_size: int = 1000) -> None:
     """Send ``doc_id, version, source`` rows as bulk requests of ``flush_size`` documents."""
 
     def run(rows):
@@ -53,10 +54,9 @@ class BulkFolder:
         self.folder = folder
 
     def bulk(self, body: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        with open(os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson"), "w",
-                  encoding="utf-8") as f:
-            f.write(body)
+        system, path = open_folder(self.folder)
+        with system.open_output_stream(f"{path}/bulk-{uuid.uuid4().hex}.ndjson") as f:
+            f.write(body.encode())
 
     def close(self) -> None:
         pass

@@ -15,12 +15,13 @@ methods.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sinks.storage import open_folder
+
 
 def latest_per_key(df: DataFrame, key: str, order: str, cols: list[str]) -> DataFrame:
     """One row per key: ``key``, ``order`` and ``value`` (JSON of ``cols``) of its latest row."""
@@ -60,11 +61,10 @@ class VersionedFileStore:
         self.folder = folder
 
     def put_if_newer(self, items) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"put-{uuid.uuid4().hex}.jsonl")
-        with open(name, "w", encoding="utf-8") as f:
+        system, path = open_folder(self.folder)
+        with system.open_output_stream(f"{path}/put-{uuid.uuid4().hex}.jsonl") as f:
             for key, version, value in items:
-                f.write(json.dumps({"key": key, "version": version, "value": value}) + "\n")
+                f.write((json.dumps({"key": key, "version": version, "value": value}) + "\n").encode())
 
     def close(self) -> None:
         pass

@@ -4,8 +4,7 @@ Each micro-batch of an update-mode query holds the current value of every key
 it changed.  ``write_batch`` stores the batch under its batch id, overwriting
 that batch only, so a batch replayed after a failure replaces its own earlier
 attempt and is never counted twice.  ``read`` returns, per key, the row of the
-latest batch: the table's current content.  ``compact`` rewrites the current
-content as one batch so the history does not grow without bound.
+latest batch: the table's current content.
 """
 
 from __future__ import annotations

@@ -10,9 +10,10 @@ fails.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
+from tidemark.sinks.storage import open_folder
+
 
 class JsonLinesWriter:
     """Writes each task's rows to one JSON-lines file in a shared folder.
@@ -25,18 +26,20 @@ class JsonLinesWriter:
     def __init__(self, folder: str):
         self.folder = folder
         self._file = None
+        self._system = None
         self._tmp = None
         self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:06d}.jsonl")
-        self._tmp = f"{self._final}.{uuid.uuid4().hex}.tmp"
-        self._file = open(self._tmp, "w", encoding="utf-8")
+        self._system, path = open_folder(self.folder)
+        name = f"part-{epoch_id:06d}-{partition_id:06d}.jsonl"
+        self._final = f"{path}/{name}"
+        self._tmp = f"{path}/_{name}.{uuid.uuid4().hex}"  # readers skip names that begin so
+        self._file = self._system.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
-        self._file.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
+        self._file.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode())
 
     def close(self, error) -> None:
         if self._file is None:
@@ -44,9 +47,9 @@ class JsonLinesWriter:
         self._file.close()
         self._file = None
         if error is None:
-            os.replace(self._tmp, self._final)
+            self._system.move(self._tmp, self._final)
         else:
-            os.remove(self._tmp)
+            self._system.delete_file(self._tmp)
 
 
 def write_partitions(df, writer_factory, epoch_id: int = 0) -> None:

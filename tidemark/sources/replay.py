@@ -1,8 +1,8 @@
 """A partitioned, replayable source over a stored log ordered by an integer position.
 
 Registered as the ``seq_range`` format.  Offsets are positions of the
-``seq`` column: a batch read splits the position range into ``partitions``
-ranges, and a stream serves ``(start, end]`` ranges between offsets.  Each
+``seq`` column: a batch read splits the positions into ranges of about
+``rowsPerRange`` rows, and a stream serves ``(start, end]`` ranges between offsets.  Each
 range is read on an executor straight from the Parquet files with a pushed
 position filter, so only the row groups that overlap it are scanned and
 nothing passes through the driver.  A stream restarted on its checkpoint
@@ -11,7 +11,7 @@ replaying a range returns the same rows.
 
 Options: ``path`` (Parquet file or folder), ``schema`` columns are taken from
 the user schema or the files, ``seq`` (position column, default ``seq``),
-``partitions`` (default 8), ``endSeq`` (optional highest position served).
+``rowsPerRange`` (default 250,000), ``endSeq`` (optional highest position served).
 """
 
 from __future__ import annotations
@@ -27,54 +27,51 @@ NAME = "seq_range"
 
 @dataclass
 class SeqRange(InputPartition):
-    """Positions ``lo < seq <= hi`` of the log."""
+    """Positions ``lo < seq <= hi`` of the log and the files that hold some of them."""
 
     lo: int
     hi: int
+    files: tuple[str, ...] = ()
 
 
-def _bounds(path: str, seq: str) -> tuple[int | None, int | None]:
-    """Smallest and largest position, from the Parquet footers' statistics."""
+def _log_files(path: str, seq: str) -> list[tuple[str, int, int, int]]:
+    """File, smallest and largest position and rows, from the Parquet footers' statistics."""
     import pyarrow.dataset as pads
 
-    lo = hi = None
+    found = []
     for fragment in pads.dataset(path, format="parquet").get_fragments():
         meta = fragment.metadata
         idx = meta.schema.to_arrow_schema().get_field_index(seq)
-        for g in range(meta.num_row_groups):
-            stats = meta.row_group(g).column(idx).statistics
-            if stats is None or not stats.has_min_max:
-                import pyarrow.compute as pc
-
-                col = fragment.to_table(columns=[seq]).column(seq)
-                mm = pc.min_max(col).as_py()
-                gmin, gmax = mm["min"], mm["max"]
-            else:
-                gmin, gmax = stats.min, stats.max
-            if gmin is None:
-                continue
-            lo = gmin if lo is None else min(lo, gmin)
-            hi = gmax if hi is None else max(hi, gmax)
-    return lo, hi
-
-
-def _read_range(path: str, seq: str, columns: list[str], part: SeqRange):
+        stats = [meta.row_group(g).column(idx).statistics for g in range(meta.num_row_groups)]
+        if any(s is None or (not s.has_min_max and s.null_count != s.num_values + s.null_count) for s in stats):
+            raise ValueError(f"{fragment.path} has no statistics for column {seq}")
+        stats = [s for s in stats if s.has_min_max]
+        if stats:
+            found.append((fragment.path, min(s.min for s in stats), max(s.max for s in stats), meta.num_rows))
+    return found
+
+
+def _read_range(seq: str, columns: list[str], part: SeqRange):
     import pyarrow.compute as pc
     import pyarrow.dataset as pads
 
-    data = pads.dataset(path, format="parquet")
+    if not part.files:
+        return
+    data = pads.dataset(list(part.files), format="parquet")
     flt = (pc.field(seq) > part.lo) & (pc.field(seq) <= part.hi)
     for batch in data.to_batches(columns=columns, filter=flt):
         if batch.num_rows:
             yield batch
 
 
-def _split(lo: int, hi: int, n: int) -> list[SeqRange]:
-    """``(lo, hi]`` cut into at most ``n`` contiguous ranges."""
-    if hi <= lo:
+def _split(files: list[tuple[str, int, int, int]], lo: int, hi: int, rows: int) -> list[SeqRange]:
+    """``(lo, hi]`` cut into contiguous ranges of about ``rows`` rows."""
+    files = [f for f in files if f[1] <= hi and f[2] > lo]
+    if hi <= lo or not files:
         return []
-    width = max(1, -(-(hi - lo) // n))
-    return [SeqRange(a, min(a + width, hi)) for a in range(lo, hi, width)]
+    width = max(1, -(-(hi - lo) // -(-sum(f[3] for f in files) // rows)))
+    return [SeqRange(a, b, tuple(f[0] for f in files if f[1] <= b and f[2] > a))
+            for a, b in ((a, min(a + width, hi)) for a in range(lo, hi, width))]
 
 
 class SeqRangeSource(DataSource):
@@ -100,7 +97,7 @@ class _Base:
     def __init__(self, options, schema: StructType):
         self.path = options["path"]
         self.seq = options.get("seq", "seq")
-        self.n = int(options.get("partitions", "8"))
+        self.rows = int(options.get("rowsPerRange", "250000"))
         self.end = int(options["endSeq"]) if "endSeq" in options else None
         self.columns = [f.name for f in schema.fields]
 
@@ -108,30 +105,30 @@ class _Base:
         return hi if self.end is None else min(hi, self.end)
 
     def read(self, partition: SeqRange):
-        yield from _read_range(self.path, self.seq, self.columns, partition)
+        yield from _read_range(self.seq, self.columns, partition)
 
 
 class _BatchReader(_Base, DataSourceReader):
     def partitions(self):
-        lo, hi = _bounds(self.path, self.seq)
-        if lo is None:
+        files = _log_files(self.path, self.seq)
+        if not files:
             return [SeqRange(0, 0)]
-        return _split(lo - 1, self._last(hi), self.n) or [SeqRange(0, 0)]
+        lo, hi = min(f[1] for f in files), max(f[2] for f in files)
+        return _split(files, lo - 1, self._last(hi), self.rows) or [SeqRange(0, 0)]
 
 
 class _StreamReader(_Base, DataSourceStreamReader):
     def initialOffset(self) -> dict:
-        lo, _ = _bounds(self.path, self.seq)
-        return {"seq": (lo - 1) if lo is not None else 0}
+        return {"seq": min((f[1] - 1 for f in _log_files(self.path, self.seq)), default=0)}
 
     def latestOffset(self) -> dict:
-        lo, hi = _bounds(self.path, self.seq)
-        if hi is None:
+        files = _log_files(self.path, self.seq)
+        if not files:
             return {"seq": 0}
-        return {"seq": max(lo - 1, self._last(hi))}
+        return {"seq": max(min(f[1] for f in files) - 1, self._last(max(f[2] for f in files)))}
 
     def partitions(self, start: dict, end: dict):
-        return _split(int(start["seq"]), int(end["seq"]), self.n)
+        return _split(_log_files(self.path, self.seq), int(start["seq"]), int(end["seq"]), self.rows)
 
     def commit(self, end: dict) -> None:
         pass

@@ -16,21 +16,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.session import configure, scratch_path
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 def new_checkpoint(df: DataFrame, name: str) -> str:
     """A fresh checkpoint folder for one query under the shared folder."""
     return scratch_path(df.sparkSession, f"{name}-checkpoint")
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str,
-                  timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Run ``writer`` on everything available now, wait for it to stop and re-raise failures."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def _finished(query: StreamingQuery, timeout_s: int | None) -> StreamingQuery:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if query.exception() is not None:
@@ -38,18 +33,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str,
     return query
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
+    """Run ``writer`` on everything available now, wait for it to stop and re-raise failures.
+
+    It runs as long as the input needs, unless ``timeout_s`` is given.
+    """
+    return _finished(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), timeout_s)
+
+
 def run_available_into(writer: DataStreamWriter, table: str, checkpoint: str,
-                       timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+                       timeout_s: int | None = None) -> StreamingQuery:
     """Like :func:`run_available`, appending to the catalog table ``table``."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).toTable(table))
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    return _finished(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table), timeout_s)
 
 
 def each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None],
