@@ -111,6 +111,8 @@ def loops(seq: Sequence, name: str, min_len: int, max_len: int | None = None,
     ``segment`` is an expression over the member rows; a run never spans two
     segment values.
     """
+    if segment is not None:  # it may read the row numbers
+        seq = Sequence(seq.df, seq.key, seq.time, seq.order)
     members = seq.members(name)
     members = members.withColumn("_seg", segment if segment is not None else F.lit(0))
     key, time, order = seq.key, seq.time, seq.order
