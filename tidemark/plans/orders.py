@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import reconcile
+from tidemark.operators.joins import bag_union, reconcile
 from tidemark.operators.patterns import NEXT, SELF, Sequence, loops, next_rows
+from tidemark.operators.scan import Running, keyed_running
 from tidemark.sources.tables import read_table
 
 PAY_WINDOW = 900
@@ -124,6 +125,57 @@ def login_fail_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     return login_failures(read_table(spark, base_dir, "login_log"))
 
 
+def break_in_candidates(logins: DataFrame, within: int = LOGIN_WINDOW) -> DataFrame:
+    """The first success after each run of failed logins, if two neighbouring failures are close.
+
+    The failures of a run and the row that ends it share the number of other rows
+    before them, so one scan and one hash aggregation find every run, however long.
+    Delivered copies of an event count once.
+    """
+    fail = F.col("event_type") == "fail"
+    rows = logins.dropDuplicates(["seq"]).withColumn("_fail", fail)
+    before = F.struct(F.col("event_time").alias("t"), F.col("seq").alias("s"), F.col("_fail").alias("f"))
+    rows = keyed_running(rows, ["user_id"], ["event_time", "seq"], [
+        Running("_run", (~F.col("_fail")).cast("long"), "sum"), Running("_prev", before, "max")], frame="before")
+    close = F.col("_fail") & F.col("_prev.f") & (F.col("event_time") - F.col("_prev.t") < within)
+    runs = rows.groupBy("user_id", F.coalesce("_run", F.lit(0)).alias("_run")).agg(
+        F.count_if("_fail").alias("fails"), F.bool_or(close).alias("_close"),
+        F.min(F.when(F.col("_fail"), F.col("event_time"))).alias("first_fail_time"),
+        F.max(F.when(F.col("_fail"), F.col("event_time"))).alias("last_fail_time"),
+        F.max(F.when(F.col("event_type") == "success", F.struct("seq", "event_time", "ip"))).alias("_s"))
+    return runs.where(F.col("_close") & F.col("_s").isNotNull()).select(
+        "user_id", "_s.seq", "_s.event_time", "_s.ip", "fails", "first_fail_time", "last_fail_time")
+
+
+def login_after_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful logins right after a burst of failures, to review for broken-into accounts."""
+    return break_in_candidates(read_table(spark, base_dir, "login_log"))
+
+
+def open_items(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments without a receipt and receipts without a payment, each event once.
+
+    A missing or empty transaction id matches nothing; such rows skip the joins,
+    where they would all share one key.
+    """
+    payments = orders.where(F.col("event_type") == "pay").select(
+        F.lit("payment").alias("side"), "seq", "tx_id", "order_id",
+        F.lit(None).cast("string").alias("pay_channel"), "event_time")
+    received = receipts.select(F.lit("receipt").alias("side"), "seq", "tx_id",
+                               F.lit(None).cast("long").alias("order_id"), "pay_channel", "event_time")
+    named = F.coalesce(F.col("tx_id") != "", F.lit(False))
+    left, right = payments.where(named), received.where(named)
+    found = [left.join(right.select("tx_id"), "tx_id", "left_anti"),
+             right.join(left.select("tx_id"), "tx_id", "left_anti"),
+             payments.where(~named), received.where(~named)]
+    return bag_union(found).dropDuplicates(["side", "seq"]).select(*payments.columns)
+
+
+def payment_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The open items of payment reconciliation."""
+    return open_items(orders_log(spark, base_dir), receipts_log(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over views named like the
 # tables; the tests compare each job with its statement.
@@ -164,3 +216,27 @@ lists AS (
 SELECT user_id, list_slice(l_seq, 1, k) AS seqs, l_ts[1] AS first_time, l_ts[k] AS last_time,
        CAST(k AS INTEGER) AS n
 FROM lists, LATERAL (SELECT unnest(generate_series(2, len(l_seq))) AS k) g"""
+
+LOGIN_AFTER_FAILURES_SQL = """
+WITH e AS (SELECT DISTINCT user_id, seq, event_time, ip, event_type FROM login_log),
+o AS (
+  SELECT *, row_number() OVER w AS rn, lag(event_time) OVER w AS prev_time
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time, seq)),
+s AS (
+  SELECT *, coalesce((SELECT max(b.rn) FROM o b WHERE b.user_id = o.user_id AND b.rn < o.rn
+                      AND b.event_type <> 'fail'), 0) AS last_other
+  FROM o WHERE event_type = 'success')
+SELECT s.user_id, s.seq, s.event_time, s.ip, count(*) AS fails,
+       min(f.event_time) AS first_fail_time, max(f.event_time) AS last_fail_time
+FROM s JOIN o f ON f.user_id = s.user_id AND f.rn > s.last_other AND f.rn < s.rn
+GROUP BY s.user_id, s.seq, s.event_time, s.ip, s.last_other
+HAVING bool_or(f.rn > s.last_other + 1 AND f.event_time - f.prev_time < 2)"""
+
+PAYMENT_EXCEPTIONS_SQL = """
+SELECT DISTINCT 'payment' AS side, seq, tx_id, order_id, NULL::VARCHAR AS pay_channel, event_time
+FROM order_log WHERE event_type = 'pay' AND (coalesce(tx_id, '') = '' OR NOT EXISTS (
+  SELECT 1 FROM receipt_log r WHERE r.tx_id = order_log.tx_id))
+UNION ALL
+SELECT DISTINCT 'receipt', seq, tx_id, NULL::BIGINT, pay_channel, event_time
+FROM receipt_log WHERE coalesce(tx_id, '') = '' OR NOT EXISTS (
+  SELECT 1 FROM order_log o WHERE o.tx_id = receipt_log.tx_id AND o.event_type = 'pay')"""

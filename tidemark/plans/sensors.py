@@ -7,12 +7,15 @@ so case and trailing spaces matter; exact copies share ``seq``.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.udfs import MEAN, char_length, register_functions
 from tidemark.operators import alerts, rolling
 from tidemark.operators.joins import latest_control
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 # The sensor one job selects by exact id.
@@ -64,8 +67,6 @@ def write_routes(routed: DataFrame, folder: str) -> dict[str, str]:
 
 def sensor_level_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading routed to exactly one of two outputs by water level, written separately."""
-    from tidemark.session import scratch_path
-
     paths = write_routes(level_routes(readings(spark, base_dir)), scratch_path(spark, "level-split"))
     return spark.read.parquet(paths["main"]).unionByName(spark.read.parquet(paths["side"]))
 
@@ -223,6 +224,30 @@ def sensor_proc_timer(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.processing_timers(readings(spark, base_dir), "id", "arrival_time", 5)
 
 
+# ---------------------------------------------------------------- curated readings
+
+def one_spelling(name: str = "id") -> F.Column:
+    """An id without spaces at its ends and with A-Z in lower case; nothing else changes."""
+    return F.translate(F.trim(F.col(name)), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def curated(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Main output: one row per reading, repeated messages merged.  Side output: rows without a level."""
+    found = (df.where(F.col("vc").isNotNull())
+             .groupBy(one_spelling().alias("id"), "ts", "vc")
+             .agg(F.min(F.struct("seq", "arrival_time")).alias("_first"), F.count(F.lit(1)).alias("deliveries")))
+    return found.select("id", "ts", "vc", F.col("_first.seq").alias("first_seq"),
+                        F.col("_first.arrival_time").alias("first_arrival"),
+                        "deliveries"), df.where(F.col("vc").isNull())
+
+
+def sensor_readings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated readings; rows without a level are stored apart in the shared folder."""
+    found, unreadable = curated(readings(spark, base_dir))
+    unreadable.write.parquet(scratch_path(spark, "unreadable-levels"))
+    return found
+
+
 # ---------------------------------------------------------------- SQL and functions
 
 VIEW_QUERY = "SELECT id, ts, vc, seq FROM sensor_readings"
@@ -379,3 +404,8 @@ FROM p, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS i) g"""
 
 ID_SPLIT_LEFT_LATERAL_SQL = ID_SPLIT_LATERAL_SQL + """
 UNION ALL SELECT id, seq, NULL, NULL FROM p WHERE len(parts) = 0"""
+
+READINGS_CLEAN_SQL = """
+SELECT translate(trim(id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS id, ts, vc,
+       min(seq) AS first_seq, arg_min(arrival_time, seq) AS first_arrival, count(*) AS deliveries
+FROM sensor_readings WHERE vc IS NOT NULL GROUP BY 1, 2, 3"""
