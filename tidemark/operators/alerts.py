@@ -31,6 +31,12 @@ def rising_alerts(df: DataFrame, key: str, order: str, value: str, time: str,
     are skipped.  A reading exactly at a deadline comes after the firing.
     Timers still armed at the end of input fire.
     """
+    return rising_timers(df, key, order, value, time, delay_seconds).drop("armed")
+
+
+def rising_timers(df: DataFrame, key: str, order: str, value: str, time: str,
+                  delay_seconds: int) -> DataFrame:
+    """:func:`rising_alerts` with ``armed``: no later reading has fired or cancelled the timer yet."""
     delay = delay_seconds * 1_000_000
     rows = df.where(F.col(value).isNotNull()).select(
         key, order, value, F.unix_micros(F.col(time)).alias("_us"))
@@ -54,23 +60,23 @@ def rising_alerts(df: DataFrame, key: str, order: str, value: str, time: str,
             .where(F.size("_times") > 0))
 
     zero = F.struct(F.lit(None).cast("long").alias("deadline"), F.lit(None).cast("long").alias("arm"),
-                    F.array().cast("array<struct<arm:bigint,fire:bigint>>").alias("out"))
+                    F.array().cast("array<struct<arm:bigint,fire:bigint,armed:boolean>>").alias("out"))
 
     def step(acc, x):
         fired = F.when(acc["deadline"].isNull(), acc["out"]).otherwise(F.array_append(
-            acc["out"], F.struct(acc["arm"].alias("arm"), acc["deadline"].alias("fire"))))
+            acc["out"], F.struct(acc["arm"].alias("arm"), acc["deadline"].alias("fire"), F.lit(False).alias("armed"))))
         armed = F.struct((x["us"] + F.lit(delay)).alias("deadline"), x["o"].alias("arm"),
                          fired.alias("out"))
         return F.when(acc["deadline"].isNull() | (x["us"] >= acc["deadline"]), armed).otherwise(acc)
 
     def finish(acc):
-        last = F.struct(acc["arm"].alias("arm"), acc["deadline"].alias("fire"))
+        last = F.struct(acc["arm"].alias("arm"), acc["deadline"].alias("fire"), F.col("_stop").isNull().alias("armed"))
         fires = F.col("_stop").isNull() | (F.col("_stop") >= acc["deadline"])
         return F.when(fires, F.array_append(acc["out"], last)).otherwise(acc["out"])
 
     fired = runs.select(key, F.explode(F.aggregate("_times", zero, step, finish)).alias("_f"))
     return fired.select(key, F.col("_f.arm").alias("arm_seq"),
-                        F.timestamp_micros(F.col("_f.fire")).alias("fire_time"))
+                        F.timestamp_micros(F.col("_f.fire")).alias("fire_time"), F.col("_f.armed").alias("armed"))
 
 
 def event_timers(df: DataFrame, key: str, time_seconds: str, delay_seconds: int) -> DataFrame:

@@ -107,23 +107,27 @@ def dedup_first(df: DataFrame, keys: list[str], order: str, cols: list[str]) ->
 
 
 def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
-                  name: str = "top") -> DataFrame:
+                  name: str = "top", then: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, largest first.
 
+    Rows of equal ``order`` see each other, unless the columns ``then`` order them.
+    The columns ``keep`` are passed through.
+
     The largest value is a running maximum.  Each row then hands on the smaller of
     its value and the maximum before it, and the running maximum of what is handed
     on is the next largest value.
     """
     ranges = sequence_ranges(df, [key], order)
-    rows = df.select(key, order, F.col(value).alias("_v"))
+    orders, keep = [order, *(then or [])], keep or []
+    rows = df.select(key, *dict.fromkeys([*orders, *keep]), F.col(value).alias("_v"))
     slots = [f"_t{i}" for i in range(n)]
     for i, slot in enumerate(slots):
         v, before = F.col("_v"), F.col("_before")
-        rows = keyed_running(rows, [key], [order], [Running(slot, v, "max")], frame="range", ranges=ranges)
+        rows = keyed_running(rows, [key], orders, [Running(slot, v, "max")], frame="range", ranges=ranges)
         if i < n - 1:
-            rows = keyed_running(settled(rows, ranges), [key], [order], [Running("_before", v, "max")],
+            rows = keyed_running(settled(rows, ranges), [key], orders, [Running("_before", v, "max")],
                                  frame="before", ranges=ranges)
             handed_on = F.when(v.isNotNull() & before.isNotNull(), F.least(v, before))
             rows = settled(rows.withColumn("_v", handed_on).drop("_before"), ranges)
     top = F.filter(F.array(*slots), lambda x: x.isNotNull())
-    return rows.select(key, order, top.alias(name))
+    return rows.select(key, order, *keep, top.alias(name))

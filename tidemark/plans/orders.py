@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import bag_union, reconcile
 from tidemark.operators.patterns import NEXT, SELF, Sequence, loops, next_rows
 from tidemark.operators.scan import Running, keyed_running
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
+from tidemark.streaming.revised import RevisedResults
+from tidemark.streaming.runner import each_batch, replayed, two_runs
 
 PAY_WINDOW = 900
 LOGIN_WINDOW = 2
@@ -176,6 +179,44 @@ def payment_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return open_items(orders_log(spark, base_dir), receipts_log(spark, base_dir))
 
 
+# ---------------------------------------------------------------- live forms
+
+def order_outcomes(orders: DataFrame) -> DataFrame:
+    """Paid and timed-out orders in one table."""
+    paid, late = paid_and_timeouts(orders)
+    return paid.select("order_id", "create_seq", "create_time", F.lit("paid").alias("outcome"), "pay_seq",
+                       F.col("pay_time").alias("end_time")).unionByName(
+        late.select("order_id", "create_seq", "create_time", F.lit("timeout").alias("outcome"),
+                    F.lit(None).cast("long").alias("pay_seq"), F.col("timeout_time").alias("end_time")))
+
+
+def _revised_stream(spark: SparkSession, base_dir: str, log: str, results: RevisedResults) -> DataFrame:
+    """Run ``results`` over a log served as a stream, stopped halfway and resumed."""
+    def build(end_seq: int | None):
+        return each_batch(replayed(spark, base_dir, log, "seq", end_seq), results.write_batch, "append")
+
+    build.log = (log, "seq")
+    two_runs(spark, base_dir, build, log)
+    return results.read(spark)
+
+
+def order_pay_outcomes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders streamed to their outcome; a late event corrects the outcomes it affects.
+
+    The table is stored by outcome: paid orders are the main output, timeouts the side output.
+    """
+    results = RevisedResults(scratch_path(spark, "order-outcomes"), "order_id", "event_time", PAY_WINDOW,
+                             order_outcomes, anchor="create_time", outputs=["outcome"])
+    return _revised_stream(spark, base_dir, "order_log", results)
+
+
+def login_fail_detect_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of failed logins found on a stream; a late event adds or withdraws bursts."""
+    results = RevisedResults(scratch_path(spark, "login-bursts"), "user_id", "event_time", LOGIN_WINDOW,
+                             login_failures, anchor="first_time")
+    return _revised_stream(spark, base_dir, "login_log", results)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return, over views named like the
 # tables; the tests compare each job with its statement.
@@ -202,6 +243,11 @@ PAY_TIMEOUT_SQL = _ORDER_NEXT + """
 SELECT order_id, seq AS create_seq, event_time AS create_time, event_time + 900 AS timeout_time
 FROM n WHERE event_type = 'create' AND (NOT has_next OR n_time >= event_time + 900)"""
 
+PAY_OUTCOMES_SQL = f"""
+SELECT order_id, create_seq, create_time, 'paid' AS outcome, pay_seq, pay_time AS end_time FROM ({PAY_MATCH_SQL})
+UNION ALL
+SELECT order_id, create_seq, create_time, 'timeout', NULL, timeout_time FROM ({PAY_TIMEOUT_SQL})"""
+
 LOGIN_FAIL_SQL = """
 WITH o AS (
   SELECT user_id, seq, event_time AS ts, event_type = 'fail' AS f,

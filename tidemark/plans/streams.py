@@ -17,8 +17,10 @@ from tidemark.plans.words import count_words
 from tidemark.session import configure, scratch_path
 from tidemark.sinks.upsert import UpsertTable
 from tidemark.sources import topics
+from tidemark.sources.files import stream_lines
 from tidemark.sources.tables import SCHEMAS, file_stream, table_path
-from tidemark.streaming.runner import each_batch, new_checkpoint, run_available, to_files
+from tidemark.streaming.runner import (each_batch, new_checkpoint, replayed, run_available, to_files,
+                                       two_runs)
 
 
 def stream_log(spark: SparkSession, path: str, name: str,
@@ -49,6 +51,15 @@ def word_count_auto_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_stream(count_words(lines), ["word"], "word-count").read(spark)
 
 
+def count_arriving_words(spark: SparkSession, folder: str, checkpoint: str, table: UpsertTable) -> UpsertTable:
+    """Count the words of the files that have arrived in ``folder`` since the last call.
+
+    The checkpoint remembers which files are counted, so each counts exactly once.
+    """
+    return upsert_stream(count_words(stream_lines(spark, folder), "value"), ["word"], "folder-words",
+                         checkpoint, table)
+
+
 # ---------------------------------------------------------------- keyed counts with restart
 
 def counts_per_sensor(df: DataFrame) -> DataFrame:
@@ -237,39 +248,6 @@ def sensor_topic_window_sums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-row updates from a stream
 
-def _replayed(spark: SparkSession, base_dir: str, name: str, seq: str, end_seq: int | None) -> DataFrame:
-    from tidemark.sources import replay
-
-    configure(spark)
-    replay.register(spark)
-    reader = spark.readStream.format(replay.NAME).option("path", table_path(base_dir, name)) \
-        .option("seq", seq).schema(SCHEMAS[name])
-    if end_seq is not None:
-        reader = reader.option("endSeq", end_seq)
-    return reader.load()
-
-
-def _halfway(spark: SparkSession, base_dir: str, name: str, seq: str) -> int:
-    from tidemark.sources.tables import read_table
-
-    lo, hi = read_table(spark, base_dir, name).agg(F.min(seq), F.max(seq)).first()
-    return (lo + hi) // 2 if lo is not None else 0
-
-
-def _two_runs(spark, base_dir, build, name: str) -> str:
-    """Run a per-batch job on the first half of a log, stop, and resume it on the rest.
-
-    ``build(end_seq)`` returns the stream writer of one run; both runs share
-    one checkpoint, so the second resumes after the first one's last batch.
-    """
-    from tidemark.streaming.runner import run_available
-
-    checkpoint = scratch_path(spark, f"{name}-checkpoint")
-    for end in (_halfway(spark, base_dir, *build.log), None):
-        run_available(build(end), checkpoint)
-    return checkpoint
-
-
 def rolling_sum_step(out: str, state_path: str):
     """``foreachBatch`` body: running level sums of one batch, continued from the state before it."""
     from tidemark.operators.scan import Running, keyed_running
@@ -315,10 +293,10 @@ def sensor_rolling_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     step = rolling_sum_step(out, scratch_path(spark, "rolling-sum-state"))
 
     def build(end_seq):
-        return each_batch(_replayed(spark, base_dir, "sensor_readings", "seq", end_seq), step, "append")
+        return each_batch(replayed(spark, base_dir, "sensor_readings", "seq", end_seq), step, "append")
 
     build.log = ("sensor_readings", "seq")
-    _two_runs(spark, base_dir, build, "rolling-sum")
+    two_runs(spark, base_dir, build, "rolling-sum")
     return spark.read.parquet(out).select("id", "seq", "first_ts", "vc_sum")
 
 
@@ -356,10 +334,10 @@ def word_count_rolling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     step = rolling_word_count_step(out, scratch_path(spark, "rolling-words-state"))
 
     def build(end_seq):
-        return each_batch(_replayed(spark, base_dir, "text_lines", "line_id", end_seq), step, "append")
+        return each_batch(replayed(spark, base_dir, "text_lines", "line_id", end_seq), step, "append")
 
     build.log = ("text_lines", "line_id")
-    _two_runs(spark, base_dir, build, "rolling-words")
+    two_runs(spark, base_dir, build, "rolling-words")
     return spark.read.parquet(out).select("line_id", "pos", "word", "n")
 
 
@@ -400,12 +378,12 @@ def order_receipt_reconcile_stream(spark: SparkSession, base_dir: str) -> DataFr
     step = reconcile_step(out, scratch_path(spark, "reconcile-state"))
 
     def build(end_seq):
-        o = payment_rows(_replayed(spark, base_dir, "order_log", "seq", end_seq))
-        r = receipt_rows(_replayed(spark, base_dir, "receipt_log", "seq", end_seq))
+        o = payment_rows(replayed(spark, base_dir, "order_log", "seq", end_seq))
+        r = receipt_rows(replayed(spark, base_dir, "receipt_log", "seq", end_seq))
         return each_batch(merge_sides(o, r, "tx_id", "seq"), step, "append")
 
     build.log = ("order_log", "seq")
-    _two_runs(spark, base_dir, build, "reconcile")
+    two_runs(spark, base_dir, build, "reconcile")
     return spark.read.parquet(out).drop("_batch")
 
 

@@ -13,9 +13,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the files that arrive in ``folder``, as an unbounded stream (``value``)."""
+    """Lines of the files that arrive in ``folder`` and below, as an unbounded stream (``value``).
+
+    Only a line feed ends a line; a carriage return belongs to it.
+    """
     configure(spark)
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder)

@@ -15,9 +15,12 @@ The source must deliver arrivals in order across batches, as the
 from __future__ import annotations
 
 import os
+from typing import Callable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sinks.storage import open_folder
 from tidemark.sinks.upsert import BATCH
 
 
@@ -39,6 +42,34 @@ class BatchState:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.version(batch_id))
 
+    def latest(self, spark: SparkSession, schema) -> DataFrame:
+        """State left by the last batch; empty if none ran."""
+        system, path = open_folder(self.path)
+        ids = [int(f.base_name.partition("=")[2]) for f in system.get_file_info(fs.FileSelector(path))
+               if f.base_name.startswith(f"{BATCH}=")]
+        return self.before(spark, max(ids) + 1, schema) if ids else spark.createDataFrame([], schema)
+
 
 def batch_output(path: str, batch_id: int) -> str:
     return os.path.join(path.rstrip("/"), f"{BATCH}={batch_id}")
+
+
+def continued(step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], state: BatchState,
+              schema: str, out: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body of a job with carried state.
+
+    ``step`` takes a batch and the state before it (empty at first) and returns the
+    batch's results, appended under ``out``, and the state after it.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = state.before(spark, batch_id, schema)
+        rows = batch.persist()
+        try:
+            found, after = step(rows, spark.createDataFrame([], schema) if before is None else before)
+            found.write.mode("overwrite").parquet(batch_output(out, batch_id))
+            state.write(after, batch_id)
+        finally:
+            rows.unpersist()
+
+    return run

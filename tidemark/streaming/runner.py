@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.session import configure, scratch_path
+from tidemark.sources import replay
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
 
 
 def new_checkpoint(df: DataFrame, name: str) -> str:
@@ -67,3 +70,32 @@ def to_files(stream: DataFrame, path: str, fmt: str = "parquet",
     for k, v in options.items():
         w = w.option(k, v)
     return w
+
+
+def replayed(spark: SparkSession, base_dir: str, name: str, seq: str, end_seq: int | None) -> DataFrame:
+    """A stored log served as a stream in arrival order, up to position ``end_seq`` if given."""
+    configure(spark)
+    replay.register(spark)
+    reader = spark.readStream.format(replay.NAME).option("path", table_path(base_dir, name)) \
+        .option("seq", seq).schema(SCHEMAS[name])
+    if end_seq is not None:
+        reader = reader.option("endSeq", end_seq)
+    return reader.load()
+
+
+def halfway(spark: SparkSession, base_dir: str, name: str, seq: str) -> int:
+    """The position in the middle of a log."""
+    lo, hi = read_table(spark, base_dir, name).agg(F.min(seq), F.max(seq)).first()
+    return (lo + hi) // 2 if lo is not None else 0
+
+
+def two_runs(spark, base_dir, build, name: str) -> str:
+    """Run a per-batch job on the first half of a log, stop, and resume it on the rest.
+
+    ``build(end_seq)`` returns the stream writer of one run; both runs share
+    one checkpoint, so the second resumes after the first one's last batch.
+    """
+    checkpoint = scratch_path(spark, f"{name}-checkpoint")
+    for end in (halfway(spark, base_dir, *build.log), None):
+        run_available(build(end), checkpoint)
+    return checkpoint
