@@ -73,3 +73,16 @@ def test_rising_alert_is_the_same_however_batches_are_cut(spark, cuts):
     fired += [r["arm_seq"] for r in state.where("arm_seq IS NOT NULL").collect()]
     # The first reading's timer fires at 5 s, just before the third reading arms the next.
     assert sorted(fired) == [1, 3]
+
+
+def test_partial_results_count_late_rows_and_repeated_batches_once(spark, tmp_path):
+    from tidemark.plans.streams import add_windows, tumbling_stream_counts
+    from tidemark.sinks.partials import PartialResults
+
+    schema = "id string, ts long, vc int"
+    parts = PartialResults(str(tmp_path), tumbling_stream_counts, add_windows)
+    parts.write_batch(spark.createDataFrame([("a", 1, 5), ("a", 50, 1)], schema), 0)
+    for _ in range(2):
+        parts.write_batch(spark.createDataFrame([("a", 2, 7), ("a", 3, None)], schema), 1)
+    got = {(r["n"], r["vc_sum"]) for r in parts.read(spark).collect()}
+    assert got == {(3, 12), (1, 1)}

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.alerts import event_timers
 from tidemark.plans.connectors import CSV_TOPIC, bus_dump
 from tidemark.plans.sensors import group_sum, level_routes, readings, select_sensor
 from tidemark.plans.traffic import count_by, is_page_view, page_view_total
 from tidemark.plans.words import count_words
 from tidemark.session import configure, scratch_path
+from tidemark.sinks.partials import PartialResults
 from tidemark.sinks.upsert import UpsertTable
 from tidemark.sources import topics
 from tidemark.sources.files import stream_lines
@@ -164,36 +166,38 @@ def tumbling_stream_counts(readings_df: DataFrame, delay: str | None = None,
                     F.col("w.end").alias("window_end"), "n", "vc_sum"))
 
 
-def sensor_window_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """sensor_window_tumbling from readings read as a stream; every reading counts."""
+def add_windows(parts: DataFrame) -> DataFrame:
+    """Counts and sums of the same window added up."""
+    return parts.groupBy("id", "window_start", "window_end").agg(F.sum("n").alias("n"), F.sum("vc_sum").alias("vc_sum"))
+
+
+def _combined(spark: SparkSession, base_dir: str, name: str, partial, combine) -> DataFrame:
+    """``partial`` of every micro-batch of readings, combined; no state is kept between batches."""
     stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
-    table = upsert_stream(tumbling_stream_counts(stream), ["id", "window_start"],
-                          "sensor-window-tumbling")
-    return table.read(spark).select("id", "window_start", "window_end", "n", "vc_sum")
+    parts = PartialResults(scratch_path(spark, name), partial, combine)
+    run_available(each_batch(stream, parts.write_batch, "append"), new_checkpoint(stream, name))
+    return parts.read(spark)
+
+
+def sensor_window_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """sensor_window_tumbling from readings read as a stream; every reading counts, however late."""
+    return _combined(spark, base_dir, "sensor-window-tumbling", tumbling_stream_counts, add_windows)
 
 
 def sensor_window_sliding_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """sensor_window_sliding (6-second windows every 2 seconds) from readings read as a stream."""
-    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
-    table = upsert_stream(tumbling_stream_counts(stream, size="6 seconds", slide="2 seconds"),
-                          ["id", "window_start"], "sensor-window-sliding")
-    return table.read(spark).select("id", "window_start", "window_end", "n", "vc_sum")
+    return _combined(spark, base_dir, "sensor-window-sliding",
+                     lambda batch: tumbling_stream_counts(batch, size="6 seconds", slide="2 seconds"), add_windows)
 
 
 def sensor_event_timer_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """sensor_event_timer from readings read as a stream.
 
-    Each registered timer ``(id, ts + 5 s)`` fires once: the streaming
-    de-duplication keeps the first registration of each and the append-mode
-    file sink commits every firing exactly once.
+    Each batch stores its distinct timers ``(id, ts + 5 s)``; a timer that several
+    batches register fires once.
     """
-    from tidemark.operators.alerts import event_timers
-
-    stream = stream_log(spark, table_path(base_dir, "sensor_readings"), "sensor_readings")
-    fired = event_timers(stream, "id", "ts", 5)
-    out = scratch_path(spark, "sensor-event-timer")
-    run_available(to_files(fired, out), new_checkpoint(fired, "sensor-event-timer"))
-    return spark.read.schema(fired.schema).parquet(out)
+    return _combined(spark, base_dir, "sensor-event-timer",
+                     lambda batch: event_timers(batch, "id", "ts", 5), DataFrame.distinct)
 
 
 # ---------------------------------------------------------------- projections and routing
