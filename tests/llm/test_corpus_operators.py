@@ -149,6 +149,16 @@ def test_repeated_passages_keep_the_first_and_cut_the_rest(spark):
     assert left[1] == rows[0][1] and passage.strip() not in left[2] and left[2].startswith("Other words before it.")
 
 
+def test_short_repeats_go_whatever_stands_beside_them(spark):
+    rows = [(1, "All rights reserved.\nA first text of its own."), (2, "Another text.\nAll rights reserved.\nIt goes on."),
+            (3, "All rights reserved."), (4, "Yes. New words here. Yes."), (None, "Null one. Shared."), (None, "Null two. Shared.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = unit_dedup.without_passages(docs, unit_dedup.repeated_passages(docs)).collect()
+    assert {r.doc_id: r.text.strip() for r in left if r.doc_id} == {
+        1: rows[0][1], 2: "Another text.\n\nIt goes on.", 3: "", 4: "Yes. New words here."}
+    assert sum("Shared." in r.text for r in left) == 1
+
+
 def plain_fingerprint(text: str, n: int) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
     shingles = [b" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []

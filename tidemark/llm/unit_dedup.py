@@ -2,10 +2,9 @@
 
 Texts are cut into units at line breaks and sentence ends.  Units are compared by
 a 128-bit digest of their lower-case words; of equal units the earliest (smallest
-document id, then place) stays.  A later unit is removed when it stands in a run of
-repeated units with enough words: a short sentence that many texts share is
-ordinary language, a run of them is a copied passage.  Offsets refer to the
-original text.
+document id, then place) stays and every later one is removed, whatever its length
+and its neighbours.  Repeated units that follow each other form one passage.
+Offsets refer to the original text.
 """
 
 from __future__ import annotations
@@ -45,18 +44,19 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
+def repeated_passages(docs: DataFrame, min_words: int = 1, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row for each passage to remove: ``doc_id``, ``text_key``, ``start``, ``stop`` (characters,
     stop exclusive), ``units``, ``words`` and ``first_doc_ids``, the documents that keep its units.
 
+    Every repeated unit is in a passage; a larger ``min_words`` spares passages with fewer words.
     Texts without repeated passages, null and empty ones among them, give no row.
     Rows that repeat both id and text are one document and give their rows once.
-    Null ids rank first.
+    Null ids rank first; rows that share an id but not the text rank by place, then text.
     """
     keyed = texts(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     found = stored(keyed.mapInArrow(_unit_rows, UNIT_ROW), "units")
-    here = F.struct("doc_id", "start")
+    here = F.struct("doc_id", "start", "text_key")
     groups = stored(found.groupBy("digest").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1"),
                     "repeated-units")
     later = (join_weighted(found, groups, "digest", "n", "inner").where(here > F.col("first"))
