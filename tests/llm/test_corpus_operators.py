@@ -137,6 +137,26 @@ def test_repeated_substrings_equal_brute_force(docs, rows, window, shard_bytes):
     assert as_bag(got) == as_bag(brute_force_removal(rows, window))
 
 
+def test_a_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
+    rng = random.Random(8)
+    own = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    phrase, passage = own()[:60], own()
+    rows = [(i, own() + (phrase if i % 2 else passage) + own()) for i in range(400)]
+    sort_shard = substring_dedup._sort_shard
+
+    def bounded(window):
+        def run(table):
+            assert sum(map(len, table.column("body").to_pylist())) < 20_000
+            return sort_shard(window)(table)
+        return run
+
+    monkeypatch.setattr(substring_dedup, "_sort_shard", bounded)
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4),
+                                           sort_shard_bytes=5_000).collect()
+    got = [(r.doc_id, r.n_bytes, sum(s.stop - s.start for s in r.removed), len(r.removed), bytes(r.kept)) for r in found]
+    assert as_bag(got) == as_bag(brute_force_removal(rows, 100))
+
+
 def test_repeated_passages_keep_the_first_and_cut_the_rest(spark):
     passage = "Many words stand here. They are all the same in both texts! And they go on. "
     rows = [(1, "Own start. " + passage * 1 + "Own end."), (2, "Other words before it. " + passage + "Something else."),

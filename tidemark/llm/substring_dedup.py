@@ -8,9 +8,11 @@ cannot repeat and stay at home.  Each shard of the others is sorted by induced
 sorting; runs of suffixes whose common prefixes reach the window length are equal
 strings, and all but the earliest are removed.
 
-Copies within one reading task, and equal stretches within one shard, collapse to
-the earliest before anything is sorted, so a passage in a third of all documents
-costs a shard one stretch for each reading task.
+Equal stretches within one batch of texts, and within one shard, collapse to the
+earliest before anything is sorted.  Stretches across the edge of a shared passage
+hold each document's own text too and all differ, so a common passage or phrase can
+give one anchor more text than a shard should hold.  The windows of such anchors are
+compared one by one instead, by 128-bit digests, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, texts
+from tidemark.llm.common import join_weighted, stored, texts
 from tidemark.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 ANCHOR = 32  # bytes of an anchor; five of them cover any stretch of windows
@@ -31,6 +34,9 @@ SLAB = 1 << 20
 NO_ID = -(1 << 63)  # rows without an id count as one document before all others
 STRETCHES = "shard int, kind int, hash binary, doc binary, text_key binary, start binary, size binary"
 PLACES = "doc_id long, text_key long, start int, size int, hash long"
+WINDOWS = "doc_id long, text_key long, start int, digest binary"
+WINDOW_ROWS = 1 << 16  # windows in one batch
+COMMON = -1  # shard number of stretches whose windows are compared one by one
 TEXT_SHARDS = "shard int, doc binary, text_key binary, start binary, size binary, body binary"
 
 
@@ -112,10 +118,15 @@ def _read_task(window: int, shards: int):
             tie = (ids[doc] == ids[doc[first]]) & (start == start[first])  # not later than the first
             send = (first == np.arange(len(at))) | tie & (keys[doc] != keys[doc[first]])
             gone = np.flatnonzero(~tie)
+            # Two stretches tell an anchor's shard that it is shared; the others of this batch need not go there.
+            sent = np.flatnonzero(send)
+            sent = sent[np.argsort(anchor[sent], kind="stable")]
+            more = np.r_[np.zeros(min(2, len(sent)), bool), anchor[sent[2:]] == anchor[sent[:-2]]]
             rows = []
             head, total = joined_runs(doc[gone], start[gone], size[gone])
             head = gone[head]
-            for kind, where, sizes, hashes in ((0, np.flatnonzero(send), size[send], anchor[send]),
+            for kind, where, sizes, hashes in ((0, sent[~more], size[sent[~more]], anchor[sent[~more]]),
+                                               (2, sent[more], size[sent[more]], anchor[sent[more]]),
                                                (1, head, total, np.zeros(len(head), np.uint64))):
                 shard = ((hashes >> np.uint64(20)) % np.uint64(shards)).astype(np.int64) if kind == 0 else doc[where] % shards
                 order = np.argsort(shard, kind="stable")
@@ -130,12 +141,12 @@ def _read_task(window: int, shards: int):
     return run
 
 
-def _arrays(table: pa.Table, columns: dict[str, type]) -> list[np.ndarray]:
+def _arrays(table: pa.Table | pa.RecordBatch, columns: dict[str, type]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in columns.items()]
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Stretches whose anchor occurs more than once in the corpus; repeats known already pass through."""
+    """Stretches whose anchor occurs more than once in the corpus; those known to be shared or to repeat pass through."""
     layout = {"hash": np.uint64, "doc": np.int64, "text_key": np.int64, "start": np.int32, "size": np.int32}
     anchor, *rest = _arrays(table.filter(pa.compute.equal(table["kind"], 0)), layout)
     order = np.argsort(anchor)
@@ -143,14 +154,15 @@ def _shared(table: pa.Table) -> pa.Table:
     twice = ranked[1:] == ranked[:-1]
     keep = order[np.r_[False, twice] | np.r_[twice, False]] if len(order) else order
     _, *gone = _arrays(table.filter(pa.compute.equal(table["kind"], 1)), layout)
+    known, *others = _arrays(table.filter(pa.compute.equal(table["kind"], 2)), layout)
     names = [c.split()[0] for c in PLACES.split(", ")]
-    columns = [pa.array(np.r_[c[keep], g]) for c, g in zip(rest, gone)]
-    hashes = pa.concat_arrays([pa.array(anchor[keep].view(np.int64)), pa.nulls(len(gone[0]), pa.int64())])
+    columns = [pa.array(np.r_[c[keep], o, g]) for c, o, g in zip(rest, others, gone)]
+    hashes = pa.concat_arrays([pa.array(np.r_[anchor[keep], known].view(np.int64)), pa.nulls(len(gone[0]), pa.int64())])
     return pa.Table.from_arrays([*columns, hashes], names)
 
 
-def _cut_stretches(window: int, shards: int):
-    """Text of the shared stretches, by shard."""
+def _cut_stretches(window: int, shards: int, common: frozenset[int]):
+    """Text of the shared stretches, by shard; those with ``common`` anchors apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in TEXT_SHARDS.split(", ")]
         for batch in batches:
@@ -158,7 +170,8 @@ def _cut_stretches(window: int, shards: int):
             for doc_id, key, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "places"))):
                 for place in places:
                     start, size = place["start"], place["size"]
-                    by_shard.setdefault((place["hash"] >> 8) % shards, []).append(
+                    shard = COMMON if place["hash"] in common else (place["hash"] >> 8) % shards
+                    by_shard.setdefault(shard, []).append(
                         (doc_id, key, start, size, text[start:start + size + window - 1]))
             columns: list[list] = [[] for _ in names]
             for shard, rows in by_shard.items():
@@ -172,6 +185,38 @@ def _cut_stretches(window: int, shards: int):
     return run
 
 
+def _window_digests(window: int):
+    """A row for each window of the stretches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, types = [c.split()[0] for c in WINDOWS.split(", ")], [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        columns: list[list] = [[] for _ in names]
+        for batch in batches:
+            for row in range(len(batch)):
+                doc, key, start, size = _arrays(batch.slice(row, 1), {
+                    "doc": np.int64, "text_key": np.int64, "start": np.int32, "size": np.int32})
+                body, at = batch.column("body")[row].as_py(), 0
+                for d, k, first, n in zip(doc.tolist(), key.tolist(), start.tolist(), size.tolist()):
+                    for column, values in zip(columns, ([d] * n, [k] * n, range(first, first + n), [
+                            xxhash.xxh3_128_digest(body[i:i + window]) for i in range(at, at + n)])):
+                        column.extend(values)
+                    at += n + window - 1
+                    if len(columns[0]) >= WINDOW_ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                        columns = [[] for _ in names]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+    return run
+
+
+def _repeated_windows(cut: DataFrame, window: int) -> DataFrame:
+    """Windows of the stretches that an earlier place has too."""
+    found = stored(cut.mapInArrow(_window_digests(window), WINDOWS), "common-windows")
+    here = F.struct("doc_id", "start")
+    groups = stored(found.groupBy("digest").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1"),
+                    "repeated-windows")
+    later = join_weighted(found, groups, "digest", "n", "inner").where(here > F.col("first"))
+    return later.select("doc_id", "text_key", "start", F.lit(1).alias("size"))
+
+
 def later_repeats(doc: np.ndarray, start: np.ndarray, size: np.ndarray, bodies: list[bytes],
                   window: int) -> np.ndarray:
     """Which windows of the stretches, one after the other, repeat an earlier place; the work of one shard.
@@ -252,10 +297,17 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
                     .groupBy("shard").applyInArrow(_shared, PLACES), "shared-stretches")
     shared = places.where("hash is not null")
     size = shared.agg(F.sum(F.col("size") + window)).first()[0] or 0
+    # At most one common anchor for each ``sort_shard_bytes`` of shared text.
+    by_anchor = shared.groupBy("hash").agg(F.sum(F.col("size") + window).alias("bytes"))
+    common = frozenset(r["hash"] for r in by_anchor.where(F.col("bytes") > sort_shard_bytes).select("hash").collect())
     by_doc = shared.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "size", "hash")).alias("places"))
     cut = keyed.join(by_doc, ["doc_id", "text_key"]).mapInArrow(
-        _cut_stretches(window, 1 + size // sort_shard_bytes), TEXT_SHARDS)
-    repeats = cut.groupBy("shard").applyInArrow(_sort_shard(window), PLACES.rsplit(", ", 1)[0])
+        _cut_stretches(window, 1 + size // sort_shard_bytes, common), TEXT_SHARDS)
+    if common:
+        cut = stored(cut, "stretch-texts")
+    repeats = cut.where(F.col("shard") != COMMON).groupBy("shard").applyInArrow(_sort_shard(window), PLACES.rsplit(", ", 1)[0])
+    if common:
+        repeats = repeats.unionByName(_repeated_windows(cut.where(F.col("shard") == COMMON), window))
     gone = (places.where("hash is null").drop("hash").unionByName(repeats)
             .groupBy(F.col("doc_id").alias("doc"), "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("gone")))
 
