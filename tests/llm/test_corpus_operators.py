@@ -257,6 +257,19 @@ def test_secrets_by_pattern_and_by_inferred_format(spark):
     assert masked[100] == "é the value [secret] stands alone" and masked[102] is None and masked[0] == "Use [secret] and [secret]\" here."
 
 
+def test_secrets_under_any_name_and_of_any_form(spark):
+    rng = random.Random(4)
+    value = lambda n: "".join(rng.choices("0123456789ABCDEF", k=n))
+    mixed = lambda: "".join(rng.choices("abcxyzABCXYZ", k=12))
+    rows = [(i, f"password={value(10 + i % 20)} and token={mixed()}") for i in range(200)]
+    odd = ["client_key:9F3A7C01B2D4", "client_key=9F3A7C01B2D4", "see 9F3A7C01B2D4.", "see xAbYcZaXyBzC here"]
+    plain = "Somewhere ordinary sentences, well-known since 2024-01-15, mention 4952935900253052, JavaScript and example.com."
+    rows += [(1000 + i, t) for i, t in enumerate([*odd, plain])]
+    found = {r.doc_id: [rows[r.doc_id - 800][1][s.start:s.stop] for s in r.spans] for r in
+             credentials.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()}
+    assert [found[1000 + i] for i in range(5)] == [["9F3A7C01B2D4"]] * 3 + [["xAbYcZaXyBzC"], []]
+
+
 def test_automaton_prefers_the_format_it_has_seen():
     rng = random.Random(1)
     model = credentials.Automaton(["id-" + "".join(rng.choices("0123456789", k=8)) for _ in range(200)])

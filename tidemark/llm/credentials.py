@@ -3,7 +3,7 @@
 The patterns label credentials.  A bounded sample of each kind becomes a prefix tree
 over character classes whose states are merged while their statistics agree
 (Hoeffding bound), which gives a probabilistic automaton of that kind's format.
-Every other long token of the corpus is then scored by each automaton, and those as
+Every other token of the corpus that may be one, also after a colon or equals sign, is then scored by each automaton, and those as
 likely as the labelled credentials are added to the spans that the patterns found.
 """
 
@@ -25,9 +25,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Tokens long and mixed enough to be a key: letters and digits, no e-mail addresses, links or plain words.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=@.:-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
-                       r"[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@:-])")
+# Runs of the signs that credentials consist of, from eight on.
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+NUMBER = re.compile(r"[0-9+/_.=-]+")
+# Words and numbers joined by signs; their character classes cannot tell them from a password of plain letters.
+WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*|[A-Z]+|[0-9]+)(?:[+/_.=-]+|$)|^[+/_.=-]+)+")
 FOUND = ("struct<base array<struct<kind string, start int, stop int, value string>>,"
          "others array<struct<start int, stop int, value string>>>")
 
@@ -43,13 +45,33 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def candidates(text: str) -> list[tuple[int, int, str]]:
+    """Start, stop and value of all runs that may be credentials, and of what follows each equals sign in them.
+
+    Numbers are none.  Plain words are only directly after a colon or equals sign, and
+    the parts of an e-mail address only there too.
+    """
+    found = []
+    for run in RUN.finditer(text):
+        start, value = run.start(), run[0].rstrip(".")
+        if value.isalpha() and value[1:].islower() and text[start - 1:start] != ":":
+            continue  # most runs are such words
+        stop = start + len(value)
+        address = "@" in (text[start - 1:start], text[run.end():run.end() + 1])
+        for at in [start, *(start + i + 1 for i, sign in enumerate(value) if sign == "=")]:
+            part = text[at:stop]
+            if len(part) >= 8 and not NUMBER.fullmatch(part) and (
+                    text[at - 1:at] in (":", "=") or not address and not WORDS.fullmatch(part)):
+                found.append((at, stop, part))
+    return found
+
+
 def scan_text(text: str) -> tuple[list, list]:
     """Pattern spans, and candidate tokens that overlap none of them."""
-    if max(map(len, text.split()), default=0) < 12 and ":" not in text and "=" not in text:
-        return [], []  # every secret holds 12 characters without white space, or a sign before its value
+    if max(map(len, text.split()), default=0) < 8 and ":" not in text and "=" not in text:
+        return [], []  # every secret holds 8 characters without white space, or a sign before its value
     base = pattern_spans(text)
-    others = [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)]
-    return base, [o for o in others if not any(o[0] < s[2] and s[1] < o[1] for s in base)]
+    return base, [o for o in candidates(text) if not any(o[0] < s[2] and s[1] < o[1] for s in base)]
 
 
 def symbols(value: str) -> str:
@@ -159,8 +181,10 @@ def all_spans(found: F.Column, models: dict[str, Automaton]) -> F.Column:
     @F.pandas_udf("array<struct<kind string, start int, stop int>>")
     def spans(column: pd.DataFrame) -> pd.Series:
         def one(base, others) -> list:
-            likely = [("format", o["start"], o["stop"]) for o in others
-                      if any(m.score(o["value"]) >= m.least for m in models.values())]
+            likely: list = []
+            for o in others:  # in order; of candidates that overlap, the longest likely one counts
+                if (not likely or o["start"] >= likely[-1][2]) and any(m.score(o["value"]) >= m.least for m in models.values()):
+                    likely.append(("format", o["start"], o["stop"]))
             every = [(s["kind"], s["start"], s["stop"]) for s in base] + likely
             return sorted(every, key=lambda s: (s[1], KINDS.index(s[0])))
         return pd.Series([one(b, o) for b, o in zip(column["base"], column["others"])], dtype=object)
