@@ -270,6 +270,12 @@ def test_secrets_under_any_name_and_of_any_form(spark):
     assert [found[1000 + i] for i in range(5)] == [["9F3A7C01B2D4"]] * 3 + [["xAbYcZaXyBzC"], []]
 
 
+def test_few_credentials_are_enough_for_an_automaton(spark):
+    rows = [(1, "password=9f3a7c01b2d4"), (2, "see 8e2b6d10c3a5 there, JavaScript and 12:30:45 too")]
+    found = credentials.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").first()
+    assert [tuple(s) for s in found.spans] == [("format", 4, 16)]
+
+
 def test_automaton_prefers_the_format_it_has_seen():
     rng = random.Random(1)
     model = credentials.Automaton(["id-" + "".join(rng.choices("0123456789", k=8)) for _ in range(200)])

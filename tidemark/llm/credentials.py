@@ -171,7 +171,7 @@ def infer(found: DataFrame, sample_size: int = 1000) -> dict[str, Automaton]:
     models = {}
     for kind in KINDS[:3]:
         some = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_size).collect()
-        if len(some) >= 20:
+        if some:
             models[kind] = Automaton([r["value"] for r in some])
     return models
 
@@ -198,7 +198,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Null and empty texts have no spans; repeated rows give repeated results.  Kinds
     ``assign``, ``access`` and ``hex`` come from the patterns, ``format`` from the
-    inferred automata; a kind with under 20 labelled credentials gets no automaton.
+    inferred automata, one for each kind with labelled credentials, however few.
     """
     found = stored(scanned(texts(docs, id_col, text_col)).drop("text"), "scanned")
     return found.select("doc_id", all_spans(F.col("found"), infer(found, sample_size)).alias("spans"))
