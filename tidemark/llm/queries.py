@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bpe, credentials, exact_dedup, neighbours, packing, quality, simhash, substring_dedup,
-                          token_counts, unit_dedup)
+from tidemark.llm import (bpe, byte_bpe, clustering, credentials, exact_dedup, neighbours, packing, quality, resampling,
+                          simhash, substring_dedup, token_counts, unit_dedup)
 from tidemark.llm.tokens import tokenizer_file
 
 
@@ -83,3 +83,24 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding after three rounds of k-means with 16 centroids."""
+    found = clustering.cluster(table(spark, base_dir, "embeddings"), clusters=16, rounds=3, scale=64, components=64)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarter of the documents drawn for their likeness to the benchmark texts."""
+    return resampling.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), percent=25,
+                               min_words=20)
+
+
+def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count and digests of the byte-level ids and of the decoded bytes of every document."""
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(table(spark, base_dir, "documents"), path)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decode_column(F.col("ids"), path), 256).alias("decoded_sha256"))
