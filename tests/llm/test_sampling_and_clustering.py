@@ -47,10 +47,10 @@ def library(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("whole", pat_str=SPLIT, mergeable_ranks=byte_bpe.ranks(path), special_tokens={})
 
 
-@pytest.mark.parametrize("chunk_words", [50, 200_000])
-def test_byte_level_ids_equal_the_library_and_decode_to_the_text(docs, rows, chunk_words):
+@pytest.mark.parametrize("chunk_chars", [300, 20_000_000])
+def test_byte_level_ids_equal_the_library_and_decode_to_the_text(docs, rows, chunk_chars):
     path = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    found = byte_bpe.encode(docs, path, chunk_words=chunk_words).withColumn(
+    found = byte_bpe.encode(docs, path, chunk_chars=chunk_chars).withColumn(
         "back", byte_bpe.decode_column(F.col("ids"), path)).collect()
     whole = library(path)
     expected = Counter((i, np.array(whole.encode_ordinary(t or ""), "<u4").tobytes(), (t or "").encode())
