@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -158,27 +159,68 @@ def test_a_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
 
 
 def test_repeated_passages_keep_the_first_and_cut_the_rest(spark):
-    passage = "Many words stand here. They are all the same in both texts! And they go on. "
-    rows = [(1, "Own start. " + passage * 1 + "Own end."), (2, "Other words before it. " + passage + "Something else."),
-            (3, "They are all the same in both texts!"), (4, None), (5, "")]
+    passage = "Many words stand here, so that they make a long passage. They are all the same in both texts! And they go on. "
+    rows = [(1, "Own start. " + passage + "Own end."), (2, "Other words before it. " + passage + "Something else."),
+            (3, "They are all the same in both texts!"), (4, None), (5, ""), (6, "So short. They are all the same in both texts!")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = unit_dedup.repeated_passages(docs, min_words=10)
-    spans = [(r.doc_id, rows[1][1][r.start:r.stop].strip(), r.first_doc_ids) for r in found.collect()]
-    assert spans == [(2, passage.strip(), [1])]
+    found = unit_dedup.repeated_passages(docs)
+    spans = {(r.doc_id, rows[r.doc_id - 1][1][r.start:r.stop].strip(), *r.first_doc_ids) for r in found.collect()}
+    assert spans == {(2, passage.strip(), 1), (3, rows[2][1], 1)}
     left = {r.doc_id: r.text for r in unit_dedup.without_passages(docs, found).collect()}
     assert left[1] == rows[0][1] and passage.strip() not in left[2] and left[2].startswith("Other words before it.")
+    assert left[3] == "" and left[6] == rows[5][1]
 
 
-def test_short_repeats_go_whatever_stands_beside_them(spark):
+def test_repeated_lines_go_and_single_sentences_stay(spark):
     rows = [(1, "All rights reserved.\nA first text of its own."), (2, "Another text.\nAll rights reserved.\nIt goes on."),
-            (3, "All rights reserved."), (4, "Yes. New words here. Yes."), (None, "Null one. Shared."), (None, "Null two. Shared.")]
+            (3, "All rights reserved."), (4, "Yes. New words here. Yes."), (None, "Null one.\nShared."), (None, "Null two.\nShared.")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = unit_dedup.without_passages(docs, unit_dedup.repeated_passages(docs)).collect()
     assert {r.doc_id: r.text.strip() for r in left if r.doc_id} == {
-        1: rows[0][1], 2: "Another text.\n\nIt goes on.", 3: "", 4: "Yes. New words here."}
+        1: rows[0][1], 2: "Another text.\n\nIt goes on.", 3: "", 4: rows[3][1]}
     assert sum("Shared." in r.text for r in left) == 1
 
 
+def plain_kept_words(rows: list[tuple], run_words: int) -> Counter:
+    """Words left in every document when each sentence is marked one by one."""
+    docs = []
+    for i, text in dict.fromkeys((i, t or "") for i, t in rows):
+        lines = [[s.split() for s in re.split(r"(?<=[.!?]) ", line) if s.split()] for line in text.lower().split("\n")]
+        docs.append((i, [line for line in lines if line]))
+    seen, out = {}, Counter()
+    for i, lines in sorted(docs):
+        for n, line in enumerate(lines):
+            for m, sentence in enumerate(line):
+                seen.setdefault(tuple(sentence), (i, n, m))
+            seen.setdefault(tuple(w for s in line for w in s), (i, n, 0))
+    for i, lines in docs:
+        flat, gone = [(n, m, s) for n, line in enumerate(lines) for m, s in enumerate(line)], set()
+        for n, line in enumerate(lines):
+            if seen[tuple(w for s in line for w in s)] < (i, n, 0):
+                gone |= {(n, m) for m in range(len(line))}
+        run = []
+        for n, m, sentence in [*flat, (-1, 0, None)]:
+            if sentence and seen[tuple(sentence)] < (i, n, m):
+                run.append((n, m, len(sentence)))
+                continue
+            if sum(r[2] for r in run) >= run_words:
+                gone |= {r[:2] for r in run}
+            run = []
+        out[i, " ".join(w for n, m, s in flat if (n, m) not in gone for w in s)] += 1
+    return out
+
+
+def test_passages_equal_a_plain_marking(spark):
+    rng = random.Random(9)
+    sentences = [" ".join(rng.choices("red blue green one two".split(), k=rng.randint(1, 6))) + "." for _ in range(40)]
+    # Invented texts of few different sentences; the column names are those that the operator uses itself.
+    rows = [(i, "\n".join(" ".join(rng.choices(sentences, k=rng.randint(0, 5))) for _ in range(rng.randint(0, 4))))
+            for i in range(120)] + [(500, None)]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows + rows[:2]], "doc_id long, text string, unit int, digest int")
+    left = unit_dedup.without_passages(docs, unit_dedup.repeated_passages(docs, run_words=8)).distinct().collect()
+    assert Counter((r.doc_id, " ".join(r.text.lower().split())) for r in left) == plain_kept_words(rows, 8)
+
+
 def plain_fingerprint(text: str, n: int) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
     shingles = [b" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
