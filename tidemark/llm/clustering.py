@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored
 
 # Larger grid components could overflow a squared distance.
-MAX_COMPONENT = 1 << 24
+MAX_COMPONENT = 1 << 27
 STATE = "id long, v array<int>, cluster int, seen array<double>, at array<int>, rescanned boolean"
 
 
@@ -92,7 +92,7 @@ def cluster(vectors: DataFrame, clusters: int = 16, rounds: int = 3, scale: int
     Components are multiplied by ``scale`` and floored.  Centroids start as the vectors
     whose hashed ids come first, and take ``rounds`` rounds of assignment and floored means
     before the last assignment.  Vectors that are null, have another number of components,
-    null or non-finite ones, or some beyond 2**24 on the grid take no part.  Repeated rows
+    null or non-finite ones, or some beyond 2**27 on the grid take no part.  Repeated rows
     count one by one, and null ids are hashed as empty text.  With fewer vectors than
     ``clusters`` each starts a cluster; without any the result is empty.
     """
