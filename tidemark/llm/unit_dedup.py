@@ -50,7 +50,8 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int64(), *[pa.int32()] * 6, pa.bool_(), pa.binary()]
     for batch in batches:
         columns: list[list] = [[] for _ in names]
-        for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text"))):
+        once = {row[:2]: row for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text")))}
+        for doc_id, key, text in once.values():
             for *place, words in units(text):
                 digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
                 for column, value in zip(columns, (doc_id, key, *place, digest)):
@@ -72,8 +73,11 @@ def repeated_passages(docs: DataFrame, run_words: int = 20, id_col: str = "doc_i
     here = F.struct("doc_id", "start", "text_key")
     groups = stored(found.groupBy("digest").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1"),
                     "repeated-units")
+    # One shuffle by document serves all steps below.
     later = (join_weighted(found, groups, "digest", "n", "inner").where(here > F.col("first"))
-             .dropDuplicates(["doc_id", "text_key", "unit", "last"]))
+             .select("doc_id", "text_key", "unit", "last", "start", "stop", "before", "after", "is_line",
+                     F.col("first.doc_id").alias("first_doc_id"))
+             .repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "unit", "last"]))
 
     # Neighbouring sentences share the difference between their number and their rank among
     # the document's repeated ones; a line of one sentence counts as a sentence too.
@@ -93,7 +97,7 @@ def repeated_passages(docs: DataFrame, run_words: int = 20, id_col: str = "doc_i
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
                  (F.max("last") - F.min("unit") + 1).cast("long").alias("units"),
                  (F.max("after") - F.min("before")).cast("long").alias("words"),
-                 F.array_sort(F.collect_set("first.doc_id")).alias("first_doc_ids"))
+                 F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"))
             .drop("passage"))
 
 
