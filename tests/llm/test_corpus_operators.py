@@ -339,15 +339,16 @@ def test_quality_of_odd_rows(spark, docs, empty):
     assert quality.keep_good(empty, labels).columns == docs.columns
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("spread", [0, 1.5])
+def test_nearest_vectors(spark, spread):
     rng = np.random.default_rng(2)
-    points = rng.normal(size=(1500, 12)).round(2)
+    points = (rng.normal(size=(1500, 12)) * rng.uniform(0.5, 0.5 + spread, (1500, 1))).round(2)
     points[40:60] = points[40]
     rows = [(i, v.tolist()) for i, v in enumerate(points)]
     odd = [(2000, None), (2020, [0.0] * 12), (2040, [float("nan")] * 12), (2060, [None] * 12), (2080, [1.0]), rows[20]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = defaultdict(list)
-    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=20, shard_rows=400, block_rows=30).collect():
+    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=20, part_rows=30).collect():
         found[r.query_id].append((r["rank"], r.vec_id, r.score))
     exact = points.astype(np.float32).astype(float)
     assert sorted(found) == list(range(0, 1500, 20))
@@ -362,6 +363,28 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_hashing_spares_most_comparisons():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(20_000, 64)) * rng.uniform(0.7, 1.3, (20_000, 1))
+    asked = points[:200]
+    usual = np.median(np.linalg.norm(points, axis=1))
+    own = neighbours.own_buckets(neighbours.lifted(points, usual, 128), 8)
+    probed = neighbours.probed_buckets(neighbours.unit(asked, 128), 8, 112)
+    shared = np.zeros((len(asked), len(points)), np.int64)
+    for query, buckets in zip(shared, probed):
+        query += np.isin(own, buckets).sum(axis=1)
+    best = np.argsort(-asked @ points.T, axis=1)[:, :20]
+    assert shared.sum() < 0.55 * shared.size  # inner products, those in several tables counted each time
+    assert (np.take_along_axis(shared, best, axis=1) > 0).mean() >= 0.9
+
+
+def test_few_vectors_are_all_found(spark):
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0, -float(i % 3)]) for i in range(15)],
+                                  "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 5 == 0, k=20).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 14), (5, 14), (10, 14)]
+
+
 def test_empty_tables(spark, empty):
     word, byte = tokens.tokenizer_file("word_bpe_49k.json"), tokens.tokenizer_file("byte_bpe_50k.json")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
