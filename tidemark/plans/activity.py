@@ -75,6 +75,41 @@ def item_top_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_items(behavior_log(spark, base_dir))
 
 
+def retention(rows: DataFrame) -> DataFrame:
+    """Users active on each day by the day they were first seen; rows without a user or time don't count."""
+    day = F.floor(F.col("ts") / 86_400).cast("int")
+    days = rows.where("user_id IS NOT NULL AND ts IS NOT NULL").groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    active = days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    return active.groupBy(F.date_from_unix_date("first").alias("first_day"), (F.col("day") - F.col("first")).alias("day_no")) \
+        .agg(F.count("*").alias("users"))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back on each later day."""
+    return retention(read_table(spark, base_dir, "user_behavior"))
+
+
+def installed_by_day(events: DataFrame) -> DataFrame:
+    """Users who have the app at the end of each day, and those gained and lost since the day before.
+
+    Only a user's last event of a day counts, so at most one row per user and day is compared.
+    """
+    day = F.floor(F.col("ts") / 86_400_000).cast("int")
+    ends = events.where(F.col("behavior").isin("install", "uninstall") & F.col("user_id").isNotNull()).groupBy(
+        "user_id", day.alias("day")).agg((F.max_by("behavior", F.struct("ts", "seq")) == "install").alias("has"))
+    had = F.lag("has", 1, False).over(Window.partitionBy("user_id").orderBy("day"))
+    days = ends.withColumn("had", had).groupBy("day").agg(F.count_if(F.col("has") & ~F.col("had")).alias("gained"),
+                                                          F.count_if(~F.col("has") & F.col("had")).alias("lost"))
+    # One row for each day is left here.
+    installed = F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("day"))
+    return days.select(F.date_from_unix_date("day").alias("day"), installed.alias("installed"), "gained", "lost")
+
+
+def app_installed_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users have the app installed at the end of each day."""
+    return installed_by_day(read_table(spark, base_dir, "marketing_events"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ACTIVITY_SESSIONS_SQL = """
@@ -112,3 +147,20 @@ WITH c AS (
   FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2)
 SELECT window_start, CAST(row_number() OVER w AS INTEGER) AS item_rank, item_id, views, visitors
 FROM c WINDOW w AS (PARTITION BY window_start ORDER BY views DESC, item_id) QUALIFY item_rank <= 10"""
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(floor(ts / 86400) AS INTEGER) AS day FROM user_behavior
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT day, min(day) OVER (PARTITION BY user_id) AS first FROM d)
+SELECT DATE '1970-01-01' + first AS first_day, day - first AS day_no, count(*) AS users FROM f GROUP BY ALL"""
+
+APP_INSTALLED_DAILY_SQL = """
+WITH e AS (SELECT user_id, CAST(floor(ts / 86400000) AS INTEGER) AS day, behavior, ts, seq FROM marketing_events
+           WHERE behavior IN ('install', 'uninstall') AND user_id IS NOT NULL),
+days AS (SELECT DISTINCT day FROM e),
+state AS (SELECT d.day, e.user_id, arg_max(behavior, (ts, seq)) = 'install' AS has
+          FROM days d JOIN e ON e.day <= d.day GROUP BY ALL),
+step AS (SELECT day, has, coalesce(lag(has) OVER (PARTITION BY user_id ORDER BY day), false) AS had FROM state)
+SELECT DATE '1970-01-01' + day AS day, count(*) FILTER (has) AS installed,
+       count(*) FILTER (has AND NOT had) AS gained, count(*) FILTER (had AND NOT has) AS lost
+FROM step GROUP BY day"""

@@ -22,7 +22,7 @@ from tidemark.sources import topics
 from tidemark.sources.files import stream_lines
 from tidemark.sources.tables import SCHEMAS, file_stream, table_path
 from tidemark.streaming.runner import (each_batch, new_checkpoint, replayed, run_available, to_files,
-                                       two_runs)
+                                       two_runs, with_clock)
 
 
 def stream_log(spark: SparkSession, path: str, name: str,
@@ -62,6 +62,21 @@ def count_arriving_words(spark: SparkSession, folder: str, checkpoint: str, tabl
                          checkpoint, table)
 
 
+# ---------------------------------------------------------------- processing time
+
+def sensor_clock_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading with the clock time at which the stream took it up, stopped halfway and resumed."""
+    path = scratch_path(spark, "clocked-readings")
+
+    def build(end_seq: int | None):
+        rows = replayed(spark, base_dir, "sensor_readings", "seq", end_seq).select("id", "ts", "vc", "seq")
+        return to_files(with_clock(rows, "proc_time"), path)
+
+    build.log = "sensor_readings", "seq"
+    two_runs(spark, base_dir, build, "clocked-readings")
+    return spark.read.schema("id string, ts bigint, vc int, seq bigint, proc_time timestamp").parquet(path)
+
+
 # ---------------------------------------------------------------- keyed counts with restart
 
 def counts_per_sensor(df: DataFrame) -> DataFrame:

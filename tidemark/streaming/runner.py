@@ -99,3 +99,12 @@ def two_runs(spark, base_dir, build, name: str) -> str:
     for end in (halfway(spark, base_dir, *build.log), None):
         run_available(build(end), checkpoint)
     return checkpoint
+
+
+def with_clock(stream: DataFrame, name: str) -> DataFrame:
+    """Add the clock time at which a row's micro-batch began.
+
+    Spark writes that time to the checkpoint before the batch runs, so a batch that is
+    run again after a failure gives its rows the same time.
+    """
+    return stream.withColumn(name, F.current_timestamp())
