@@ -69,6 +69,7 @@ def test_repeated_batch_keeps_its_clock(spark, smoke_dir):
 @pytest.mark.parametrize("tables", ["smoke_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", [(profiles.user_profiles, profiles.USER_PROFILES_SQL),
                                      (activity.user_retention, activity.USER_RETENTION_SQL),
+                                     (activity.ad_conversions, activity.AD_CONVERSIONS_SQL),
                                      (activity.app_installed_daily, activity.APP_INSTALLED_DAILY_SQL)])
 def test_user_reports_equal_sql(spark, request, tables, job, sql):
     base = request.getfixturevalue(tables)

@@ -75,6 +75,31 @@ def item_top_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_items(behavior_log(spark, base_dir))
 
 
+def conversions(clicks: DataFrame, behavior: DataFrame, within: int = 86_400) -> DataFrame:
+    """Clicks of each ad, and the purchases and buyers credited to it.
+
+    A purchase is credited to its buyer's latest click at most ``within`` seconds before it.
+    Copies of an event (equal ``seq`` in one log) count once.
+    """
+    clicks = clicks.dropDuplicates(["seq"]).select("user_id", "ts", F.lit(0).alias("is_buy"), "seq", "ad_id")
+    buys = behavior.where("behavior = 'buy' AND user_id IS NOT NULL").dropDuplicates(["seq"]).select(
+        "user_id", "ts", F.lit(1).alias("is_buy"), "seq", F.lit(None).cast("bigint").alias("ad_id"))
+    click = F.when(F.col("is_buy") == 0, F.struct("ts", "seq", "ad_id"))
+    # A click in the second of the purchase comes before it.
+    rows = keyed_running(bag_union([clicks, buys]), ["user_id"], ["ts", "is_buy", "seq"],
+                         [Running("_last", click, "max")], frame="before")
+    credited = (F.col("is_buy") == 1) & (F.col("_last.ts") >= F.col("ts") - within)
+    return (rows.where((F.col("is_buy") == 0) | credited)
+            .groupBy(F.when(F.col("is_buy") == 0, F.col("ad_id")).otherwise(F.col("_last.ad_id")).alias("ad_id"))
+            .agg(F.count_if(F.col("is_buy") == 0).alias("clicks"), F.count_if(F.col("is_buy") == 1).alias("purchases"),
+                 F.count_distinct(F.when(F.col("is_buy") == 1, F.col("user_id"))).alias("buyers")))
+
+
+def ad_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which ads lead to purchases within a day."""
+    return conversions(read_table(spark, base_dir, "ad_click_log"), read_table(spark, base_dir, "user_behavior"))
+
+
 def retention(rows: DataFrame) -> DataFrame:
     """Users active on each day by the day they were first seen; rows without a user or time don't count."""
     day = F.floor(F.col("ts") / 86_400).cast("int")
@@ -164,3 +189,12 @@ step AS (SELECT day, has, coalesce(lag(has) OVER (PARTITION BY user_id ORDER BY
 SELECT DATE '1970-01-01' + day AS day, count(*) FILTER (has) AS installed,
        count(*) FILTER (has AND NOT had) AS gained, count(*) FILTER (had AND NOT has) AS lost
 FROM step GROUP BY day"""
+
+AD_CONVERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT user_id, ad_id, ts, seq FROM ad_click_log),
+b AS (SELECT DISTINCT user_id, ts, seq FROM user_behavior WHERE behavior = 'buy'),
+m AS (SELECT b.seq, b.user_id, arg_max_null(c.ad_id, (c.ts, c.seq)) AS ad_id
+      FROM b JOIN c ON c.user_id = b.user_id AND c.ts BETWEEN b.ts - 86400 AND b.ts GROUP BY ALL),
+p AS (SELECT ad_id, count(*) AS n, count(DISTINCT user_id) AS users FROM m GROUP BY ad_id)
+SELECT c.ad_id, count(*) AS clicks, coalesce(any_value(p.n), 0) AS purchases, coalesce(any_value(p.users), 0) AS buyers
+FROM c LEFT JOIN p ON p.ad_id IS NOT DISTINCT FROM c.ad_id GROUP BY c.ad_id"""
