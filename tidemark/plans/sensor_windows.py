@@ -182,21 +182,20 @@ def sensor_over_unbounded(spark: SparkSession, base_dir: str) -> DataFrame:
 OVER_NAMED_SQL = """
 WITH per_second AS (
   SELECT id, ts, SUM(CAST(vc AS BIGINT)) AS s, COUNT(vc) AS c
-  FROM sensor_readings GROUP BY id, ts
+  FROM {readings} GROUP BY id, ts
 ), cumulative AS (
   SELECT id, ts, SUM(s) OVER w AS vc_sum, SUM(c) OVER w AS vc_count
   FROM per_second
   WINDOW w AS (PARTITION BY id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT r.id, r.seq, c.vc_sum, c.vc_count
-FROM sensor_readings r JOIN cumulative c ON r.id = c.id AND r.ts = c.ts
+FROM {readings} r JOIN cumulative c ON r.id = c.id AND r.ts = c.ts
 """
 
 
 def sensor_over_named(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL with one named window shared by a cumulative sum and count per sensor."""
-    readings(spark, base_dir).createOrReplaceTempView("sensor_readings")
-    return spark.sql(OVER_NAMED_SQL)
+    return _sql(spark, base_dir, OVER_NAMED_SQL)
 
 
 # ---------------------------------------------------------------- SQL group windows
@@ -204,7 +203,7 @@ def sensor_over_named(spark: SparkSession, base_dir: str) -> DataFrame:
 SQL_TUMBLE = """
 SELECT id, window.start AS window_start, window.end AS window_end,
        SUM(CAST(vc AS BIGINT)) AS vc_sum
-FROM sensor_readings
+FROM {readings}
 GROUP BY id, window(timestamp_seconds(ts), '3 seconds')
 """
 
@@ -212,14 +211,14 @@ GROUP BY id, window(timestamp_seconds(ts), '3 seconds')
 SQL_HOP = """
 SELECT id, window.start AS window_start, window.end AS window_end,
        SUM(CAST(vc AS BIGINT)) AS vc_sum
-FROM sensor_readings
+FROM {readings}
 GROUP BY id, window(timestamp_seconds(ts), '4 seconds', '2 seconds')
 """
 
 # Readings are reduced to one row per (sensor, second) before sessions are cut.
 SQL_SESSION = """
 WITH per_second AS (
-  SELECT id, ts, SUM(CAST(vc AS BIGINT)) AS s FROM sensor_readings GROUP BY id, ts
+  SELECT id, ts, SUM(CAST(vc AS BIGINT)) AS s FROM {readings} GROUP BY id, ts
 )
 SELECT id, session_window.start AS window_start, session_window.end AS window_end,
        SUM(s) AS vc_sum
@@ -229,8 +228,8 @@ GROUP BY id, session_window(timestamp_seconds(ts), '3 seconds')
 
 
 def _sql(spark: SparkSession, base_dir: str, text: str) -> DataFrame:
-    readings(spark, base_dir).createOrReplaceTempView("sensor_readings")
-    return spark.sql(text)
+    """``text`` over the readings, passed as an object so that no view of the caller is replaced."""
+    return spark.sql(text, readings=readings(spark, base_dir))
 
 
 def sensor_sql_tumble(spark: SparkSession, base_dir: str) -> DataFrame:

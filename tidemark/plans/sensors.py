@@ -272,8 +272,7 @@ def sensor_sql_inline(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_id_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length of each sensor id through a scalar function registered by name."""
     register_functions(spark)
-    readings(spark, base_dir).createOrReplaceTempView("sensor_readings")
-    return spark.sql("SELECT id, seq, char_length_udf(id) AS id_len FROM sensor_readings")
+    return spark.sql("SELECT id, seq, char_length_udf(id) AS id_len FROM {r}", r=readings(spark, base_dir))
 
 
 def id_length_inline(df: DataFrame) -> DataFrame:
