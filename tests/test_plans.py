@@ -67,3 +67,8 @@ def test_one_step_pattern_starts_no_job_while_it_is_built(spark, smoke_dir):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-step-pattern")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not jobs
+
+
+def test_split_sends_plain_rows(spark, smoke_dir):
+    p = plan(sensors.sensor_id_split_lateral(spark, smoke_dir))
+    assert "BatchEvalPythonUDTF" in p and "ArrowEvalPythonUDTF" not in p

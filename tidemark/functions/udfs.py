@@ -28,12 +28,14 @@ def char_length(text: pd.Series) -> pd.Series:
 
 
 @udtf(returnType=T.StructType([T.StructField("pos", T.IntegerType()),
-                                 T.StructField("piece", T.StringType())]), useArrow=True)
+                                 T.StructField("piece", T.StringType())]), useArrow=False)
 class SplitPieces:
     """Cut a text at every separator and yield ``(pos, piece)``, 1-based.
 
     Empty pieces at the end are dropped and other empty pieces are kept; a
     text made only of separators (or empty) yields nothing.
+
+    Results are sent as plain rows: with Arrow each input row would build a table of its own.
     """
 
     def eval(self, text: str, sep: str):
