@@ -194,6 +194,22 @@ def test_custom_sink_closes_on_failure(tmp_path):
     assert os.listdir(tmp_path) == []
 
 
+def test_overlapping_files_are_read_once(spark, tmp_path):
+    from tidemark.sources import replay
+
+    path = str(tmp_path / "log")
+    for k in range(6):  # every file spans the whole log
+        spark.range(k, 600, 6).withColumnRenamed("id", "seq").coalesce(1).write.mode("append").parquet(path)
+    groups = replay._row_groups(path, "seq")
+    parts = replay._split(groups, -1, 599, 200)
+    assert len(parts) == 3
+    assert sorted(g.file for p in parts for g in p.groups) == sorted(g.file for g in groups)
+    for rows in (30, 200):  # with 30, row groups are cut by position
+        found = [n for p in replay._split(groups, 99, 499, rows) for b in replay._read_range("seq", ["seq"], p)
+                 for n in b["seq"].to_pylist()]
+        assert sorted(found) == list(range(100, 500))
+
+
 def test_marketing_source_batch_and_restarted_stream(spark, odd_dir, tmp_path):
     table = bag(read_table(spark, odd_dir, "marketing_events"),
                 ["user_id", "behavior", "channel", "ts", "seq"])

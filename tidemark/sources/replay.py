@@ -1,11 +1,10 @@
 """A partitioned, replayable source over a stored log ordered by an integer position.
 
 Registered as the ``seq_range`` format.  Offsets are positions of the
-``seq`` column: a batch read splits the positions into ranges of about
-``rowsPerRange`` rows, and a stream serves ``(start, end]`` ranges between offsets.  Each
-range is read on an executor straight from the Parquet files with a pushed
-position filter, so only the row groups that overlap it are scanned and
-nothing passes through the driver.  A stream restarted on its checkpoint
+``seq`` column, and a stream serves ``(start, end]`` ranges between offsets.  A range is
+dealt by row groups into parts of about ``rowsPerRange`` rows.  Each part is read on an
+executor straight from the Parquet files with a pushed position filter, so only the
+row groups that overlap the range are scanned and nothing passes through the driver.  A stream restarted on its checkpoint
 resumes after the last committed offset; since the log does not change,
 replaying a range returns the same rows.
 
@@ -25,29 +24,40 @@ from pyspark.sql.types import StructType
 NAME = "seq_range"
 
 
+@dataclass(frozen=True)
+class RowGroup:
+    """A row group of one of the log's files: its smallest and largest position and its rows."""
+
+    file: str
+    number: int
+    first: int
+    last: int
+    rows: int
+
+
 @dataclass
 class SeqRange(InputPartition):
-    """Positions ``lo < seq <= hi`` of the log and the files that hold some of them."""
+    """Positions ``lo < seq <= hi`` in some row groups of the log."""
 
     lo: int
     hi: int
-    files: tuple[str, ...] = ()
+    groups: tuple[RowGroup, ...] = ()
 
 
-def _log_files(path: str, seq: str) -> list[tuple[str, int, int, int]]:
-    """File, smallest and largest position and rows, from the Parquet footers' statistics."""
+def _row_groups(path: str, seq: str) -> list[RowGroup]:
+    """The log's row groups that hold positions, from the Parquet footers' statistics."""
     import pyarrow.dataset as pads
 
     found = []
     for fragment in pads.dataset(path, format="parquet").get_fragments():
         meta = fragment.metadata
         idx = meta.schema.to_arrow_schema().get_field_index(seq)
-        stats = [meta.row_group(g).column(idx).statistics for g in range(meta.num_row_groups)]
-        if any(s is None or (not s.has_min_max and s.null_count != s.num_values + s.null_count) for s in stats):
-            raise ValueError(f"{fragment.path} has no statistics for column {seq}")
-        stats = [s for s in stats if s.has_min_max]
-        if stats:
-            found.append((fragment.path, min(s.min for s in stats), max(s.max for s in stats), meta.num_rows))
+        for g in range(meta.num_row_groups):
+            s = meta.row_group(g).column(idx).statistics
+            if s is None or (not s.has_min_max and s.null_count != s.num_values + s.null_count):
+                raise ValueError(f"{fragment.path} has no statistics for column {seq}")
+            if s.has_min_max:
+                found.append(RowGroup(fragment.path, g, s.min, s.max, meta.row_group(g).num_rows))
     return found
 
 
@@ -55,23 +65,37 @@ def _read_range(seq: str, columns: list[str], part: SeqRange):
     import pyarrow.compute as pc
     import pyarrow.dataset as pads
 
-    if not part.files:
-        return
-    data = pads.dataset(list(part.files), format="parquet")
     flt = (pc.field(seq) > part.lo) & (pc.field(seq) <= part.hi)
-    for batch in data.to_batches(columns=columns, filter=flt):
-        if batch.num_rows:
-            yield batch
-
-
-def _split(files: list[tuple[str, int, int, int]], lo: int, hi: int, rows: int) -> list[SeqRange]:
-    """``(lo, hi]`` cut into contiguous ranges of about ``rows`` rows."""
-    files = [f for f in files if f[1] <= hi and f[2] > lo]
-    if hi <= lo or not files:
-        return []
-    width = max(1, -(-(hi - lo) // -(-sum(f[3] for f in files) // rows)))
-    return [SeqRange(a, b, tuple(f[0] for f in files if f[1] <= b and f[2] > a))
-            for a, b in ((a, min(a + width, hi)) for a in range(lo, hi, width))]
+    for group in part.groups:
+        (fragment,) = pads.dataset(group.file, format="parquet").get_fragments()
+        # One row group at a time and little read ahead: a task holds no more, however large the log is.
+        for batch in fragment.subset(row_group_ids=[group.number]).to_batches(
+                columns=columns, filter=flt, batch_size=50_000, batch_readahead=1, fragment_readahead=1):
+            if batch.num_rows:
+                yield batch
+
+
+def _split(groups: list[RowGroup], lo: int, hi: int, rows: int) -> list[SeqRange]:
+    """``(lo, hi]`` dealt into parts of about ``rows`` rows.
+
+    Parts are made of whole row groups, so each is read once even where the files overlap.
+    Only a row group with more than ``rows`` rows is cut by position.
+    """
+    found: list[SeqRange] = []
+    held: list[RowGroup] = []
+    for group in groups:
+        if group.first > hi or group.last <= lo:
+            continue
+        if group.rows > rows:
+            a, b = max(lo, group.first - 1), min(hi, group.last)
+            width = max(1, -(-(b - a) // -(-group.rows // rows)))
+            found += [SeqRange(x, min(x + width, b), (group,)) for x in range(a, b, width)]
+            continue
+        if sum(g.rows for g in held) + group.rows > rows:
+            found.append(SeqRange(lo, hi, tuple(held)))
+            held = []
+        held.append(group)
+    return [part for part in [*found, SeqRange(lo, hi, tuple(held))] if part.groups]
 
 
 class SeqRangeSource(DataSource):
@@ -110,25 +134,25 @@ class _Base:
 
 class _BatchReader(_Base, DataSourceReader):
     def partitions(self):
-        files = _log_files(self.path, self.seq)
-        if not files:
+        groups = _row_groups(self.path, self.seq)
+        if not groups:
             return [SeqRange(0, 0)]
-        lo, hi = min(f[1] for f in files), max(f[2] for f in files)
-        return _split(files, lo - 1, self._last(hi), self.rows) or [SeqRange(0, 0)]
+        lo, hi = min(g.first for g in groups), max(g.last for g in groups)
+        return _split(groups, lo - 1, self._last(hi), self.rows) or [SeqRange(0, 0)]
 
 
 class _StreamReader(_Base, DataSourceStreamReader):
     def initialOffset(self) -> dict:
-        return {"seq": min((f[1] - 1 for f in _log_files(self.path, self.seq)), default=0)}
+        return {"seq": min((g.first - 1 for g in _row_groups(self.path, self.seq)), default=0)}
 
     def latestOffset(self) -> dict:
-        files = _log_files(self.path, self.seq)
-        if not files:
+        groups = _row_groups(self.path, self.seq)
+        if not groups:
             return {"seq": 0}
-        return {"seq": max(min(f[1] for f in files) - 1, self._last(max(f[2] for f in files)))}
+        return {"seq": max(min(g.first for g in groups) - 1, self._last(max(g.last for g in groups)))}
 
     def partitions(self, start: dict, end: dict):
-        return _split(_log_files(self.path, self.seq), int(start["seq"]), int(end["seq"]), self.rows)
+        return _split(_row_groups(self.path, self.seq), int(start["seq"]), int(end["seq"]), self.rows)
 
     def commit(self, end: dict) -> None:
         pass
