@@ -72,3 +72,8 @@ def test_one_step_pattern_starts_no_job_while_it_is_built(spark, smoke_dir):
 def test_split_sends_plain_rows(spark, smoke_dir):
     p = plan(sensors.sensor_id_split_lateral(spark, smoke_dir))
     assert "BatchEvalPythonUDTF" in p and "ArrowEvalPythonUDTF" not in p
+
+
+@pytest.mark.parametrize("job", [patterns.pattern_next, patterns.pattern_greedy, sensor_windows.sensor_over_rows])
+def test_neighbours_take_one_shuffle(spark, smoke_dir, job):
+    assert plan(job(spark, smoke_dir)).count("Exchange hashpartitioning") == 1

@@ -1,13 +1,12 @@
 """Bounded OVER frames and count windows without a per-key sort in one task.
 
-A bounded frame is a sum over a few neighbouring rows.  Instead of a window
-partitioned by key, every row is sent to the rows whose frame contains it
-("targets"), and the frame is a hash aggregation on ``(key, target)``.  That
-aggregation combines partial sums before the shuffle and its groups are as
-small as the frame, whatever the key skew.
-
-* Row frames and count windows number each key's rows first
-  (:func:`tidemark.operators.neighbors.number_rows`), then target row numbers.
+A bounded frame is a sum over a few neighbouring rows.
+
+* Row frames look back from each row
+  (:func:`tidemark.operators.neighbors.with_neighbours`).
+* Count windows number each key's rows first, then send every row to the rows whose
+  window contains it ("targets"): a hash aggregation on ``(key, target)`` with partial
+  sums before the shuffle and groups as small as the window, whatever the key skew.
 * Range frames over an integer time reduce rows to one per ``(key, time)``
   first, then target times.
 * Unbounded frames use the bucketed prefix scan.
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.neighbors import number_rows
+from tidemark.operators.neighbors import NEXT, SELF, number_rows, with_neighbours
 from tidemark.operators.scan import Running, keyed_running
 
 
@@ -30,21 +29,18 @@ def _spread(df: DataFrame, keys: list[str], pos: str, offsets: list[int]) -> Dat
 
 
 def rows_frame_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   preceding: int, carry: list[str], bucket_on: str | None = None) -> DataFrame:
+                   preceding: int, carry: list[str]) -> DataFrame:
     """Sum of ``value`` over each row and the ``preceding`` rows before it along ``order``.
 
     Returns ``keys``, the ``carry`` columns of the row itself and ``vc_sum``
     (null when every value in the frame is null).
     """
-    numbered = number_rows(df, keys, order, "_rn", bucket_on=bucket_on)
-    spread = _spread(numbered.select(*keys, "_rn", value, *carry), keys, "_rn",
-                     list(range(preceding + 1)))
-    own = F.struct(*[F.col(c) for c in carry])
-    agg = spread.groupBy(*keys, "_target").agg(
-        F.sum(F.col(value).cast("long")).alias("vc_sum"),
-        F.max(F.when(F.col("_is_self"), own)).alias("_own"))
-    return agg.where(F.col("_own").isNotNull()).select(
-        *keys, *[F.col(f"_own.{c}").alias(c) for c in carry], "vc_sum")
+    rows = df.withColumn("_v", F.col(value).cast("long"))
+    near = with_neighbours(rows, keys, order, preceding, ["_v", *carry], back=True)
+    frame = F.filter(F.concat(F.array(f"{SELF}._v"), F.transform(NEXT, lambda r: r["_v"])), lambda v: v.isNotNull())
+    total = F.aggregate(frame, F.lit(0).cast("long"), lambda a, v: a + v)
+    return near.select(*keys, *[F.col(f"{SELF}.{c}").alias(c) for c in carry],
+                       F.when(F.size(frame) > 0, total).alias("vc_sum"))
 
 
 def range_frame_sum(df: DataFrame, keys: list[str], time: str, value: str, width: int,

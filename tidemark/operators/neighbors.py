@@ -6,9 +6,9 @@ would send all rows of a hot key to one task.  Instead:
 
 * :func:`number_rows` numbers each key's rows 1, 2, ... along an order with the
   bucketed scan of :mod:`tidemark.operators.scan`;
-* :func:`gather_following` sends every row to the anchors it follows
-  (``pos - 1 ... pos - depth``) and groups by ``(key, anchor)``: one shuffle on a
-  high-cardinality key, with groups of at most ``depth + 1`` rows;
+* :func:`with_neighbours` looks ahead or back inside the ranges of that scan and takes
+  what lies beyond a range from a small table of each range's first rows, so every row
+  is shuffled once;
 * :func:`band_pairs` joins rows to later rows of the same key less than
   ``span`` apart through time buckets of width ``span``, so a task holds one
   key's rows of two buckets at most.
@@ -16,10 +16,10 @@ would send all rows of a hot key to one task.  Instead:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Ranges, positions
+from tidemark.operators.scan import BUCKET, MAX_BROADCAST_BUCKETS, Ranges, positions, sequence_ranges
 
 SELF = "_self"
 NEXT = "_next"
@@ -31,27 +31,43 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str = "r
     return positions(df, keys, order, name=name, bucket_on=bucket_on, ranges=ranges)
 
 
-def gather_following(df: DataFrame, keys: list[str], pos: str, depth: int,
-                     cols: list[str]) -> DataFrame:
-    """One row per input row: ``keys``, ``pos``, ``_self`` and ``_next``.
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str], depth: int, cols: list[str],
+                    ranges: Ranges | None = None, back: bool = False) -> DataFrame:
+    """One row per input row: ``keys``, ``_self`` and ``_next``.
 
     ``_self`` is a struct of ``cols`` of the row itself and ``_next`` the array of
-    the same structs for the rows at ``pos + 1 .. pos + depth`` of its key, in
-    order (shorter near the end of the key).  ``pos`` must number each key's rows
-    1, 2, ... without gaps, as :func:`number_rows` does.
+    the same structs for the ``depth`` rows right after it along ``order`` (before it with
+    ``back``), nearest first and shorter near the end of the key.  Exact ties are taken in
+    arbitrary order.  ``ranges`` are those of an earlier scan along the first column of ``order``.
     """
-    payload = F.struct(*[F.col(c) for c in cols])
-    spread = df.select(*keys, F.col(pos).alias("_p"), payload.alias("_r"),
-                       F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("_k"))
-    spread = spread.select(*keys, (F.col("_p") - F.col("_k")).alias("_anchor"),
-                           F.struct("_k", "_r").alias("_e"))
-    grouped = spread.groupBy(*keys, "_anchor").agg(
-        F.array_sort(F.collect_list("_e")).alias("_all"))
-    own = grouped.where(F.col("_all")[0]["_k"] == 0)
-    return own.select(
-        *keys, F.col("_anchor").alias(pos),
-        F.col("_all")[0]["_r"].alias(SELF),
-        F.transform(F.slice("_all", 2, depth), lambda e: e["_r"]).alias(NEXT))
+    ranges = ranges or sequence_ranges(df, keys, order[0])
+    row = F.struct(*[F.col(c) for c in cols])
+    way = F.desc if back else F.asc
+    data = df.select(*dict.fromkeys([*keys, *order, *cols]))
+    group = keys
+    if ranges.buckets:
+        data, group = ranges.bucketed(data, order[0]), [*keys, BUCKET]
+    w = Window.partitionBy(*group).orderBy(*[way(c) for c in order])
+    near = F.filter(F.array(*[F.lead(row, k).over(w) for k in range(1, depth + 1)]), lambda r: r.isNotNull())
+    rows = data.select(*group, row.alias(SELF), near.alias(NEXT))
+    if not ranges.buckets:
+        return rows
+    # The last rows of a range go on with the first ones of the ranges after it, each of which holds a row.
+    heads = (data.where(F.col(BUCKET) > 0).select(*group, row.alias("_r"), F.row_number().over(w).alias("_n"))
+             .where(F.col("_n") <= depth).groupBy(*group)
+             .agg(F.array_sort(F.collect_list(F.struct("_n", "_r"))).alias("_heads")))
+    after = Window.partitionBy(*keys).orderBy(way(BUCKET)).rowsBetween(1, depth)
+    carry = heads.select(*[F.col(c).alias(f"_c{c}") for c in group], F.slice(F.flatten(F.collect_list(
+        F.transform("_heads", lambda h: h["_r"])).over(after)), 1, depth).alias("_carried"))
+    if ranges.buckets <= MAX_BROADCAST_BUCKETS:
+        carry = F.broadcast(carry)
+    cond = F.lit(True)
+    for c in group:
+        cond = cond & rows[c].eqNullSafe(carry[f"_c{c}"])
+    short = (F.size(NEXT) < depth) & F.col("_carried").isNotNull()
+    return rows.join(carry, cond, "left").select(
+        *[rows[k] for k in keys], SELF,
+        F.when(short, F.slice(F.concat(NEXT, "_carried"), 1, depth)).otherwise(F.col(NEXT)).alias(NEXT))
 
 
 def time_bucket(t: Column, span: int) -> Column:

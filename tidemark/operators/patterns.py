@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.neighbors import NEXT, SELF, band_pairs, gather_following, number_rows
+from tidemark.operators.neighbors import NEXT, SELF, band_pairs, number_rows, with_neighbours
 from tidemark.operators.scan import Ranges, Running, keyed_running, sequence_ranges, settled
 
 
@@ -85,7 +85,7 @@ def single(seq: Sequence, name: str) -> DataFrame:
 
 def next_rows(seq: Sequence, depth: int, cols: list[str]) -> DataFrame:
     """Every row with ``_self`` and the ``depth`` rows right after it (``_next``)."""
-    return gather_following(seq.df, [seq.key], "rn", depth, cols)
+    return with_neighbours(seq.rows, [seq.key], [seq.time, seq.order], depth, cols, seq.ranges)
 
 
 def _runs_from_lists(lists: DataFrame, key: str, min_len: int, max_len: int | None) -> DataFrame:
@@ -113,13 +113,13 @@ def loops(seq: Sequence, name: str, min_len: int, max_len: int | None = None,
     """
     if segment is not None:  # it may read the row numbers
         seq = Sequence(seq.df, seq.key, seq.time, seq.order)
-    members = seq.members(name)
-    members = members.withColumn("_seg", segment if segment is not None else F.lit(0))
     key, time, order = seq.key, seq.time, seq.order
+    seg = segment if segment is not None else F.lit(0)
     if within is None:
         if max_len is None:
             raise ValueError("an unbounded loop needs a time bound (within)")
-        gathered = gather_following(members, [key], "pos", max_len - 1, [order, time, "_seg"])
+        members = seq.rows.where(F.col(name)).withColumn("_seg", seg)
+        gathered = with_neighbours(members, [key], [time, order], max_len - 1, [order, time, "_seg"], seq.ranges)
         entries = F.concat(F.array(F.col(SELF)), F.col(NEXT))
         seg0 = F.col(SELF)["_seg"]
         same = F.filter(entries, lambda e: e["_seg"] == seg0)
@@ -127,6 +127,7 @@ def loops(seq: Sequence, name: str, min_len: int, max_len: int | None = None,
             e[order].alias("s"), e[time].alias("t"))).alias("_m"))
         return _runs_from_lists(lists, key, min_len, max_len)
 
+    members = seq.members(name).withColumn("_seg", seg)
     left = members.select(key, "_seg", F.col("pos").alias("_lp"), F.col(time).alias("_lt"))
     right = members.select(key, "_seg", F.col("pos").alias("_rp"), F.col(time).alias("_rt"),
                            F.col(order).alias("_rs"))

@@ -145,12 +145,14 @@ def pattern_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _high_with_next(spark: SparkSession, base_dir: str, extra: dict[str, Column]) -> Sequence:
-    """High readings numbered among themselves, each carrying the row right after it."""
+    """High readings, each carrying the row right after it."""
     seq = sensor_sequence(spark, base_dir, extra)
     g = next_rows(seq, 1, ["seq", "ts", "A", "B", *extra])
-    rows = g.select("id", F.col(f"{SELF}.seq").alias("seq"), F.col(f"{SELF}.ts").alias("ts"),
-                    F.col(f"{SELF}.A").alias("A"), F.get(F.col(NEXT), 0).alias("nx"))
-    return Sequence(rows, "id", "ts", "seq")
+    rows = g.where(F.col(f"{SELF}.A")).select(
+        "id", F.col(f"{SELF}.seq").alias("seq"), F.col(f"{SELF}.ts").alias("ts"), F.get(F.col(NEXT), 0).alias("nx"))
+    high = Sequence(settled(rows, seq.ranges), "id", "ts", "seq")
+    high.ranges = seq.ranges  # they hold for any part of the rows
+    return high
 
 
 def pattern_greedy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,10 +161,7 @@ def pattern_greedy(spark: SparkSession, base_dir: str) -> DataFrame:
     A loop of two does not match when the reading right after it is high too,
     since the loop takes that reading while it has room.
     """
-    seq = _high_with_next(spark, base_dir, {"C": F.col("vc") >= 280})
-    members = seq.members("A")
-    g = next_rows(Sequence(members.withColumn("rn", F.col("pos")), "id", "ts", "seq"),
-                  2, ["seq", "nx"])
+    g = next_rows(_high_with_next(spark, base_dir, {"C": F.col("vc") >= 280}), 2, ["seq", "nx"])
     s, m = F.col(SELF), F.col(NEXT)
     two_ok = (F.size(m) >= 1) & F.get(m, 0)["nx"]["C"] & ~F.get(m, 0)["nx"]["A"]
     three_ok = (F.size(m) >= 2) & F.get(m, 1)["nx"]["C"]
@@ -179,10 +178,7 @@ def pattern_greedy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pattern_optional(spark: SparkSession, base_dir: str) -> DataFrame:
     """An optional pair of high readings, then a lower reading right after."""
-    seq = _high_with_next(spark, base_dir, {})
-    members = seq.members("A")
-    g = next_rows(Sequence(members.withColumn("rn", F.col("pos")), "id", "ts", "seq"),
-                  1, ["seq", "nx"])
+    g = next_rows(_high_with_next(spark, base_dir, {}), 1, ["seq", "nx"])
     s, m = F.col(SELF), F.col(NEXT)
     pair = g.where((F.size(m) >= 1) & F.get(m, 0)["nx"]["B"]).select(
         "id", F.array(s["seq"], F.get(m, 0)["seq"]).alias("loop_seqs"), F.get(m, 0)["nx"]["seq"].alias("b_seq"))

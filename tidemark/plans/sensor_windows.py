@@ -161,7 +161,7 @@ def sensor_count_sliding_full(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_over_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of each reading's level and the two readings before it in event-time order."""
     return frames.rows_frame_sum(readings(spark, base_dir), ["id"], ["ts", "seq"], "vc", 2,
-                                 carry=["seq"], bucket_on="ts")
+                                 carry=["seq"])
 
 
 def sensor_over_range(spark: SparkSession, base_dir: str) -> DataFrame:
