@@ -77,3 +77,11 @@ def test_split_sends_plain_rows(spark, smoke_dir):
 @pytest.mark.parametrize("job", [patterns.pattern_next, patterns.pattern_greedy, sensor_windows.sensor_over_rows])
 def test_neighbours_take_one_shuffle(spark, smoke_dir, job):
     assert plan(job(spark, smoke_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_running_top_values_store_nothing_between_scans(spark, smoke_dir):
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "100")
+    try:
+        assert "/scan-" not in plan(sensors.sensor_top3_rolling(spark, smoke_dir))
+    finally:
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")

@@ -12,10 +12,10 @@ other in arbitrary order (the output multiset does not depend on it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
+from tidemark.operators.scan import BUCKET, MAX_BROADCAST_BUCKETS, Running, keyed_running, sequence_ranges
 
 
 def rolling_sum(df: DataFrame, key: str, order: str, value: str, time: str) -> DataFrame:
@@ -106,6 +106,23 @@ def dedup_first(df: DataFrame, keys: list[str], order: str, cols: list[str]) ->
         *keys, *[F.col(f"_f.{c}").alias(c) for c in cols], F.col("_f._o").alias(order))
 
 
+def _largest_so_far(rows: DataFrame, group: list[str], orders: list[str], n: int, last: int) -> DataFrame:
+    """``rows`` with ``_top``: the ``n`` largest ``_v`` of the group from its first row to ``last``, largest first.
+
+    The largest value is a running maximum.  Each row then hands on the smaller of
+    its value and the maximum before it, and the running maximum of what is handed
+    on is the next largest value.  All of it takes one sort.
+    """
+    w = Window.partitionBy(*group).orderBy(*orders)
+    so_far, earlier = w.rangeBetween(Window.unboundedPreceding, last), w.rowsBetween(Window.unboundedPreceding, -1)
+    slots = [f"_t{i}" for i in range(n)]
+    for slot in slots:
+        rows = rows.select("*", F.max("_v").over(so_far).alias(slot), F.max("_v").over(earlier).alias("_before"))
+        handed_on = F.when(F.col("_v").isNotNull() & F.col("_before").isNotNull(), F.least("_v", "_before"))
+        rows = rows.withColumn("_v", handed_on).drop("_before")
+    return rows.withColumn("_top", F.filter(F.array(*slots), lambda x: x.isNotNull())).drop("_v", *slots)
+
+
 def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
                   name: str = "top", then: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, largest first.
@@ -113,21 +130,23 @@ def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
     Rows of equal ``order`` see each other, unless the columns ``then`` order them.
     The columns ``keep`` are passed through.
 
-    The largest value is a running maximum.  Each row then hands on the smaller of
-    its value and the maximum before it, and the running maximum of what is handed
-    on is the next largest value.
+    A range of a long key is completed with the largest values of the ranges before it.
     """
     ranges = sequence_ranges(df, [key], order)
     orders, keep = [order, *(then or [])], keep or []
     rows = df.select(key, *dict.fromkeys([*orders, *keep]), F.col(value).alias("_v"))
-    slots = [f"_t{i}" for i in range(n)]
-    for i, slot in enumerate(slots):
-        v, before = F.col("_v"), F.col("_before")
-        rows = keyed_running(rows, [key], orders, [Running(slot, v, "max")], frame="range", ranges=ranges)
-        if i < n - 1:
-            rows = keyed_running(settled(rows, ranges), [key], orders, [Running("_before", v, "max")],
-                                 frame="before", ranges=ranges)
-            handed_on = F.when(v.isNotNull() & before.isNotNull(), F.least(v, before))
-            rows = settled(rows.withColumn("_v", handed_on).drop("_before"), ranges)
-    top = F.filter(F.array(*slots), lambda x: x.isNotNull())
-    return rows.select(key, order, *keep, top.alias(name))
+    if not ranges.buckets:
+        rows = _largest_so_far(rows, [key], orders, n, Window.currentRow)
+        return rows.select(key, order, *keep, F.col("_top").alias(name))
+    data = ranges.bucketed(rows, order)
+    place = F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(F.desc_nulls_last("_v")))
+    best = (data.where(F.col(BUCKET) > 0).select(key, BUCKET, "_v", place.alias("_place"))
+            .where(F.col("_place") <= n).drop("_place"))
+    carry = _largest_so_far(best, [key], [BUCKET], n, -1).groupBy(
+        F.col(key).alias("_c_key"), F.col(BUCKET).alias("_c_bucket")).agg(F.first("_top").alias("_carried"))
+    if ranges.buckets <= MAX_BROADCAST_BUCKETS:
+        carry = F.broadcast(carry)
+    rows = _largest_so_far(data, [key, BUCKET], orders, n, Window.currentRow)
+    both = F.slice(F.sort_array(F.concat("_top", "_carried"), asc=False), 1, n)
+    return rows.join(carry, F.col(key).eqNullSafe(F.col("_c_key")) & (F.col(BUCKET) == F.col("_c_bucket")), "left") \
+        .select(key, order, *keep, F.coalesce(both, F.col("_top")).alias(name))

@@ -169,8 +169,8 @@ def profile_step(batch: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFr
     rows = settled(keyed_running(rows, ["id"], order, [
         Running("_best", _candidate(), "max"), Running("_sum", F.col("vc").cast("long"), "sum"),
         Running("_n", F.col("vc"), "count")], frame="rows", ranges=ranges), ranges)
-    rows = rolling_top_n(rows, "id", "seq", "vc", 3, "_new_top", then=["_copy"],
-                         keep=["_copy", "vc", "_best", "_sum", "_n"])
+    rows = settled(rolling_top_n(rows, "id", "seq", "vc", 3, "_new_top", then=["_copy"],
+                                 keep=["_copy", "vc", "_best", "_sum", "_n"]), ranges)
     rows = keyed_running(rows, ["id", "vc"], order, [Running("_nth", F.lit(1), "count")], frame="rows")
     known = levels.select(F.col("id").alias("_id"), F.col("vc").alias("_vc"), F.lit(True).alias("_known"))
     rows = (rows.join(_profiles(levels), "id", "left")
