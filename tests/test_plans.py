@@ -85,3 +85,12 @@ def test_running_top_values_store_nothing_between_scans(spark, smoke_dir):
         assert "/scan-" not in plan(sensors.sensor_top3_rolling(spark, smoke_dir))
     finally:
         spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+
+
+def test_carried_values_are_not_shuffled_with_the_rows(spark, smoke_dir):
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "100")
+    try:
+        p = plan(sensors.sensor_rolling_sum(spark, smoke_dir))
+        assert p.index("_c_bucket") < p.index("Window")
+    finally:
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
