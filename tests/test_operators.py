@@ -335,3 +335,16 @@ def test_lookup_keeps_the_type_on_both_paths(spark):
         out = joins.latest_control(left, right, "seq", "value", "v", max_broadcast=limit)
         assert out.schema["v"].dataType.simpleString() == "double"
         assert [r["v"] for r in out.orderBy("seq").collect()] == [None, 1.5, 1.5]
+
+
+def test_task_sizes_replace_only_spark_defaults(spark):
+    from tidemark.session import configure
+
+    key = "spark.sql.files.maxPartitionBytes"
+    try:
+        spark.conf.unset(key)
+        assert configure(spark).conf.get(key) == "33554432b"
+        spark.conf.set(key, "64m")
+        assert configure(spark).conf.get(key) == "64m"
+    finally:
+        spark.conf.unset(key)
