@@ -94,3 +94,8 @@ def test_carried_values_are_not_shuffled_with_the_rows(spark, smoke_dir):
         assert p.index("_c_bucket") < p.index("Window")
     finally:
         spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+
+
+@pytest.mark.parametrize("job", [patterns.pattern_next, sensor_windows.sensor_over_rows])
+def test_neighbours_copy_no_rows(spark, smoke_dir, job):
+    assert "Generate" not in plan(job(spark, smoke_dir))
