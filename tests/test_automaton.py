@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from compare import assert_same
 from tidemark.operators.automaton import ANY, LATER, NEXT, Pattern, Step, repeat
 from tidemark.plans import keyed, orders, patterns
 from tidemark.plans.sensors import readings
-from tidemark.streaming.keyed import AT, Context, KeyedFunction, advance
+from tidemark.streaming.keyed import AT, Context, KeyedFunction, advance, per_key, state_schema
 
 A, B = Step("A"), Step("B")
 JOBS = [
@@ -104,6 +105,39 @@ def test_timers_fire_between_rows_wherever_batches_are_cut(cuts):
     assert found == [("row", 0), ("row", 5), ("timer", 15), ("row", 15), ("timer", 25), ("row", 40), ("timer", 50)]
 
 
+def test_only_waiting_rows_and_one_row_per_key_are_carried(spark):
+    class Visits(KeyedFunction):
+        """Counts a key's rows and reports the count 10 ms after each one, unless another row comes first."""
+
+        def on_row(self, context, row):
+            context.timers.clear()
+            context.value = (context.value or 0) + 1
+            context.set_timer(row[AT] + 10)
+            return ()
+
+        def on_timer(self, context):
+            yield (*context.key, context.clock, context.value)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, f"k string, seq bigint, {AT} bigint")
+
+    def step(rows, state, delay):
+        found, state = per_key(rows, state, Visits(), ["k"], ["seq"], "k string, at bigint, n int",
+                               dt.timedelta(milliseconds=delay))
+        return Counter(map(tuple, found.collect())), state
+
+    start = spark.createDataFrame([], state_schema(batch().schema))
+    found, state = step(batch(("a", 1, 30), ("a", 2, 5), (None, 3, 0), ("a", 4, 100), *[("b", n, 50) for n in range(99)]),
+                        start, 40)
+    assert found == Counter([("a", 15, 1), ("a", 40, 2), (None, 10, 1), ("b", 60, 99)])
+    assert Counter(r["k"] for r in state.collect()) == Counter(["a", "a", "b", None])
+    # The row at 60 comes behind the watermark; the one at 70 comes late but in time.
+    found, state = step(batch(("a", 5, 60), ("a", 6, 70)), state, 40)
+    assert not found
+    found, _ = step(batch(), state, -1000)
+    assert found == Counter([("a", 80, 3), ("a", 110, 4)])
+
+
 @pytest.mark.parametrize("tables", ["smoke_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", [(keyed.order_pay_timeout_stream, orders.PAY_TIMEOUT_SQL),
                                      (keyed.sensor_relapse_stream, keyed.RELAPSE_SQL)])

@@ -13,8 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Row
-
 from tidemark.streaming.keyed import Context, KeyedFunction
 
 # How a row follows the one taken before it: right after it; as the first later one that
@@ -123,7 +121,7 @@ class Matcher(KeyedFunction):
     def __init__(self, pattern: Pattern, number: str):
         self.pattern, self.number = pattern, number
 
-    def on_row(self, context: Context, row: Row) -> Iterable[tuple]:
+    def on_row(self, context: Context, row: Mapping) -> Iterable[tuple]:
         found, context.value = self.pattern.feed(context.value or [], row, context.clock, row[self.number])
         for match in found:
             names, numbers = zip(*match["rows"])

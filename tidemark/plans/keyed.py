@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.automaton import LATER, NEXT, Matcher, Pattern, Step
@@ -13,9 +13,11 @@ from tidemark.operators.patterns import flag
 from tidemark.plans.orders import PAY_WINDOW
 from tidemark.plans.patterns import is_high, is_low
 from tidemark.session import scratch_path
+from tidemark.sinks.storage import open_folder
 from tidemark.sources.tables import read_table
-from tidemark.streaming.keyed import Context, EndMark, KeyedFunction, per_key
-from tidemark.streaming.runner import replayed, run_available, to_files
+from tidemark.streaming.carried import BatchState, continued
+from tidemark.streaming.keyed import AT, Context, KeyedFunction, per_key, state_schema
+from tidemark.streaming.runner import each_batch, replayed, run_available
 
 # Events come up to half a day late; results wait for them.
 DISORDER = dt.timedelta(hours=13)
@@ -30,29 +32,30 @@ def run_keyed(spark: SparkSession, base_dir: str, log: str, time: str, function:
     """
     name = log.replace("_", "-")
     out, checkpoint = scratch_path(spark, f"{name}-results"), scratch_path(spark, f"{name}-checkpoint")
-    end = EndMark(scratch_path(spark, f"{name}-end"), "event_at")
+    state = BatchState(scratch_path(spark, f"{name}-state"))
+    open_folder(out)  # an empty log has no batches
 
-    def run(end_seq: int | None) -> None:
-        rows = prepare(replayed(spark, base_dir, log, "seq", end_seq)).withColumn("event_at", F.timestamp_seconds(time))
-        found = per_key(end.joined(rows), function, keys, "event_at", ["seq"], output,
-                        f"{int(disorder.total_seconds())} seconds")
-        run_available(to_files(found, out), checkpoint)
+    def source(end_seq: int | None) -> DataFrame:
+        return prepare(replayed(spark, base_dir, log, "seq", end_seq)).withColumn(AT, F.col(time) * 1000)
 
-    first, last, latest = read_table(spark, base_dir, log).agg(F.min("seq"), F.max("seq"), F.max(time)).first()
-    for part in range(1, parts):
-        run(first + (last - first) * part // parts if first is not None else 0)
-    run(None)
-    for _ in range(2 if latest is not None else 0):
-        # Far enough ahead for every timer of the functions below.
-        end.put(spark, dt.datetime.fromtimestamp(latest, dt.UTC) + dt.timedelta(days=1), disorder)
-        run(None)
-    return spark.read.schema(output).parquet(out)
+    def step(batch: DataFrame, before: DataFrame, delay: dt.timedelta = disorder) -> tuple[DataFrame, DataFrame]:
+        return per_key(batch, before, function, keys, ["seq"], output, delay)
+
+    columns = source(None).schema
+    body = continued(step, state, state_schema(columns), out)
+    first, last = read_table(spark, base_dir, log).agg(F.min("seq"), F.max("seq")).first()
+    for part in range(1, parts + 1):
+        end = None if part == parts else first + (last - first) * part // parts if first is not None else 0
+        run_available(each_batch(source(end), body, "append"), checkpoint)
+    # Far enough ahead for every timer of the functions below.
+    rest = step(spark.createDataFrame([], columns), state.latest(spark, state_schema(columns)), -dt.timedelta(days=1))[0]
+    return spark.read.schema(output).parquet(out).select(*rest.columns).unionByName(rest)
 
 
 class UnpaidOrders(KeyedFunction):
     """Each create sets a timer for the payment deadline; the order's next event cancels it."""
 
-    def on_row(self, context: Context, row: Row) -> Iterable[tuple]:
+    def on_row(self, context: Context, row: Mapping) -> Iterable[tuple]:
         if context.value:
             context.cancel_timer(context.value["deadline"])
         context.value = None

@@ -1,30 +1,36 @@
 """User functions per key on a stream, with state, timers and rows in event-time order.
 
 A :class:`KeyedFunction` gets the rows of one key one by one and may keep a value,
-set timers and cancel them.  Rows wait in Spark's keyed state until the watermark
-has passed them, so the function sees them in order of time however they arrived and
-wherever the micro-batches were cut; timers fire between the rows at their exact
-time.  State and timers are part of the query's checkpoint and survive a restart.
-
-All rows of a key are handled by one task of a micro-batch.  Rows that arrive
-behind the watermark are dropped by Spark, so the delay must cover the disorder.
+set timers and cancel them.  Rows wait until the watermark has passed them, so the
+function sees them in order of time however they arrived and wherever the micro-batches
+were cut; timers fire between the rows at their exact time.
+
+:func:`per_key` is the step of one micro-batch.  Waiting rows, values and timers are
+carried to the next one (:func:`tidemark.streaming.carried.continued`) and survive a
+restart.  Spark sorts the rows by key and time and streams them through the function, so
+a task holds one row and one key's state at a time.  All rows of a key are handled by
+one task of a micro-batch.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import timedelta
+from itertools import chain, groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tidemark.session import configure
+from tidemark.functions.arrow_rows import arrow_schema, to_batches, to_rows
+from tidemark.session import stored
 
 AT = "_at"
+MEMORY = "_memory"
+TOP = "_top"
 
 
 class Context:
@@ -44,7 +50,7 @@ class Context:
 class KeyedFunction:
     """Base of functions that :func:`per_key` runs; ``context.value`` is None at first and must fit JSON."""
 
-    def on_row(self, context: Context, row: Row) -> Iterable[tuple]:
+    def on_row(self, context: Context, row: Mapping) -> Iterable[tuple]:
         """Results of one row, in the columns of the output."""
         return ()
 
@@ -53,7 +59,7 @@ class KeyedFunction:
         return ()
 
 
-def advance(function: KeyedFunction, context: Context, rows: Iterable[Row], until: int | None) -> Iterator[tuple]:
+def advance(function: KeyedFunction, context: Context, rows: Iterable[Mapping], until: int | None) -> Iterator[tuple]:
     """Hand over ``rows`` (in order) and fire the timers due up to ``until`` (None: all of them).
 
     A timer that is due at a row's own time fires before the row.
@@ -65,92 +71,67 @@ def advance(function: KeyedFunction, context: Context, rows: Iterable[Row], unti
             yield from function.on_timer(context)
 
     for row in rows:
-        yield from due(row[AT])
+        if context.timers:
+            yield from due(row[AT])
         context.clock = row[AT]
         yield from function.on_row(context, row)
     yield from due(until)
 
 
-class _InOrder(StatefulProcessor):
-    """Keeps a key's rows until the watermark passes them; one Spark timer wakes it for the earliest."""
-
-    def __init__(self, function: KeyedFunction, schema: StructType, order: list[str], output: list[str]):
-        self.function, self.schema, self.order, self.output = function, schema, order, output
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", self.schema)
-        self.memory = handle.getValueState("memory", "content string")
-
-    def _remembered(self) -> dict:
-        found = self.memory.get() if self.memory.exists() else None
-        return json.loads(found[0]) if found else {"value": None, "timers": [], "wake": None}
-
-    def _wake_at(self, memory: dict, at: int | None) -> None:
-        if memory["wake"] is not None and memory["wake"] != at:
-            self.handle.deleteTimer(memory["wake"])
-        if at is not None and memory["wake"] != at:
-            self.handle.registerTimer(at)
-        memory["wake"] = at
-        self.memory.update((json.dumps(memory),))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = [tuple(row) for row in rows]
-        self.waiting.appendList(new)
-        memory = self._remembered()
-        first = min(row[-1] for row in new)
-        if memory["wake"] is None or first < memory["wake"]:
-            self._wake_at(memory, first)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        now, memory = timerValues.getCurrentWatermarkInMs(), self._remembered()
-        memory["wake"] = None  # it has just gone off
-        ready, later = [], []
-        for row in (Row(*self.schema.names)(*r) for r in self.waiting.get()):
-            (ready if row[AT] <= now else later).append(row)
-        ready.sort(key=lambda row: (row[AT], *[row[c] for c in self.order]))
-        context = Context(tuple(key), memory["value"], memory["timers"])
-        result = Row(*self.output)
-        found = [result(*values) for values in advance(self.function, context, ready, now)]
-        if ready:
-            self.waiting.put([tuple(row) for row in later]) if later else self.waiting.clear()
-        memory |= {"value": context.value, "timers": sorted(context.timers)}
-        self._wake_at(memory, min([*context.timers, *[row[AT] for row in later]], default=None))
-        return iter(found)
-
-
-def per_key(stream: DataFrame, function: KeyedFunction, keys: list[str], time: str, order: list[str], output: str,
-            delay: str) -> DataFrame:
-    """Results of ``function`` over a stream, for append mode, in the columns of the schema ``output``.
-
-    ``time`` is a timestamp column; rows of one time follow ``order``, whose columns hold no nulls.
-    ``delay`` says how far rows may be out of order, as in ``"2 hours"``.
-    """
-    configure(stream.sparkSession)
-    rows = stream.withColumn(AT, F.unix_millis(time)).withWatermark(time, delay)
-    processor = _InOrder(function, rows.schema, order, StructType.fromDDL(output).names)
-    return rows.groupBy(*keys).transformWithState(processor, output, "append", "eventTime")
-
+def state_schema(rows: StructType) -> StructType:
+    """Columns of the state that :func:`per_key` carries for a stream of ``rows``.
 
-class EndMark:
-    """Ends a stream: without later rows the watermark would never pass the last ones.
-
-    ``joined`` adds an empty side stream to a source.  ``put`` sends a row of nulls through
-    it.  The stream must then run twice, with a mark each: the first moves the watermark
-    past everything, the second makes Spark act on it.
+    A state row is a waiting row or, with ``_memory`` set, a key's value and timers.
     """
+    fields = StructType()
+    for field in rows.fields:
+        fields.add(field.name, field.dataType)
+    return fields.add(MEMORY, "string").add(TOP, "long")
 
-    def __init__(self, folder: str, time: str):
-        self.folder, self.time = folder, time
 
-    def joined(self, stream: DataFrame) -> DataFrame:
-        spark = stream.sparkSession
-        self.schema = StructType([StructField(f.name, f.dataType) for f in stream.schema.fields])
-        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.folder)
-        return stream.unionByName(spark.readStream.schema(self.schema).parquet(self.folder))
+def per_key(batch: DataFrame, before: DataFrame, function: KeyedFunction, keys: list[str], order: list[str], output: str,
+            delay: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Results of ``function`` in the columns of the schema ``output``, and the state after a micro-batch.
 
-    def put(self, spark: SparkSession, last: datetime, ahead: timedelta) -> None:
-        """``last``: the time up to which rows and timers are due; ``ahead``: at least the watermark's delay."""
-        row = {name: None for name in self.schema.names} | {self.time: last + ahead}
-        spark.createDataFrame([row], self.schema).write.mode("append").parquet(self.folder)
+    The column ``_at`` holds a row's time in epoch milliseconds; rows of one time follow
+    ``order``.  ``delay`` says how far rows may be out of order: the watermark is the latest
+    time so far less ``delay``, and rows that arrive behind it are dropped.  With an empty batch and a negative
+    ``delay`` the watermark moves beyond the last row, which ends a stream.
+    """
+    wait = int(delay.total_seconds() * 1000)
+    last, top = before.agg(F.max(TOP)).first()[0], batch.agg(F.max(AT)).first()[0]
+    new = batch if last is None else batch.where(F.col(AT) > last - wait)
+    top = max((t for t in (last, top) if t is not None), default=0)
+    until = top - wait
+
+    columns = [*keys, MEMORY, *[c for c in batch.columns if c not in keys]]
+    kept_keys = [f"_k{i}" for i in range(len(keys))]
+    kinds = ", ".join(f"{k} {batch.schema[key].dataType.simpleString()}" for k, key in zip(kept_keys, keys))
+    ddl = f"{output}, {kinds}, {MEMORY} string"
+    schema = arrow_schema(ddl)
+    no_key, no_result = (None,) * (len(keys) + 1), (None,) * len(StructType.fromDDL(output))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results() -> Iterator[tuple]:
+            for key, of_key in groupby(to_rows(batches, columns), key=lambda row: row[:len(keys)]):
+                first = next(of_key)
+                if first[len(keys)] is None:
+                    context, of_key = Context(key, None, ()), chain([first], of_key)
+                else:
+                    context = Context(key, **json.loads(first[len(keys)]))
+                named = (dict(zip(columns, row)) for row in of_key)
+                for found in advance(function, context, named, until):
+                    yield (*found, *no_key)
+                if context.value is not None or context.timers:
+                    yield (*no_result, *key, json.dumps({"value": context.value, "timers": sorted(context.timers)}))
+
+        return to_batches(results(), schema)
+
+    rows = before.drop(TOP).unionByName(new.withColumn(MEMORY, F.lit(None).cast("string")))
+    ready = rows.where(F.col(MEMORY).isNotNull() | (F.col(AT) <= until))
+    handled = stored(ready.repartition(*keys).sortWithinPartitions(*keys, F.col(MEMORY).isNull(), AT, *order)
+                     .mapInArrow(run, ddl), "per-key")
+    remembered = handled.where(F.col(MEMORY).isNotNull()).select(
+        *[F.col(k).alias(key) for k, key in zip(kept_keys, keys)], MEMORY)
+    after = rows.where(F.col(AT) > until).unionByName(remembered, allowMissingColumns=True)
+    return handled.where(F.col(MEMORY).isNull()).drop(*kept_keys, MEMORY), after.withColumn(TOP, F.lit(top).cast("long"))
