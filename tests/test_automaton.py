@@ -138,6 +138,16 @@ def test_only_waiting_rows_and_one_row_per_key_are_carried(spark):
     assert found == Counter([("a", 80, 3), ("a", 110, 4)])
 
 
+def test_paid_orders_leave_nothing_to_carry(spark):
+    rows = spark.createDataFrame([(o, kind, at, seq, at * 1000) for o in range(50) for kind, at, seq in
+                                  [("create", 100, 2 * o), ("pay", 200, 2 * o + 1)][:1 if o == 7 else 2]],
+                                 f"order_id bigint, event_type string, event_time bigint, seq bigint, {AT} bigint")
+    found, state = per_key(rows, spark.createDataFrame([], state_schema(rows.schema)), keyed.UnpaidOrders(), ["order_id"],
+                           ["seq"], "order_id bigint, seq bigint, at bigint, due bigint", dt.timedelta(0))
+    assert found.count() == 0
+    assert [r["order_id"] for r in state.collect()] == [7]
+
+
 @pytest.mark.parametrize("tables", ["smoke_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", [(keyed.order_pay_timeout_stream, orders.PAY_TIMEOUT_SQL),
                                      (keyed.sensor_relapse_stream, keyed.RELAPSE_SQL)])
