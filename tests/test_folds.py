@@ -87,3 +87,10 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "k string, ts long, vc long")
     assert acc.accumulate(none, ["k"], ["vc"], acc.Quantiles([0.5]), "n bigint, a long, b long, c long").count() == 0
     assert fold(none, ["k"], ["ts"], ["vc"], lambda s, v: (v, [(v,)]), "v long").count() == 0
+
+
+def test_smoothing_removes_copies_once(spark, smoke_dir, monkeypatch):
+    taken = []
+    monkeypatch.setattr(folds, "fold", lambda rows, *_: taken.append(rows) or rows)
+    folds.sensor_smoothed_levels(spark, smoke_dir)
+    assert taken[0].inputFiles() and not any(smoke_dir in file for file in taken[0].inputFiles())
