@@ -7,6 +7,8 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,6 +212,23 @@ def test_overlapping_files_are_read_once(spark, tmp_path):
         assert sorted(found) == list(range(100, 500))
 
 
+def test_a_large_row_group_is_not_unpacked_whole(tmp_path):
+    from tidemark.sources import replay
+
+    n, path = 2_000_000, str(tmp_path / "log.parquet")
+    table = pa.table({"seq": range(n), "level": pa.array(range(n), pa.int64())})
+    size = table.nbytes
+    pq.write_table(table, path, row_group_size=n)
+    del table
+    (part,) = replay._split(replay._row_groups(path, "seq"), -1, n, n)
+    held, rows, most = pa.total_allocated_bytes(), 0, 0
+    for batch in replay._read_range("seq", ["level", "seq"], part):
+        assert batch.schema.names == ["level", "seq"]
+        rows, most = rows + batch.num_rows, max(most, pa.total_allocated_bytes() - held)
+    assert rows == n
+    assert most < size / 3
+
+
 def test_marketing_source_batch_and_restarted_stream(spark, odd_dir, tmp_path):
     table = bag(read_table(spark, odd_dir, "marketing_events"),
                 ["user_id", "behavior", "channel", "ts", "seq"])

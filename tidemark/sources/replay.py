@@ -64,15 +64,17 @@ def _row_groups(path: str, seq: str) -> list[RowGroup]:
 def _read_range(seq: str, columns: list[str], part: SeqRange):
     import pyarrow.compute as pc
     import pyarrow.dataset as pads
+    import pyarrow.parquet as pq
 
     flt = (pc.field(seq) > part.lo) & (pc.field(seq) <= part.hi)
     for group in part.groups:
         (fragment,) = pads.dataset(group.file, format="parquet").get_fragments()
-        # One row group at a time and little read ahead: a task holds no more, however large the log is.
-        for batch in fragment.subset(row_group_ids=[group.number]).to_batches(
-                columns=columns, filter=flt, batch_size=50_000, batch_readahead=1, fragment_readahead=1):
-            if batch.num_rows:
-                yield batch
+        # Page by page: a dataset would unpack the whole row group, which can be as large as the file.
+        with fragment.open() as source, pq.ParquetFile(source, pre_buffer=False, buffer_size=1 << 20) as file:
+            for batch in file.iter_batches(50_000, row_groups=[group.number], columns=list({*columns, seq})):
+                batch = batch.filter(flt).select(columns)
+                if batch.num_rows:
+                    yield batch
 
 
 def _split(groups: list[RowGroup], lo: int, hi: int, rows: int) -> list[SeqRange]:
