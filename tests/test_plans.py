@@ -99,3 +99,15 @@ def test_carried_values_are_not_shuffled_with_the_rows(spark, smoke_dir):
 @pytest.mark.parametrize("job", [patterns.pattern_next, sensor_windows.sensor_over_rows])
 def test_neighbours_copy_no_rows(spark, smoke_dir, job):
     assert "Generate" not in plan(job(spark, smoke_dir))
+
+
+def test_new_sessions_of_a_batch_are_found_once(spark):
+    from tidemark.plans.live import session_step
+
+    batch = spark.createDataFrame([("a", 1, 2, 1), ("a", 4, 3, 2), ("a", 20, 5, 3)], "id string, ts bigint, vc int, seq bigint")
+    table = spark.createDataFrame(
+        [("a", 8, 9, 1, 7)], "id string, session_first bigint, session_last bigint, n bigint, vc_sum bigint")
+    new, merged = session_step(batch, table)
+    assert "Window" not in plan(new)  # read back, not searched for again
+    assert sorted(map(tuple, new.collect())) == [("a", 1, 4, 2, 5), ("a", 20, 20, 1, 5)]
+    assert sorted(map(tuple, merged.collect())) == [("a", 1, 9, 3, 12), ("a", 20, 20, 1, 5)]

@@ -312,7 +312,8 @@ def sensor_over_range_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_step(batch: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The batch's own sessions, and the session table with them merged in."""
-    new = gap_sessions(batch, ["id"], "ts", SESSION_GAP, {"vc_sum": "vc"}).select(*table.columns)
+    # Read several times below.
+    new = stored(gap_sessions(batch, ["id"], "ts", SESSION_GAP, {"vc_sum": "vc"}).select(*table.columns), "new-sessions")
     rows = table.unionByName(new).withColumn("_end", F.col("session_last") + SESSION_GAP)
     merged = (session_starts(rows, ["id"], "session_first", "_end", "_start").groupBy("id", "_start")
               .agg(F.max("session_last").alias("session_last"), F.sum("n").alias("n"), F.sum("vc_sum").alias("vc_sum")))
