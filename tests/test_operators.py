@@ -6,6 +6,7 @@ times and levels make each boundary case visible.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck, norm
 from tidemark.operators import alerts, frames, joins, lateness, patterns as pat, rolling
 from tidemark.operators.scan import Running, keyed_running
+from tidemark.operators.windows import session_starts
 from tidemark.plans import orders, sensor_windows, sensors
 
 READING = "id string, ts bigint, vc int, seq bigint"
@@ -210,6 +212,7 @@ QUERIES_WITH_SQL = [
     (sensor_windows.sensor_over_unbounded, sensor_windows.OVER_UNBOUNDED_SQL),
     (sensor_windows.sensor_count_tumbling, sensor_windows.COUNT_TUMBLING_SQL),
     (sensor_windows.sensor_window_session, sensor_windows.WINDOW_SESSION_SQL),
+    (sensor_windows.sensor_window_session_dynamic, sensor_windows.WINDOW_SESSION_DYNAMIC_SQL),
     (sensor_windows.sensor_lateness_audit, sensor_windows.LATENESS_AUDIT_SQL),
 ]
 
@@ -224,6 +227,29 @@ def test_split_sequences_give_the_same_answer(spark, odd_dir, job, sql):
         spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_sessions_reach_across_ranges(spark, keys):
+    """Long covers span many ranges of a cut sequence; bounds equal those of merging row by row."""
+    rng = random.Random(5)
+    data = []
+    for _ in range(1_000):
+        start = rng.randrange(7_000)
+        data.append((rng.choice("aaab") if keys else "a", start, start + rng.choice([1, 2, 5, 5, 20, rng.choice([5, 1_500])])))
+    want, session = [], []
+    for row in [*sorted(data), None]:
+        if session and (row is None or row[0] != session[0][0] or row[1] > max(r[2] for r in session)):
+            want += [(*r, session[0][1], max(r[2] for r in session)) for r in session]
+            session = []
+        session.append(row)
+    df = spark.createDataFrame(data, "k string, s bigint, e bigint")
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", "50")
+    try:
+        got = session_starts(df, keys, "s", "e", "first", last="last")
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+    finally:
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+
+
 def test_split_reconcile_and_patterns(spark, odd_dir):
     from tidemark.plans import patterns
 

@@ -79,6 +79,10 @@ def test_neighbours_take_one_shuffle(spark, smoke_dir, job):
     assert plan(job(spark, smoke_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_session_bounds_take_one_shuffle(spark, smoke_dir):
+    assert plan(sensor_windows.sensor_window_session_dynamic(spark, smoke_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_running_top_values_store_nothing_between_scans(spark, smoke_dir):
     spark.conf.set("spark.tidemark.scan.rowsPerBucket", "100")
     try:

@@ -12,9 +12,12 @@ sessionised with ``session_window``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.scan import BUCKET, MAX_BROADCAST_BUCKETS, Ranges, sequence_ranges
+from tidemark.session import stored
+
 
 def seconds_to_time(col: str | Column) -> Column:
     """Epoch seconds (bigint) to a UTC timestamp."""
@@ -42,26 +45,60 @@ def window_aggregate(df: DataFrame, keys: list[str], time: Column, size: str,
 
 
 def session_starts(df: DataFrame, keys: list[str], start: str, end: str,
-                   name: str = "session_start") -> DataFrame:
-    """Tag each row with the start of its session, skew-safe.
+                   name: str = "session_start", last: str | None = None) -> DataFrame:
+    """Tag each row with the start of its session and, if ``last`` names a column, its end; skew-safe.
 
     Every row covers ``[start, end)`` (numeric columns).  Covers of one key that
     overlap or touch merge: along ``start``, a row opens a new session when its
-    start lies after the largest end seen so far.  Two running scans (see
-    :mod:`tidemark.operators.scan`) replace a per-key sort, so one key's rows
-    never need to fit in one task.
+    start lies after the largest end seen so far.  Rows are shuffled once.  The
+    sequence of a key with very many rows is cut into ranges (see
+    :mod:`tidemark.operators.scan`), which find their own sessions first.
     """
-    from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
-
     ranges = sequence_ranges(df, keys, start)
-    with_prev = keyed_running(df, keys, [start, end], [Running("_prev_end", F.col(end), "max")],
-                              frame="before", ranges=ranges)
-    flagged = with_prev.withColumn(
-        "_open", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")),
-                        F.col(start)))
-    tagged = keyed_running(settled(flagged, ranges), keys, [start, end],
-                           [Running(name, F.col("_open"), "max")], frame="rows", ranges=ranges)
-    return tagged.drop("_prev_end", "_open")
+    group = [*keys, BUCKET] if ranges.buckets else keys
+    along = Window.partitionBy(*group).orderBy(start, end)
+    before = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(F.col("_before").isNull() | (F.col(start) > F.col("_before")), F.col(start))
+    rows = (ranges.bucketed(df, start) if ranges.buckets else df).withColumn("_before", before).withColumn(
+        name, F.max(opened).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_before")
+    if last:
+        rows = rows.withColumn(last, F.max(end).over(Window.partitionBy(*group, name)))
+    return _across_ranges(stored(rows, "sessions"), keys, ranges, end, name, last) if ranges.buckets else rows
+
+
+def _across_ranges(rows: DataFrame, keys: list[str], ranges: Ranges, end: str, name: str,
+                   last: str | None) -> DataFrame:
+    """Join the sessions that were found within ``ranges`` where they reach into later ranges.
+
+    All that it takes is a table with one row per range: how far earlier ranges reach
+    into it, the session that they leave open, and where the range's part of it ends.
+    """
+    def matched(left: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
+        small = small.select(*[F.col(c).alias(f"_m_{c}") if c in on else F.col(c) for c in small.columns])
+        cond = F.lit(True)
+        for c in on:
+            cond = cond & left[c].eqNullSafe(small[f"_m_{c}"])
+        small = F.broadcast(small) if ranges.buckets <= MAX_BROADCAST_BUCKETS else small
+        return left.join(small, cond, "left").drop(*[f"_m_{c}" for c in on])
+
+    group = [*keys, BUCKET]
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    cut = rows.where(F.col(BUCKET) > 0)
+    reach = cut.groupBy(*group).agg(F.max(end).alias("_range_end")).withColumn("_range_reach", F.max("_range_end").over(earlier))
+    continued = F.coalesce(F.col(name) <= F.col("_range_reach"), F.lit(False))
+    parts = matched(cut, reach, group).groupBy(*group, "_range_reach", "_range_end").agg(
+        F.max(F.when(continued, F.col(end))).alias("_range_part"), F.max(F.when(~continued, F.col(name))).alias("_range_opened"))
+    edges = stored(parts.withColumn("_range_open", F.max("_range_opened").over(earlier)), "session-ranges")
+    found = matched(rows, edges.select(*group, "_range_reach", "_range_open"), group).withColumn(
+        name, F.when(continued, F.col("_range_open")).otherwise(F.col(name))).drop("_range_reach", "_range_open", BUCKET)
+    if not last:
+        return found
+    # A range may end the session left open before it, and leaves its own last one open.
+    ends = edges.select(*keys, F.inline(F.array(
+        F.struct(F.col("_range_open").alias(name), F.col("_range_part").alias("_range_far")),
+        F.struct(F.coalesce("_range_opened", "_range_open").alias(name), F.col("_range_end").alias("_range_far")))))
+    ends = ends.groupBy(*keys, name).agg(F.max("_range_far").alias("_range_far"))
+    return matched(found, ends, [*keys, name]).withColumn(last, F.greatest(last, "_range_far")).drop("_range_far")
 
 
 def gap_sessions(df: DataFrame, keys: list[str], time_col: str, gap: int,

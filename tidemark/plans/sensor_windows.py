@@ -65,15 +65,13 @@ def dynamic_sessions(df: DataFrame, time: str, gap_seconds: str) -> DataFrame:
     """Sessions where each row covers ``[time, time + gap)``; covers that overlap or touch merge.
 
     Returns every member row as ``id, seq, session_start, session_end``.
-    Rows with a null or non-positive gap are skipped.
+    Rows without an id, a time or a positive gap are skipped.
     """
     start = F.unix_micros(F.col(time))
-    rows = df.where(F.col(gap_seconds) > 0).select(
+    rows = df.where(F.col(gap_seconds) > 0).dropna(subset=["id", time]).select(
         "id", "seq", start.alias("_s"),
         (start + F.col(gap_seconds).cast("long") * 1_000_000).alias("_e"))
-    tagged = session_starts(rows, ["id"], "_s", "_e", "_sess")
-    ends = tagged.groupBy("id", "_sess").agg(F.max("_e").alias("_end"))
-    return tagged.join(ends, ["id", "_sess"]).select(
+    return session_starts(rows, ["id"], "_s", "_e", "_sess", last="_end").select(
         "id", "seq", F.timestamp_micros("_sess").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"))
 
