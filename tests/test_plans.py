@@ -61,6 +61,21 @@ def test_cut_sequences_are_not_read_again_and_again(spark, smoke_dir, job):
         spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
 
 
+def test_runs_until_a_stop_shuffle_only_high_readings(spark, smoke_dir):
+    before_first_shuffle = plan(patterns.pattern_until(spark, smoke_dir)).rsplit("Exchange", 1)[1]
+    assert "Filter (" in before_first_shuffle
+
+
+def test_runs_until_a_stop_with_copies_and_missing_values(spark, tmp_path):
+    rows = [("a", 10, 295, 1), ("a", 10, 100, 2), ("a", 11, 291, 3), ("a", 11, None, 4), ("a", 11, 300, 5),
+            ("a", 12, 290, 6), ("a", 12, 290, 6), ("a", 15, 295, 7), ("", 10, 299, 8), ("", 12, 299, 9),
+            (None, 10, 295, 10), (None, 10, 295, 11)]
+    df = spark.createDataFrame(rows, "id string, ts bigint, vc int, seq bigint")
+    df.selectExpr("*", "timestamp_seconds(ts) AS arrival_time").write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    found = patterns.pattern_until(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [("", [8, 9], 10, 12), ("a", [1, 3], 10, 11), ("a", [6, 6], 12, 12)]
+
+
 def test_one_step_pattern_starts_no_job_while_it_is_built(spark, smoke_dir):
     spark.sparkContext.setJobGroup("one-step-pattern", "")
     patterns.pattern_single(spark, smoke_dir)

pattern_until: drop readings that cannot matter before the first shuffle

Symptom: The CPU time per GB of readings rose with the size of the log, from 179 to 333 seconds for ten times the rows.
Evidence: All 3.8 million readings were shuffled and sorted by sensor, although only the 128,000 high ones can belong to a run or end it.
Fix: Keep only high readings and stops before rows are numbered and stops are counted. Sensors are then cut into ranges by their high readings alone.
Effect: at 1 GB of input CPU 655 -> 163 s, shuffle 1.63 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 0.63 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 168 -> 113 MB; at 6 GB of input CPU 2836 -> 335 s, shuffle 9.81 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 3.77 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 742 -> 147 s, shuffle 1.57 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 0.62 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 168 -> 126 MB.

@@ -85,6 +85,8 @@ def pattern_times_or_more(spark: SparkSession, base_dir: str) -> DataFrame:
 def pattern_until(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of two or more high readings within 3 seconds that stop at a level of exactly 300."""
     seq = sensor_sequence(spark, base_dir, {"STOP": F.col("vc") == STOP_LEVEL})
+    # The other readings neither belong to a run nor end one.
+    seq = Sequence(seq.rows.where(F.col("A") | F.col("STOP")), "id", "ts", "seq", numbered=False)
     stops = keyed_running(seq.df, ["id"], ["rn"],
                           [Running("_stops", F.col("STOP").cast("int"), "sum")], frame="rows",
                           bucket_on="ts", ranges=seq.ranges)
