@@ -86,3 +86,28 @@ def test_partial_results_count_late_rows_and_repeated_batches_once(spark, tmp_pa
         parts.write_batch(spark.createDataFrame([("a", 2, 7), ("a", 3, None)], schema), 1)
     got = {(r["n"], r["vc_sum"]) for r in parts.read(spark).collect()}
     assert got == {(3, 12), (1, 1)}
+
+
+def test_windows_fire_once_and_again_for_late_copies_of_a_reading(spark):
+    def batch(*rows):
+        return spark.createDataFrame([(*r, None) for r in rows], "id string, seq long, ts long, vc int")
+
+    first = batch(("a", 1, 0), ("a", 2, 8), ("a", 3, 2), ("a", 3, 2), (None, 4, 1))
+    second = batch(("a", 5, 3), ("a", 6, 20), ("a", 7, 4), (None, 8, 21), (None, 9, 0))
+
+    def firings(found):
+        rows = found.selectExpr("kind", "id", "unix_seconds(window_start)", "n", "seq").collect()
+        return sorted(map(tuple, rows), key=str)
+
+    found, state = live.late_windows_step(first, spark.createDataFrame([], live.LATE_STATE))
+    assert firings(found) == [("late", "a", 0, 2, 3), ("late", "a", 0, 3, 3), ("on_time", "a", 0, 1, None)]
+    found, state = live.late_windows_step(second, state)
+    assert firings(found) == [("late", "a", 0, 4, 5), ("on_time", "a", 5, 1, None), ("too_late", "a", 0, None, 7),
+                              ("too_late", None, 0, None, 9)]
+    assert sorted(map(tuple, state.collect()), key=str) == [("a", 20, 25, 1, 0, 21), (None, 20, 25, 1, 0, 21)]
+
+
+def test_firings_of_a_batch_count_its_windows_once(spark):
+    batch = spark.createDataFrame([("a", 1, 0, 5), ("a", 2, 8, 5), ("a", 3, 2, 5)], "id string, seq long, ts long, vc int")
+    found, _ = live.late_windows_step(batch, spark.createDataFrame([], live.LATE_STATE))
+    assert found._jdf.queryExecution().executedPlan().toString().count("partial_sum(on_time") == 1

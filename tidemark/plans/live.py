sensor_late_windows_stream: count the windows of a batch once

Symptom: Every micro-batch read its classified readings six times and grouped them by window twice for the same output.
Evidence: The firings at the watermark and those of late readings each counted all windows, and each merged the counts with the earlier ones in a second shuffle.
Fix: Count new readings and the earlier counts in one aggregate, and take both kinds of firings from one join with the late readings. Late and too-late readings are stored apart, as they are read several times, and only the columns in use are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 667 s, shuffle 3.18 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.24 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3075 -> 2455 s, shuffle 17.60 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 43.14 -> 35.82 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 704 -> 615 s, shuffle 2.85 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -249,26 +249,29 @@ def late_windows_step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, Da
     The state counts the readings of each window that may still get some.
     """
     before, after = _watermarks(batch, state)
-    rows = stored(lateness.classify(_with_watermark(batch, before), "ts", WINDOW, LATENESS), "classified")
-    window = ["id", "_wstart", "_wend"]
-    new = rows.where(F.col("status") != lateness.TOO_LATE).groupBy(*window).agg(
-        F.count_if(F.col("status") == lateness.ON_TIME).alias("on_time"),
-        F.count_if(F.col("status") == lateness.LATE).alias("late"))
-    counts = (state.drop("top").unionByName(new).groupBy(*window)
-              .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")))
+    window, status = ["id", "_wstart", "_wend"], F.col("status")
+    rows = lateness.classify(_with_watermark(batch, before), "ts", WINDOW, LATENESS)
+    rows = stored(rows.select(*window, "seq", "status"), "classified")
+    behind = stored(rows.where(status != lateness.ON_TIME), "behind")  # few readings, read several times below
+    new = rows.where(status != lateness.TOO_LATE).select(
+        *window, (status == lateness.ON_TIME).cast("long").alias("on_time"),
+        (status == lateness.LATE).cast("long").alias("late"), F.lit(0).cast("long").alias("_before"))
+    counts = (state.drop("top").withColumn("_before", F.col("late")).unionByName(new).groupBy(*window)
+              .agg(*[F.sum(c).alias(c) for c in ("on_time", "late", "_before")]))
+    late = number_rows(behind.where(status == lateness.LATE).select(*window, "seq"), window, ["seq"], "_k")
     closes = F.col("_wend") <= after
     if before is not None:
         closes = closes & (F.col("_wend") > before)
-    fired = counts.where(closes & (F.col("on_time") > 0)).select(
-        *_firing(lateness.ON_TIME, F.col("on_time"), F.lit(None)))
-    late = number_rows(rows.where(F.col("status") == lateness.LATE).select(*window, "seq"), window, ["seq"], "_k")
-    earlier = state.select(*window, F.col("late").alias("_before"))
-    late = late.join(counts.select(*window, "on_time"), window).join(earlier, window, "left")
-    n = F.col("on_time") + F.coalesce("_before", F.lit(0)) + F.col("_k")
-    missed = rows.where(F.col("status") == lateness.TOO_LATE)
-    found = fired.unionByName(late.select(*_firing(lateness.LATE, n, F.col("seq")))).unionByName(
-        missed.select(*_firing(lateness.TOO_LATE, F.lit(None), F.col("seq"))))
-    open_ = counts.where(F.col("_wend") + LATENESS > after)
+    # A window's row is there once for each of its late readings; the first one also fires it at the watermark.
+    once = F.coalesce("_k", F.lit(1)) == 1
+    at_watermark = F.when(closes & (F.col("on_time") > 0) & once,
+                          F.struct(*_firing(lateness.ON_TIME, F.col("on_time"), F.lit(None))))
+    n = F.col("on_time") + F.col("_before") + F.col("_k")
+    again = F.when(F.col("_k").isNotNull(), F.struct(*_firing(lateness.LATE, n, F.col("seq"))))
+    fired = counts.join(late, window, "left").select(F.inline(F.array_compact(F.array(at_watermark, again))))
+    missed = behind.where(status == lateness.TOO_LATE)
+    found = fired.unionByName(missed.select(*_firing(lateness.TOO_LATE, F.lit(None), F.col("seq"))))
+    open_ = counts.where(F.col("_wend") + LATENESS > after).drop("_before")
     return found, open_.withColumn("top", F.lit(after + DELAY).cast("long"))
 
 
