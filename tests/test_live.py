@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from compare import assert_same
@@ -111,3 +113,36 @@ def test_firings_of_a_batch_count_its_windows_once(spark):
     batch = spark.createDataFrame([("a", 1, 0, 5), ("a", 2, 8, 5), ("a", 3, 2, 5)], "id string, seq long, ts long, vc int")
     found, _ = live.late_windows_step(batch, spark.createDataFrame([], live.LATE_STATE))
     assert found._jdf.queryExecution().executedPlan().toString().count("partial_sum(on_time") == 1
+
+
+PROFILE_STATE = "id string, vc int, seq bigint, ts bigint, n bigint"
+
+
+@pytest.mark.parametrize("rows_per_bucket", ["2", "1000"])
+def test_profiles_of_copies_and_missing_values(spark, rows_per_bucket):
+    schema = "id string, seq long, ts long, vc int"
+    first = [("a", 1, 10, 5), ("a", 2, 11, None), ("a", 3, 12, 7), ("a", 3, 12, 7), (None, 4, 13, 9), (None, 5, 14, 9)]
+    second = [("a", 6, 15, 7), ("a", 7, 16, None), ("a", 8, 17, 8), ("a", 8, 17, 8), (None, 9, 18, 9), ("b", 10, 19, None)]
+    spark.conf.set("spark.tidemark.scan.rowsPerBucket", rows_per_bucket)
+    try:
+        state, got = spark.createDataFrame([], PROFILE_STATE), []
+        for rows in (first, second):
+            found, state = live.profile_step(spark.createDataFrame(rows, schema), state)
+            got += map(tuple, found.collect())
+    finally:
+        spark.conf.unset("spark.tidemark.scan.rowsPerBucket")
+    # Readings without an id are not followed from batch to batch.
+    assert sorted(got, key=lambda r: (r[1], r[5] or 0)) == [
+        ("a", 1, 5, 10, 1, 5.0, [5], True), ("a", 2, 5, 10, 1, 5.0, [5], True),
+        ("a", 3, 7, 12, 3, 6.0, [7, 5], True), ("a", 3, 7, 12, 3, 19 / 3, [7, 7, 5], False),
+        (None, 4, 9, 13, 4, 9.0, [9], True), (None, 5, 9, 13, 4, 9.0, [9, 9], False),
+        ("a", 6, 7, 12, 3, 6.5, [7, 7, 7], False), ("a", 7, 7, 12, 3, 6.5, [7, 7, 7], False),
+        ("a", 8, 8, 17, 8, 6.8, [8, 7, 7], True), ("a", 8, 8, 17, 8, 7.0, [8, 8, 7], False),
+        (None, 9, 9, 18, 9, 9.0, [9], True), ("b", 10, None, None, None, None, [], True)]
+
+
+def test_profiles_shuffle_readings_by_sensor_alone(spark):
+    batch = spark.createDataFrame([("a", 1, 0, 5), ("b", 2, 8, 5)], "id string, seq long, ts long, vc int")
+    found, _ = live.profile_step(batch, spark.createDataFrame([("a", 5, 0, 0, 1)], PROFILE_STATE))
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any("," in columns for columns in shuffles)

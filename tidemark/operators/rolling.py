@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import BUCKET, MAX_BROADCAST_BUCKETS, Running, keyed_running, sequence_ranges
+from tidemark.operators.scan import BUCKET, MAX_BROADCAST_BUCKETS, Ranges, Running, keyed_running, sequence_ranges
 
 
 def rolling_sum(df: DataFrame, key: str, order: str, value: str, time: str) -> DataFrame:
@@ -124,15 +124,16 @@ def _largest_so_far(rows: DataFrame, group: list[str], orders: list[str], n: int
 
 
 def rolling_top_n(df: DataFrame, key: str, order: str, value: str, n: int,
-                  name: str = "top", then: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+                  name: str = "top", then: list[str] | None = None, keep: list[str] | None = None,
+                  ranges: Ranges | None = None) -> DataFrame:
     """After each row, the key's ``n`` largest non-null values so far, largest first.
 
     Rows of equal ``order`` see each other, unless the columns ``then`` order them.
-    The columns ``keep`` are passed through.
+    The columns ``keep`` are passed through.  ``ranges`` are those of an earlier scan along ``order``.
 
     A range of a long key is completed with the largest values of the ranges before it.
     """
-    ranges = sequence_ranges(df, [key], order)
+    ranges = ranges or sequence_ranges(df, [key], order)
     orders, keep = [order, *(then or [])], keep or []
     rows = df.select(key, *dict.fromkeys([*orders, *keep]), F.col(value).alias("_v"))
     if not ranges.buckets:

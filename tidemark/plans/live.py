@@ -22,7 +22,7 @@ from tidemark.operators.frames import count_sliding, range_frame_sum
 from tidemark.operators.joins import latest_control
 from tidemark.operators.neighbors import number_rows
 from tidemark.operators.rolling import jump_alerts, rolling_top_n
-from tidemark.operators.scan import Running, keyed_running, sequence_ranges, settled
+from tidemark.operators.scan import Ranges, Running, keyed_running, sequence_ranges, settled
 from tidemark.operators.windows import gap_sessions, session_starts
 from tidemark.session import scratch_path, stored
 from tidemark.streaming.carried import BatchState, continued
@@ -163,18 +163,24 @@ def profile_step(batch: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFr
 
     The state is one row per sensor and distinct level: its count and first reading.
     """
-    copy = F.row_number().over(Window.partitionBy("id", "seq").orderBy("ts"))
-    rows = batch.select("id", "seq", "ts", "vc", copy.alias("_copy"))
-    order, ranges = ["seq", "_copy"], sequence_ranges(batch, ["id"], "seq")
-    rows = settled(keyed_running(rows, ["id"], order, [
+    ranges = sequence_ranges(batch, ["id"], "seq")
+    # A known level counts as a reading before the batch.
+    known = levels.where(F.col("id").isNotNull()).select("id", "seq", "ts", "vc", F.lit(True).alias("_known"))
+    rows = known.unionByName(batch.select("id", "seq", "ts", "vc", F.lit(False).alias("_known")))
+    level_ranges = None
+    if not ranges.buckets:  # then no level is cut either, and one shuffle serves all scans
+        rows, level_ranges = rows.repartition("id"), Ranges(["id", "vc"], 0)
+    rows = keyed_running(rows, ["id", "vc"], ["seq", "ts"], [Running("_nth", F.lit(1), "count")], frame="rows",
+                         ranges=level_ranges)
+    rows = settled(rows.where(~F.col("_known")).drop("_known"), ranges)
+    # The last two part copies of a reading, so that the scans below take them in the same order.
+    then = ["ts", "vc", "_nth"]
+    rows = settled(keyed_running(rows, ["id"], ["seq", *then], [
         Running("_best", _candidate(), "max"), Running("_sum", F.col("vc").cast("long"), "sum"),
         Running("_n", F.col("vc"), "count")], frame="rows", ranges=ranges), ranges)
-    rows = settled(rolling_top_n(rows, "id", "seq", "vc", 3, "_new_top", then=["_copy"],
-                                 keep=["_copy", "vc", "_best", "_sum", "_n"]), ranges)
-    rows = keyed_running(rows, ["id", "vc"], order, [Running("_nth", F.lit(1), "count")], frame="rows")
-    known = levels.select(F.col("id").alias("_id"), F.col("vc").alias("_vc"), F.lit(True).alias("_known"))
-    rows = (rows.join(_profiles(levels), "id", "left")
-            .join(known, (F.col("id") == F.col("_id")) & F.col("vc").eqNullSafe(F.col("_vc")), "left"))
+    rows = rolling_top_n(rows, "id", "seq", "vc", 3, "_new_top", then=then, keep=["_best", "_sum", "_n", "_nth"],
+                         ranges=ranges)
+    rows = rows.join(_profiles(levels), "id", "left")
     best = F.greatest("_best", "_c_best")
     n = F.col("_n") + F.coalesce("_c_n", F.lit(0))
     total = F.coalesce("_sum", F.lit(0)) + F.coalesce("_c_sum", F.lit(0))
@@ -183,7 +189,7 @@ def profile_step(batch: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFr
         "id", "seq", best["v"].alias("max_vc"), best["ts"].alias("max_ts"), (-best["neg_seq"]).alias("max_seq"),
         F.when(n > 0, total.cast("double") / n).alias("vc_avg"),
         F.slice(F.sort_array(top, asc=False), 1, 3).alias("top3"),
-        (F.col("_known").isNull() & (F.col("_nth") == 1)).alias("first_seen"))
+        (F.col("_nth") == 1).alias("first_seen"))
     after = levels.unionByName(batch.select("id", "vc", "seq", "ts", F.lit(1).cast("long").alias("n")))
     after = after.groupBy("id", "vc").agg(F.min(F.struct("seq", "ts")).alias("_f"), F.sum("n").alias("n"))
     return found, after.select("id", "vc", "_f.seq", "_f.ts", "n")
